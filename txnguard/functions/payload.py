@@ -6,7 +6,7 @@ the scan's projection: no Python runs per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard import schema as S
@@ -80,97 +80,112 @@ def top_level_keys(value: Column) -> Column:
     return F.json_object_keys(text(value))
 
 
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _vstring(v: Column) -> Column:
-    return F.variant_get(v, "$", "string")
-
-
-def _is_string(v: Column) -> Column:
-    return F.coalesce(_vtype(v) == F.lit("STRING"), F.lit(False))
-
-
-def _is_number(v: Column) -> Column:
-    t = _vtype(v)
+def _is_number_type(t: Column) -> Column:
     return F.coalesce(t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "INT", "FLOAT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
-def _absent_or_null(v: Column) -> Column:
-    return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(True))
+def with_amount_digits(df: DataFrame, amount: str, ok: str) -> DataFrame:
+    """Add boolean ``ok``: numeric text with at most 12 significant digits and 2 decimals.
 
-
-def amount_fits_contract(amount_text: Column) -> Column:
-    """At most 12 significant digits and 2 decimals once trailing zeros are dropped."""
-    whole = F.regexp_extract(amount_text, NUMERIC_PARTS, 1)
-    frac = F.regexp_extract(amount_text, NUMERIC_PARTS, 2)
-    exp_text = F.regexp_extract(amount_text, NUMERIC_PARTS, 3)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")) - F.length(frac)
-    digits = F.regexp_replace(F.concat(whole, frac), r"^0+", "")
-    trailing = F.length(digits) - F.length(F.regexp_replace(digits, r"0+\z", ""))
-    significant = F.regexp_replace(digits, r"0+\z", "")
-    exp_norm = exponent + trailing
-    n_sig = F.length(significant)
-    decimals = F.when((n_sig == 0) | (exp_norm >= 0), F.lit(0)).otherwise(-exp_norm)
-    n_digits = (
-        F.when(n_sig == 0, F.lit(1))
-        .when(exp_norm >= 0, n_sig + exp_norm)
-        .otherwise(F.greatest(n_sig, -exp_norm))
+    Digits are counted as a normalised decimal counts them: leading zeros and
+    trailing zeros are dropped first, and the exponent moves the point. Each
+    step is its own projection so no regular expression runs twice per row.
+    """
+    a = F.col(amount)
+    parts = df.withColumns(
+        {
+            "_ad_ok": a.rlike(NUMERIC_PATTERN),
+            "_ad_whole": F.regexp_extract(a, NUMERIC_PARTS, 1),
+            "_ad_frac": F.regexp_extract(a, NUMERIC_PARTS, 2),
+            "_ad_exp": F.regexp_extract(a, NUMERIC_PARTS, 3),
+        }
+    )
+    digits = parts.withColumns(
+        {
+            "_ad_digits": F.regexp_replace(F.concat("_ad_whole", "_ad_frac"), r"^0+", ""),
+            "_ad_e": F.when(F.col("_ad_exp") == "", F.lit(0)).otherwise(F.col("_ad_exp").try_cast("int"))
+            - F.length("_ad_frac"),
+        }
     )
-    return F.coalesce((n_digits <= MAX_DIGITS) & (decimals <= MAX_DECIMALS), F.lit(False))
+    sig = digits.withColumn("_ad_sig", F.regexp_replace("_ad_digits", r"0+\z", ""))
+    n_sig = F.length("_ad_sig")
+    exp_norm = F.col("_ad_e") + F.length("_ad_digits") - n_sig
+    decimals = F.when((n_sig == 0) | (exp_norm >= 0), F.lit(0)).otherwise(-exp_norm)
+    n_digits = F.when(n_sig == 0, F.lit(1)).when(exp_norm >= 0, n_sig + exp_norm).otherwise(F.greatest(n_sig, -exp_norm))
+    fits = F.coalesce(F.col("_ad_ok") & (n_digits <= MAX_DIGITS) & (decimals <= MAX_DECIMALS), F.lit(False))
+    return sig.withColumn(ok, fits).drop("_ad_ok", "_ad_whole", "_ad_frac", "_ad_exp", "_ad_digits", "_ad_e", "_ad_sig")
 
 
-def contract_violations(value: Column) -> Column:
-    """Sorted list of every way the payload breaks the strict event contract.
+def with_contract_violations(df: DataFrame, value: str = "value", out: str = "violations") -> DataFrame:
+    """Add ``out``: the sorted list of every way the payload breaks the strict event contract.
 
     Empty when it conforms; ['not_object'] when it is not a JSON object. A field
     name marks a missing or ill-formed field, 'extra:<key>' an unknown key.
+    The payload is parsed once into variants (which keep each JSON token's
+    type); the checks then read plain per-field columns.
     """
-    v = decode_variants(value)
-    fields = {f: v.getField(f) for f in S.PAYLOAD_FIELDS}
+    parsed = df.withColumns(
+        {
+            "_cv_v": decode_variants(F.col(value)),
+            "_cv_keys": top_level_keys(F.col(value)),
+            "_cv_shape": shape(F.col(value)),
+        }
+    )
+    per_field = {}
+    for f in S.PAYLOAD_FIELDS:
+        v = F.col("_cv_v").getField(f)
+        per_field[f"_cv_t_{f}"] = F.schema_of_variant(v)
+        per_field[f"_cv_s_{f}"] = F.variant_get(v, "$", "string")
+        per_field[f"_cv_a_{f}"] = v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(True))
+    typed = parsed.withColumns(per_field)
+    amount_is_value = F.coalesce(F.col("_cv_t_amount") == F.lit("STRING"), F.lit(False)) | _is_number_type(F.col("_cv_t_amount"))
+    typed = with_amount_digits(
+        typed.withColumn("_cv_amount", F.when(amount_is_value, F.col("_cv_s_amount"))), "_cv_amount", "_cv_amount_ok"
+    )
+
+    def t(f):
+        return F.col(f"_cv_t_{f}")
 
-    def bad(name: str, ok: Column) -> Column:
-        f = fields[name]
-        return F.when(_absent_or_null(f) | ~F.coalesce(ok, F.lit(False)), F.lit(name))
+    def s(f):
+        return F.col(f"_cv_s_{f}")
 
-    def s(name: str) -> Column:
-        return _vstring(fields[name])
+    def is_str(f):
+        return F.coalesce(t(f) == F.lit("STRING"), F.lit(False))
 
-    def enum_ok(name: str, values) -> Column:
-        return _is_string(fields[name]) & s(name).isin(*values)
+    def bad(f, ok):
+        return F.when(F.col(f"_cv_a_{f}") | ~F.coalesce(ok, F.lit(False)), F.lit(f))
 
-    ts_text_ok = (
-        _is_string(fields["event_ts"])
+    def enum_ok(f, values):
+        return is_str(f) & s(f).isin(*values)
+
+    ts = s("event_ts")
+    ts_ok = _is_number_type(t("event_ts")) | (
+        is_str("event_ts")
         & (
-            (s("event_ts").rlike(ISO_DATETIME_PATTERN) & F.regexp_replace(s("event_ts"), r"^(.{10})[Tt ]", "$1T").try_cast("timestamp").isNotNull())
-            | s("event_ts").rlike(NUMERIC_PATTERN)
+            (ts.rlike(ISO_DATETIME_PATTERN) & F.regexp_replace(ts, r"^(.{10})[Tt ]", "$1T").try_cast("timestamp").isNotNull())
+            | ts.rlike(NUMERIC_PATTERN)
         )
     )
-    amount_text = F.when(_is_string(fields["amount"]), s("amount")).when(
-        _is_number(fields["amount"]), fields["amount"].cast("string")
-    )
-    amount_ok = amount_text.rlike(NUMERIC_PATTERN) & amount_fits_contract(amount_text)
     checks = [
-        bad("event_id", _is_string(fields["event_id"]) & s("event_id").rlike(CONTRACT_UUID_PATTERN)),
+        bad("event_id", is_str("event_id") & s("event_id").rlike(CONTRACT_UUID_PATTERN)),
         bad("event_type", enum_ok("event_type", S.EVENT_TYPES)),
-        bad("event_ts", _is_number(fields["event_ts"]) | ts_text_ok),
+        bad("event_ts", ts_ok),
         bad("source", enum_ok("source", S.SOURCES)),
-        bad("account_id", _is_string(fields["account_id"]) & (F.length(s("account_id")) >= 1)),
-        bad("amount", amount_ok),
+        bad("account_id", is_str("account_id") & (F.length(s("account_id")) >= 1)),
+        bad("amount", F.col("_cv_amount_ok")),
         bad("status", enum_ok("status", S.STATUSES)),
-        F.when(
-            fields["schema_version"].isNotNull() & ~_is_string(fields["schema_version"]), F.lit("schema_version")
-        ),
+        F.when(F.col("_cv_v").getField("schema_version").isNotNull() & ~is_str("schema_version"), F.lit("schema_version")),
     ]
     known = F.array(*[F.lit(f) for f in S.PAYLOAD_FIELDS])
     extras = F.transform(
-        F.array_distinct(F.array_except(top_level_keys(value), known)), lambda k: F.concat(F.lit("extra:"), k)
+        F.array_distinct(F.array_except(F.col("_cv_keys"), known)), lambda k: F.concat(F.lit("extra:"), k)
     )
     found = F.array_compact(F.array(*checks))
-    return F.when(shape(value) != "object", F.array(F.lit("not_object"))).otherwise(
+    violations = F.when(F.col("_cv_shape") != "object", F.array(F.lit("not_object"))).otherwise(
         F.array_sort(F.concat(found, F.coalesce(extras, F.array().cast("array<string>"))))
     )
+    helpers = ["_cv_v", "_cv_keys", "_cv_shape", "_cv_amount", "_cv_amount_ok", *per_field]
+    return typed.withColumn(out, violations).drop(*helpers)
 
 
 ISO_MICROS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"

@@ -34,6 +34,8 @@ def near_duplicate_groups(valid: DataFrame, max_gap_seconds: int = 60) -> DataFr
 def _median_from_counts(counts: DataFrame, group: str, value: str, weight: str) -> DataFrame:
     """Exact median per group from (group, value, weight) rows; even counts average the two middles.
 
+    Decimal values stay exact: the mean of two middles is a decimal division by two.
+
     Works on distinct values with their counts, so a hot group costs as much
     as its number of distinct values, not its number of rows.
     """
@@ -48,7 +50,7 @@ def _median_from_counts(counts: DataFrame, group: str, value: str, weight: str)
         return F.max(F.when((prev < k) & (k <= F.col("_cum")), F.col(value)))
 
     return cum.groupBy(group).agg(
-        F.first("_n").alias("n"), ((at(lo).cast("double") + at(hi).cast("double")) / 2).alias("median")
+        F.first("_n").alias("n"), ((at(lo) + at(hi)) / 2).alias("median")
     )
 
 
@@ -58,13 +60,13 @@ def robust_fit(history: DataFrame, group: str = "account_id", value: str = "amou
     med = _median_from_counts(counts, group, value, "_w").filter(F.col("n") >= min_rows)
     dev = (
         counts.join(med.select(group, "median"), on=group)
-        .select(group, F.abs(F.col(value).cast("double") - F.col("median")).alias("_dev"), "_w")
+        .select(group, F.abs(F.col(value) - F.col("median")).alias("_dev"), "_w")
         .groupBy(group, "_dev")
         .agg(F.sum("_w").alias("_w"))
     )
     mad = _median_from_counts(dev, group, "_dev", "_w")
     return med.join(mad.select(group, F.col("median").alias("d")), on=group).select(
-        group, F.col("median").alias("m"), "d"
+        group, F.col("median").cast("double").alias("m"), F.col("d").cast("double").alias("d")
     )
 
 

@@ -59,8 +59,8 @@ def classify_payload_shape(spark: SparkSession, folder: str, quarantine_path: st
 
 
 def check_payload_contract(spark: SparkSession, folder: str) -> DataFrame:
-    m = messages(spark, folder)
-    return m.select(*M.POSITION, P.contract_violations(F.col("value")).alias("violations"))
+    checked = P.with_contract_violations(messages(spark, folder))
+    return checked.select(*M.position(), "violations")
 
 
 def gate_messages_string_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,8 @@ def gate_messages_string_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_gate_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict contract and the cleaning gate judge differently, from one pass."""
-    a = gate_messages(messages(spark, folder), violations=P.contract_violations(F.col("value")))
+    checked = P.with_contract_violations(messages(spark, folder))
+    a = gate_messages(checked, violations=F.col("violations"))
     judged = a.select(
         *TIES,
         (F.size("violations") == 0).alias("contract_ok"),
