@@ -1,25 +1,25 @@
 """Find the first row of each event id, in a way that survives skewed ids.
 
-A window ranked per id would send every row of a hot id to one task. Here the
-least ordering key per id is found with a partial (map-side combined)
-aggregate and joined back; adaptive execution can split a hot id on the large
-side of that join. Rows whose id can never be ranked get a unique join key
-that matches nothing, so they spread evenly instead of piling up on NULL.
+A window ranked per id would send every row of a hot id to one task. When the
+order singles out every row, the least ordering key per id is found with a
+partial (map-side combined) aggregate and joined back; adaptive execution can
+split a hot id on the large side of that join. Rows whose id can never be
+ranked get a spread-out join key that matches nothing, so they do not pile up
+on NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROW_ID = "_row_id"
 ORDER_KEY = "_order_key"
 
 
-def order_key(order: list[Column], nulls_last_first: bool = True) -> Column:
+def order_key(order: list[Column]) -> Column:
     """Struct that sorts like ``order``; the first column's NULLs sort last."""
     head, *rest = order
-    fields = [head.isNull().alias("k0"), head.alias("k1")] if nulls_last_first else [head.alias("k1")]
+    fields = [head.isNull().alias("k0"), head.alias("k1")]
     fields += [c.alias(f"k{i + 2}") for i, c in enumerate(rest)]
     return F.struct(*fields)
 
@@ -34,35 +34,34 @@ def flag_later_rows(
 ) -> DataFrame:
     """Add boolean ``flag``: true when an earlier row has the same non-NULL key.
 
-    ``order`` lists the sort columns; the first sorts NULLs last. When the
-    order does not single out each row (exact copies), copies are told apart by
-    a row id taken at the scan, and one of them counts as first. Rows where
+    ``order`` lists the sort columns; the first sorts NULLs last. Rows where
     ``rankable`` is false are never flagged and never count as earlier rows.
+
+    With ``unique_order`` (no two rows of a key share the whole order, as with
+    topic positions or file positions) the least order per key comes from a
+    partial aggregate joined back: skew-safe. Otherwise exact copies must be
+    told apart, which only a single pass over each key's rows can do
+    consistently, so a window numbers the rows instead.
     """
-    if not unique_order:
-        df = df.withColumn(ROW_ID, F.monotonically_increasing_id())
-        order = list(order) + [F.col(ROW_ID)]
     usable = key.isNotNull() if rankable is None else (key.isNotNull() & rankable)
+    salt = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
     marked = df.withColumns(
         {
             ORDER_KEY: order_key(order),
             "_jk_ranked": usable,
-            "_jk_value": F.when(usable, key.cast("string")).otherwise(
-                F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
-                if unique_order
-                else F.col(ROW_ID).cast("string")
-            ),
+            "_jk_value": F.when(usable, key.cast("string")).otherwise(salt),
         }
     )
-    firsts = (
-        marked.filter(F.col("_jk_ranked"))
-        .groupBy("_jk_ranked", "_jk_value")
-        .agg(F.min(ORDER_KEY).alias("_first_key"))
-    )
-    joined = marked.join(firsts, on=["_jk_ranked", "_jk_value"], how="left")
-    out = joined.withColumn(
-        flag,
-        F.coalesce(F.col("_jk_ranked") & (F.col(ORDER_KEY) != F.col("_first_key")), F.lit(False)),
-    )
-    drop = ["_jk_ranked", "_jk_value", ORDER_KEY, "_first_key"] + ([] if unique_order else [ROW_ID])
-    return out.drop(*drop).select(*df.columns if unique_order else [c for c in df.columns if c != ROW_ID], flag)
+    helpers = ["_jk_ranked", "_jk_value", ORDER_KEY]
+    if unique_order:
+        firsts = (
+            marked.filter(F.col("_jk_ranked"))
+            .groupBy("_jk_ranked", "_jk_value")
+            .agg(F.min(ORDER_KEY).alias("_first_key"))
+        )
+        joined = marked.join(firsts, on=["_jk_ranked", "_jk_value"], how="left")
+        later = F.col("_jk_ranked") & (F.col(ORDER_KEY) != F.col("_first_key"))
+        return joined.withColumn(flag, F.coalesce(later, F.lit(False))).select(*df.columns, flag)
+    w = Window.partitionBy("_jk_ranked", "_jk_value").orderBy(ORDER_KEY)
+    later = F.col("_jk_ranked") & (F.row_number().over(w) > 1)
+    return marked.withColumn(flag, later).drop(*helpers)

@@ -15,7 +15,7 @@ from txnguard.operators import reports as RP
 from txnguard.operators.curated import curated_rows, merge_into_curated
 from txnguard.plans.landed import landed_annotated
 from txnguard.session import new_job_dir, use_utc
-from txnguard.sources.batch import read_inbound
+from txnguard.sources.batch import FILE_POSITION, read_inbound, with_file_position
 from txnguard.sources.sinks import read_split_counts, write_split
 from txnguard.sources.topic import keyed_messages, write_to_topic
 
@@ -30,8 +30,18 @@ def inbound(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annotated(spark: SparkSession, folder: str) -> DataFrame:
-    """Every inbound line, cleaned, with the code and message of its first failing rule."""
-    return G.annotate(inbound(spark, folder), tie_break=TIES)
+    """Every inbound line, cleaned, with the code and message of its first failing rule.
+
+    Repeated lines are told apart by their file position, which makes the
+    duplicate order unique and lets the skew-safe duplicate pass run.
+    """
+    return gate_file_rows(inbound(spark, folder), TIES)
+
+
+def gate_file_rows(df: DataFrame, ties: list[str]) -> DataFrame:
+    """Gate rows read straight from files, breaking remaining ties by file position."""
+    positioned = with_file_position(df)
+    return G.annotate(positioned, tie_break=ties + list(FILE_POSITION), unique_order=True).drop(*FILE_POSITION)
 
 
 def valid(spark: SparkSession, folder: str) -> DataFrame:

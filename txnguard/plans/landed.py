@@ -9,7 +9,7 @@ from txnguard.functions import payload as P
 from txnguard.operators import gate as G
 from txnguard.operators import landed as L
 from txnguard.session import new_job_dir, use_utc
-from txnguard.sources.batch import read_table
+from txnguard.sources.batch import FILE_POSITION, read_table, with_file_position
 from txnguard.sources.topic import keyed_messages, write_to_topic
 
 TABLE = "landed_events"
@@ -22,8 +22,13 @@ def landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_landed(df: DataFrame) -> DataFrame:
-    """Gate typed landed rows on the text form of each value; time orders duplicates."""
-    return G.annotate(df, tie_break=TIES)
+    """Gate typed landed rows on the text form of each value; time orders duplicates.
+
+    ``df`` must come straight from a file scan: rows landed twice at the same
+    position are told apart by their file position.
+    """
+    positioned = with_file_position(df)
+    return G.annotate(positioned, tie_break=TIES + list(FILE_POSITION), unique_order=True).drop(*FILE_POSITION)
 
 
 def landed_annotated(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,15 @@ def read_inbound(spark: SparkSession, path: str, file_format: str = "parquet", *
         )
         return spark.read.options(**options).format(file_format).schema(declared).load(path)
     return declare_text_fields(reader.format(file_format).load(path))
+
+
+# Stable position of a row in its source file: a hash of the file path and the
+# row's index in that file. It does not depend on how the scan is split.
+FILE_POSITION = ("_src_file", "_src_row")
+
+
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Add the row's file position; ``df`` must come straight from a file scan (projections allowed)."""
+    return df.withColumns(
+        {"_src_file": F.xxhash64(F.col("_metadata.file_path")), "_src_row": F.col("_metadata.row_index")}
+    )
