@@ -34,3 +34,29 @@ def test_query_matches_sql(spark, sf001, query, sql):
 def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     folder = f"{data_root}/odd"
     assert_same(query(spark, folder), folder, sql)
+
+
+from txnguard.plans import gate_sql
+
+GATE_CASES = [
+    (inbound.gate_reason_per_row, gate_sql.GATE_REASON_PER_ROW_SQL),
+    (inbound.gate_outcome_counts, gate_sql.GATE_OUTCOME_COUNTS_SQL),
+    (inbound.gate_valid_events, gate_sql.GATE_VALID_EVENTS_SQL),
+    (inbound.gate_rejected_events, gate_sql.GATE_REJECTED_EVENTS_SQL),
+    (inbound.load_quality_summary, gate_sql.LOAD_QUALITY_SUMMARY_SQL),
+    (inbound.reject_rate_by_source, gate_sql.REJECT_RATE_BY_SOURCE_SQL),
+    (inbound.account_daily_totals, gate_sql.ACCOUNT_DAILY_TOTALS_SQL),
+    (inbound.daily_type_status_totals, gate_sql.DAILY_TYPE_STATUS_TOTALS_SQL),
+    (inbound.amount_bucket_histogram, gate_sql.AMOUNT_BUCKET_HISTOGRAM_SQL),
+    (inbound.top_accounts_by_amount, gate_sql.TOP_ACCOUNTS_BY_AMOUNT_SQL),
+    (inbound.top_rejected_values, gate_sql.TOP_REJECTED_VALUES_SQL),
+    (inbound.check_event_ts_parse, gate_sql.CHECK_EVENT_TS_PARSE_SQL),
+    (inbound.field_shape_profile, gate_sql.FIELD_SHAPE_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", GATE_CASES, ids=[q.__name__ for q, _ in GATE_CASES])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_gate_matches_sql(spark, data_root, folder_name, query, sql):
+    folder = f"{data_root}/{folder_name}"
+    assert_same(query(spark, folder), folder, sql)
