@@ -22,9 +22,18 @@ def kafka_source(spark: SparkSession, servers: str, topic: str, **options) -> Da
     return reader.load()
 
 
-def message_stream(spark: SparkSession, folder: str, table: str = "txn_messages", max_files: int | None = None) -> DataFrame:
-    """Replay a stored message table in ``folder`` as a stream under the message schema."""
-    reader = spark.readStream.schema(S.MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+def message_stream(
+    spark: SparkSession, folder: str, table: str | None = "txn_messages", max_files: int | None = None
+) -> DataFrame:
+    """Replay stored messages as a stream under the message schema.
+
+    With ``table`` the stream reads the file ``<table>.parquet`` in ``folder``;
+    with ``table=None``, ``folder`` is a path or glob of Parquet folders, and
+    new folders matching it are picked up by later micro-batches.
+    """
+    reader = spark.readStream.schema(S.MESSAGE_SCHEMA)
+    if table is not None:
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
