@@ -13,6 +13,7 @@ from txnguard.operators import gate as G
 from txnguard.operators import profiles as PR
 from txnguard.operators import reports as RP
 from txnguard.operators.curated import curated_rows, merge_into_curated
+from txnguard.operators.ranking import rank_in_groups
 from txnguard.plans.landed import landed_annotated
 from txnguard.session import new_job_dir, use_utc
 from txnguard.sources.batch import FILE_POSITION, read_inbound, with_file_position
@@ -106,13 +107,24 @@ def first_missing_field(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank lines sharing a cleaned event id by event-time text, then load and line."""
-    from pyspark.sql import Window
+    """Rank lines sharing a cleaned event id by event-time text, then load and line.
 
-    b = inbound(spark, folder).select(N.trim_spaces(F.col("event_id")).alias("event_id"), "event_ts", *PR.LINE)
-    w = Window.partitionBy("event_id").orderBy(F.col("event_ts").asc_nulls_last(), "load_id", "line_no")
-    ranked = b.withColumn("dup_rank", F.row_number().over(w).cast("int"))
-    return ranked.withColumn("is_duplicate", (F.col("dup_rank") > 1) & F.col("event_id").isNotNull())
+    Exact copies take consecutive ranks in file order. Ranking is range-based,
+    so neither a hot id nor the group of NULL ids is ranked in a single task.
+    """
+    b = with_file_position(inbound(spark, folder)).select(
+        N.trim_spaces(F.col("event_id")).alias("event_id"), "event_ts", *PR.LINE, *FILE_POSITION
+    )
+    order = [F.col("event_ts").asc_nulls_last(), F.col("load_id").asc(), F.col("line_no").asc()]
+    order += [F.col(c).asc() for c in FILE_POSITION]
+    ranked = rank_in_groups(b, "event_id", order, out="dup_rank")
+    return ranked.select(
+        "event_id",
+        "event_ts",
+        *PR.LINE,
+        F.col("dup_rank").cast("int").alias("dup_rank"),
+        ((F.col("dup_rank") > 1) & F.col("event_id").isNotNull()).alias("is_duplicate"),
+    )
 
 
 # ---- the gate ---------------------------------------------------------------
