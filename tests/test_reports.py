@@ -188,3 +188,27 @@ def test_shapes_match_python(spark, sf001):
     expected = Counter(shape(r.value) for r in msgs)
     got = Counter(r.shape for r in topic.classify_payload_shape(spark, sf001).collect())
     assert got == expected
+
+
+def test_near_duplicate_groups_with_many_small_tasks(spark, sf001):
+    from txnguard.operators import anomalies as A
+
+    v = inbound.gate_valid_events(spark, sf001)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = Counter(map(tuple, A.near_duplicate_groups(v, partitions=37).collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert small == Counter(map(tuple, A.near_duplicate_groups(v, partitions=1).collect()))
+
+
+def test_runs_cross_task_boundaries(spark):
+    from txnguard.operators.sessions import link_runs
+
+    # Made-up times: one key with a point every 30 s (one long run) and a second key with gaps of 90 s.
+    rows = [("a", i * 30, f"a{i:04d}") for i in range(500)] + [("b", i * 90, f"b{i:04d}") for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, s long, id string").withColumn("t", F.timestamp_seconds("s"))
+    runs = link_runs(df, ["k"], "t", "id", 60, partitions=11)
+    sizes = Counter(r["count"] for r in runs.groupBy("_run_id").count().collect())
+    assert sizes == Counter({500: 1, 1: 50})

@@ -6,29 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnguard.functions import rules as R
+from txnguard.operators.sessions import link_runs
 
 
-def near_duplicate_groups(valid: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
+def near_duplicate_groups(valid: DataFrame, max_gap_seconds: int = 60, partitions: int | None = None) -> DataFrame:
     """Accepted rows that look like one payment sent repeatedly under new ids.
 
     Rows with the same account, type and amount are linked when their instants
-    are at most ``max_gap_seconds`` apart; groups are the connected components.
-    On a time line these are runs with no gap above the limit, so one ordered
-    pass per key finds them: a row starts a new run when its gap to the
-    previous row exceeds the limit. The second window reuses the first one's
-    partitioning, so there is a single shuffle.
+    are at most ``max_gap_seconds`` apart; groups are the connected components,
+    i.e. runs on the time line with no larger gap. Runs come from a
+    range-partitioned pass (no busy key lands in one task); group id and size
+    come from a partial aggregate over run ids joined back.
     """
-    key = ["account_id", "event_type", "amount"]
-    rows = valid.select("event_id", *key, R.ts_value(F.col("event_ts")).alias("_t"))
-    w = Window.partitionBy(*key).orderBy("_t", "event_id")
-    gap = F.unix_micros("_t") - F.unix_micros(F.lag("_t").over(w))
-    starts = rows.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_seconds * 1_000_000), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    g = Window.partitionBy(*key, "_run")
-    grouped = runs.select(
-        "event_id", F.min("event_id").over(g).alias("group_id"), F.count(F.lit(1)).over(g).alias("group_size")
+    rows = valid.select("event_id", "account_id", "event_type", "amount", R.ts_value(F.col("event_ts")).alias("_t"))
+    runs = link_runs(rows, ["account_id", "event_type", "amount"], "_t", "event_id", max_gap_seconds, partitions)
+    stats = runs.groupBy("_run_id").agg(F.min("event_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return (
+        runs.join(stats.filter(F.col("group_size") >= 2), on="_run_id")
+        .select("event_id", "group_id", "group_size")
     )
-    return grouped.filter(F.col("group_size") >= 2)
 
 
 def _median_from_counts(counts: DataFrame, group: str, value: str, weight: str) -> DataFrame:
