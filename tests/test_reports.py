@@ -212,3 +212,20 @@ def test_runs_cross_task_boundaries(spark):
     runs = link_runs(df, ["k"], "t", "id", 60, partitions=11)
     sizes = Counter(r["count"] for r in runs.groupBy("_run_id").count().collect())
     assert sizes == Counter({500: 1, 1: 50})
+
+
+def test_contract_violation_counts_agree_with_per_message_lists(spark, sf001):
+    per_message = topic.check_payload_contract(spark, sf001).collect()
+    expected = Counter()
+    for r in per_message:
+        expected.update(r.violations or ["conforming"])
+    got = {r.violation: r.messages for r in topic.contract_violation_counts(spark, sf001).collect()}
+    assert got == dict(expected)
+
+
+def test_landed_outcome_counts_sum_to_rows(spark, sf001):
+    got = landed.landed_outcome_counts(spark, sf001).collect()
+    assert sum(r.n for r in got) == landed.landed(spark, sf001).count()
+    annotated = landed.gate_landed_history(spark, sf001)
+    expected = Counter(r.reason_code or "VALID" for r in annotated.collect())
+    assert {r.outcome: r.n for r in got} == dict(expected)

@@ -277,7 +277,7 @@ def merge_batch_into_curated(spark: SparkSession, folder: str, curated_path: str
     return spark.read.parquet(path)
 
 
-# ---- reference SQL over the same tables -------------------------------------
+# ---- the same results stated in plain SQL ----------------------------------
 
 TRIM_IDENTIFIERS_SQL = """
 SELECT load_id, line_no, trim(event_id, ' ') AS event_id, trim(account_id, ' ') AS account_id

@@ -39,6 +39,11 @@ def gate_landed_history(spark: SparkSession, folder: str) -> DataFrame:
     return landed_annotated(spark, folder)
 
 
+def landed_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many landed rows the gate accepts, and how many it rejects for each reason."""
+    return G.outcome_counts(landed_annotated(spark, folder))
+
+
 def partition_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return L.partition_offset_audit(landed(spark, folder))
 
@@ -111,7 +116,7 @@ def publish_landed_as_messages(
     return messages
 
 
-# ---- reference SQL over the same tables -------------------------------------
+# ---- the same results stated in plain SQL ----------------------------------
 
 PARTITION_OFFSET_AUDIT_SQL = """
 SELECT kafka_partition, count(*) AS landed_rows, count(DISTINCT kafka_offset) AS distinct_offsets,

@@ -81,6 +81,19 @@ def contract_gate_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return judged.filter(F.col("contract_ok") != F.col("gate_ok"))
 
 
+def contract_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages break each part of the event contract, to point producers at their faults.
+
+    One row per violation kind (a field name, 'extra:<key>' or 'not_object') with the number of
+    messages showing it, and one 'conforming' row counting messages with no violation.
+    """
+    checked = P.with_contract_violations(messages(spark, folder)).select("violations")
+    kinds = F.when(F.size("violations") == 0, F.array(F.lit("conforming"))).otherwise(F.col("violations"))
+    return checked.select(F.explode(kinds).alias("violation")).groupBy("violation").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
 def unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
     return M.unknown_key_counts(messages(spark, folder))
 
@@ -145,7 +158,7 @@ def ingest_then_gate(spark: SparkSession, folder: str) -> DataFrame:
     return G.outcome_counts(gate_landed(landed))
 
 
-# ---- reference SQL over the same tables -------------------------------------
+# ---- the same results stated in plain SQL ----------------------------------
 
 HOT_ACCOUNT_SHARE_SQL = """
 WITH k AS (SELECT decode(key) AS account_id FROM txn_messages),
