@@ -60,3 +60,20 @@ GATE_CASES = [
 def test_gate_matches_sql(spark, data_root, folder_name, query, sql):
     folder = f"{data_root}/{folder_name}"
     assert_same(query(spark, folder), folder, sql)
+
+
+LANDED_CASES = [
+    (landed.gate_landed_history, gate_sql.LANDED_GATE_SQL),
+    (landed.landed_outcome_counts, gate_sql.LANDED_OUTCOME_COUNTS_SQL),
+    (inbound.account_amount_outliers, gate_sql.ACCOUNT_AMOUNT_OUTLIERS_SQL),
+    (landed.dedupe_landed_history, gate_sql.DEDUPE_LANDED_HISTORY_SQL),
+    (inbound.near_duplicate_groups, gate_sql.NEAR_DUPLICATE_GROUPS_SQL),
+    (inbound.merge_batch_into_curated, gate_sql.MERGE_BATCH_INTO_CURATED_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LANDED_CASES, ids=[q.__name__ for q, _ in LANDED_CASES])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_landed_and_derived_jobs_match_sql(spark, data_root, folder_name, query, sql):
+    folder = f"{data_root}/{folder_name}"
+    assert_same(query(spark, folder), folder, sql)

@@ -166,3 +166,90 @@ FROM (SELECT amount, {_AMOUNT} AS c
       FROM (SELECT amount, regexp_replace(replace(trim(amount, ' '), ',', ''), '^\\$', '') AS s FROM txn_batch))
 GROUP BY 1, 2
 """
+
+LANDED_GATE_SQL = f"""
+WITH c AS (
+  SELECT schema_version, trim(event_id, ' ') AS event_id, lower(trim(event_type, ' ')) AS event_type, event_ts,
+         lower(trim(source, ' ')) AS source, trim(account_id, ' ') AS account_id, {_AMOUNT} AS amount,
+         upper(trim(status, ' ')) AS status, kafka_timestamp, kafka_partition, kafka_offset
+  FROM (SELECT *, regexp_replace(replace(trim(CAST(amount AS VARCHAR), ' '), ',', ''), '^\\$', '') AS s FROM landed_events)
+), k AS (
+  SELECT *,
+    CASE WHEN event_id IS NOT NULL AND regexp_full_match(event_id, {_UUID})
+         THEN row_number() OVER (PARTITION BY event_id ORDER BY event_ts ASC NULLS LAST, kafka_partition, kafka_offset) END AS rk,
+    coalesce(CASE WHEN {_missing('event_id')} THEN 'event_id' END, CASE WHEN {_missing('event_type')} THEN 'event_type' END,
+             CASE WHEN event_ts IS NULL THEN 'event_ts' END, CASE WHEN {_missing('source')} THEN 'source' END,
+             CASE WHEN {_missing('account_id')} THEN 'account_id' END, CASE WHEN {_missing('amount')} THEN 'amount' END,
+             CASE WHEN {_missing('status')} THEN 'status' END) AS missing
+  FROM c
+), r AS (
+  SELECT *, CASE
+    WHEN missing IS NOT NULL THEN 'MISSING_REQUIRED_FIELD'
+    WHEN NOT coalesce(regexp_full_match(event_id, {_UUID}), false) THEN 'INVALID_EVENT_ID'
+    WHEN NOT regexp_full_match(amount, '[0-9]+\\.[0-9]{{2}}') OR TRY_CAST(amount AS DECIMAL(10,2)) IS NULL THEN 'INVALID_AMOUNT'
+    WHEN event_type NOT IN ('deposit', 'withdrawal', 'transfer', 'purchase', 'fee charge', 'reversal') THEN 'INVALID_EVENT_TYPE'
+    WHEN source NOT IN ('mobile app', 'web banking', 'atm', 'teller', 'point of sale', 'api', 'wire transfer', 'check',
+                        'third party') THEN 'INVALID_SOURCE'
+    WHEN status NOT IN ('PENDING', 'POSTED', 'FAILED', 'REVERSED') THEN 'INVALID_STATUS'
+    WHEN rk > 1 THEN 'DUPLICATE_EVENT_ID' END AS reason_code
+  FROM k
+)
+SELECT schema_version, event_id, event_type, event_ts, source, account_id, amount, status, kafka_timestamp, kafka_partition,
+  kafka_offset, reason_code,
+  CASE reason_code
+    WHEN 'MISSING_REQUIRED_FIELD' THEN 'missing field: ' || missing
+    WHEN 'INVALID_EVENT_ID' THEN 'invalid event_id: ' || event_id
+    WHEN 'INVALID_AMOUNT' THEN 'invalid amount: ' || amount
+    WHEN 'INVALID_EVENT_TYPE' THEN 'invalid event_type: ' || event_type
+    WHEN 'INVALID_SOURCE' THEN 'invalid source: ' || source
+    WHEN 'INVALID_STATUS' THEN 'invalid status: ' || status
+    WHEN 'DUPLICATE_EVENT_ID' THEN 'duplicate event_id: ' || event_id END AS reason_detail
+FROM r
+"""
+
+LANDED_OUTCOME_COUNTS_SQL = f"""
+SELECT coalesce(reason_code, 'VALID') AS outcome, count(*) AS n FROM ({LANDED_GATE_SQL}) GROUP BY 1
+"""
+
+ACCOUNT_AMOUNT_OUTLIERS_SQL = f"""
+WITH h AS (SELECT account_id, CAST(amount AS DOUBLE) AS a FROM ({LANDED_GATE_SQL}) WHERE reason_code IS NULL),
+fit AS (SELECT account_id, median(a) AS m FROM h GROUP BY account_id HAVING count(*) >= 20),
+mad AS (SELECT h.account_id, any_value(fit.m) AS m, median(abs(h.a - fit.m)) AS d
+        FROM h JOIN fit USING (account_id) GROUP BY h.account_id),
+v AS ({GATE_VALID_EVENTS_SQL})
+SELECT v.event_id, v.account_id, v.amount, mad.m, mad.d, abs(CAST(v.amount AS DOUBLE) - mad.m) / (1.4826 * mad.d) AS z
+FROM v JOIN mad USING (account_id)
+WHERE mad.d > 0 AND abs(CAST(v.amount AS DOUBLE) - mad.m) / (1.4826 * mad.d) > 3.5
+"""
+
+DEDUPE_LANDED_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM landed_events),
+r AS (SELECT *, row_number() OVER (PARTITION BY trim(event_id, ' ')
+                                   ORDER BY event_ts ASC NULLS LAST, kafka_partition, kafka_offset) AS rn FROM p)
+SELECT schema_version, event_id, event_type, event_ts, source, account_id, amount, status, kafka_timestamp, kafka_partition,
+       kafka_offset
+FROM r WHERE event_id IS NULL OR rn = 1
+"""
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH v AS (SELECT event_id, account_id, event_type, amount, ({ts_instant_sql('event_ts')}) AS t FROM ({GATE_VALID_EVENTS_SQL})),
+s AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR epoch_us(t) - epoch_us(lag(t) OVER w) > 60000000 THEN 1 ELSE 0 END AS fresh
+      FROM v WINDOW w AS (PARTITION BY account_id, event_type, amount ORDER BY t, event_id)),
+r AS (SELECT *, sum(fresh) OVER (PARTITION BY account_id, event_type, amount ORDER BY t, event_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+g AS (SELECT event_id, min(event_id) OVER (PARTITION BY account_id, event_type, amount, run) AS group_id,
+             count(*) OVER (PARTITION BY account_id, event_type, amount, run) AS group_size FROM r)
+SELECT event_id, group_id, group_size FROM g WHERE group_size >= 2
+"""
+
+MERGE_BATCH_INTO_CURATED_SQL = f"""
+WITH h AS (SELECT event_id, event_type, timezone('UTC', event_ts) AS event_ts, source, account_id,
+                  CAST(amount AS DECIMAL(10,2)) AS amount, status, 'history' AS origin
+           FROM ({LANDED_GATE_SQL}) WHERE reason_code IS NULL),
+b AS (SELECT event_id, event_type, ({ts_instant_sql('event_ts')}) AS event_ts, source, account_id, amount, status,
+             'batch' AS origin
+      FROM ({GATE_VALID_EVENTS_SQL}))
+SELECT * FROM h
+UNION ALL
+SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.event_id = b.event_id)
+"""
