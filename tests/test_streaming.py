@@ -98,3 +98,33 @@ def test_running_totals_match_batch(spark, sf001, scratch):
 def test_gate_per_microbatch_counts_every_message(spark, sf001, scratch):
     got = streams.stream_gate_per_microbatch(spark, sf001, job=scratch)
     assert got.agg(F.sum("n")).first()[0] == topic.messages(spark, sf001).count()
+
+
+def test_stateful_streams_survive_restart(spark, sf001, scratch):
+    src_dir = f"{scratch}/topic"
+    msgs = topic.messages(spark, sf001)
+    msgs.filter(F.col("partition") % 2 == 0).write.parquet(f"{src_dir}/part1")
+    jobs = {
+        "hourly": (J.hourly_outcome_stream, ["window_start", "outcome"]),
+        "totals": (J.account_totals_stream, ["account_id"]),
+    }
+
+    def run_all():
+        for name, (job, _) in jobs.items():
+            J.run_to_end(job(message_stream(spark, f"{src_dir}/*", table=None), f"{scratch}/{name}", f"{scratch}/{name}-ckpt"))
+        J.run_to_end(J.dedupe_first_arrival_stream(message_stream(spark, f"{src_dir}/*", table=None), f"{scratch}/dedupe", f"{scratch}/dedupe-ckpt"))
+
+    run_all()
+    msgs.filter(F.col("partition") % 2 == 1).write.parquet(f"{src_dir}/part2")
+    run_all()
+    hourly = J.latest_state(spark, f"{scratch}/hourly", ["window_start", "outcome"])
+    assert hourly.agg(F.sum("n")).first()[0] == msgs.count()
+    whole = streams.stream_hourly_outcome_counts(spark, sf001, job=f"{scratch}/whole-hourly")
+    assert rows(hourly.select(*whole.columns)) == rows(whole)
+    totals = J.latest_state(spark, f"{scratch}/totals", ["account_id"])
+    whole_totals = streams.stream_account_running_totals(spark, sf001, job=f"{scratch}/whole-totals")
+    assert rows(totals.select(*whole_totals.columns)) == rows(whole_totals)
+    deduped = spark.read.parquet(f"{scratch}/dedupe")
+    assert deduped.count() == deduped.select("event_id").distinct().count()
+    whole_ids = streams.stream_dedupe_first_arrival(spark, sf001, job=f"{scratch}/whole-dedupe").select("event_id")
+    assert rows(deduped.select("event_id")) == rows(whole_ids)
