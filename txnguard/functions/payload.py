@@ -35,18 +35,20 @@ def text(value: Column) -> Column:
     return value.cast("string")
 
 
-def shape(value: Column) -> Column:
+def shape(value: Column, keys: Column | None = None) -> Column:
     """'null', 'empty', 'object', 'array', 'scalar' or 'malformed'.
 
     A value is an object or array only when the whole text, surrounding JSON
-    white space aside, is one complete JSON value of that kind.
+    white space aside, is one complete JSON value of that kind. ``keys`` may
+    pass an already computed ``top_level_keys`` of the value to save a parse.
     """
     t = text(value)
     body = F.trim(t, F.lit(JSON_WHITESPACE))
     first = F.substring(body, 1, 1)
     last = F.substring(body, -1, 1)
     valid_utf8 = F.is_valid_utf8(t)
-    is_object = (first == "{") & (last == "}") & F.json_object_keys(body).isNotNull()
+    parsed_keys = F.json_object_keys(body) if keys is None else keys
+    is_object = (first == "{") & (last == "}") & parsed_keys.isNotNull()
     is_array = (first == "[") & (last == "]") & F.json_array_length(body).isNotNull()
     is_scalar = ~first.isin("{", "[") & F.try_parse_json(body).isNotNull()
     return (
@@ -125,12 +127,8 @@ def with_contract_violations(df: DataFrame, value: str = "value", out: str = "vi
     type); the checks then read plain per-field columns.
     """
     parsed = df.withColumns(
-        {
-            "_cv_v": decode_variants(F.col(value)),
-            "_cv_keys": top_level_keys(F.col(value)),
-            "_cv_shape": shape(F.col(value)),
-        }
-    )
+        {"_cv_v": decode_variants(F.col(value)), "_cv_keys": top_level_keys(F.col(value))}
+    ).withColumn("_cv_shape", shape(F.col(value), F.col("_cv_keys")))
     per_field = {}
     for f in S.PAYLOAD_FIELDS:
         v = F.col("_cv_v").getField(f)
