@@ -162,3 +162,35 @@ def test_outcome_counts_sum_to_input(spark):
     rows = [event(i, amount="1.00" if i % 3 else "x") for i in range(1, 40)]
     counts = G.outcome_counts(G.annotate(batch(spark, rows), tie_break=TIES)).collect()
     assert sum(r.n for r in counts) == 39
+
+
+def test_duplicates_order_by_event_time_text_not_instant(spark):
+    same = "66666666-6666-6666-6666-666666666666"
+    # '...01:00:00+02:00' is earlier in time but sorts later as text than '...00:30:00Z'.
+    got = codes(spark, [event(1, event_id=same, event_ts="2026-01-01T01:00:00+02:00"),
+                        event(2, event_id=same, event_ts="2026-01-01T00:30:00Z")])
+    assert got == {1: "DUPLICATE_EVENT_ID", 2: None}
+
+
+def test_typed_numbers_are_judged_by_their_text(spark):
+    rows = [("77777777-7777-7777-7777-77777777777%d" % i, "deposit", "2026-01-01", "atm", "a", amount, "POSTED", 1, i)
+            for i, amount in enumerate([1e7, 12.5, 3.0])]
+    df = spark.createDataFrame(
+        rows,
+        "event_id string, event_type string, event_ts string, source string, account_id string, amount double, "
+        "status string, load_id long, line_no long",
+    )
+    got = {r.line_no: (r.amount, r.reason_code) for r in G.annotate(df, tie_break=TIES).collect()}
+    assert got[0] == ("1.0E7", "INVALID_AMOUNT")
+    assert got[1] == ("12.50", None)
+    assert got[2] == ("3.00", None)
+
+
+@pytest.mark.parametrize(
+    "ts,ok",
+    [("2026", True), ("2026-03", True), ("2026-03-04", True), ("2026-03-04 05:06:07", True),
+     ("2026-03-04T05:06:07.123+01:00", True), (" 2026-03-04T05:06:07Z\n", True), ("1772323200", False),
+     ("03/04/2026", False), ("2026-13-01", False), ("not-a-timestamp", False)],
+)
+def test_event_time_forms(spark, ts, ok):
+    assert (codes(spark, [event(1, event_ts=ts)])[1] is None) == ok
