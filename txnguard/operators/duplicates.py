@@ -1,11 +1,10 @@
 """Find the first row of each event id, in a way that survives skewed ids.
 
-A window ranked per id would send every row of a hot id to one task. When the
-order singles out every row, the least ordering key per id is found with a
-partial (map-side combined) aggregate and joined back; adaptive execution can
-split a hot id on the large side of that join. Rows whose id can never be
-ranked get a spread-out join key that matches nothing, so they do not pile up
-on NULL.
+A window ranked per id, or a join by id, would send every row of a hot id to
+one task. Here hot ids are found from a map-side combined aggregate and
+settled through a broadcast of bounded size; only the other ids are joined by
+key. Rows whose id can never be ranked get a spread-out join key that matches
+nothing, so they do not pile up on NULL either.
 """
 
 from __future__ import annotations
@@ -24,6 +23,10 @@ def order_key(order: list[Column]) -> Column:
     return F.struct(*fields)
 
 
+MAX_HOT_KEYS = 10_000
+MIN_HOT_ROWS = 100_000
+
+
 def flag_later_rows(
     df: DataFrame,
     key: Column,
@@ -31,6 +34,8 @@ def flag_later_rows(
     rankable: Column | None = None,
     unique_order: bool = False,
     flag: str = "_is_later",
+    max_hot_keys: int = MAX_HOT_KEYS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add boolean ``flag``: true when an earlier row has the same non-NULL key.
 
@@ -38,30 +43,60 @@ def flag_later_rows(
     ``rankable`` is false are never flagged and never count as earlier rows.
 
     With ``unique_order`` (no two rows of a key share the whole order, as with
-    topic positions or file positions) the least order per key comes from a
-    partial aggregate joined back: skew-safe. Otherwise exact copies must be
-    told apart, which only a single pass over each key's rows can do
-    consistently, so a window numbers the rows instead.
+    topic or file positions) no row is ever sent to a task by a hot key:
+
+    1. one partial (map-side combined) aggregate over the key and order
+       columns gives each key's least order and row count;
+    2. keys holding more than 1/``max_hot_keys`` of the rows (and at least
+       ``min_hot_rows``) are hot; there are at most ``max_hot_keys`` of them,
+       so their least orders are broadcast and their rows are settled on the
+       map side, then spread by a row hash;
+    3. the remaining keys are joined by key, each bringing a bounded number of
+       rows to its task.
+
+    Without ``unique_order`` exact copies must be told apart, which only a
+    single pass over each key's rows does consistently, so a window numbers
+    the rows instead.
     """
     usable = key.isNotNull() if rankable is None else (key.isNotNull() & rankable)
     salt = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
-    marked = df.withColumns(
+    if not unique_order:
+        marked = df.withColumns(
+            {
+                ORDER_KEY: order_key(order),
+                "_jk_ranked": usable,
+                "_jk_value": F.when(usable, key.cast("string")).otherwise(salt),
+            }
+        )
+        w = Window.partitionBy("_jk_ranked", "_jk_value").orderBy(ORDER_KEY)
+        later = F.col("_jk_ranked") & (F.row_number().over(w) > 1)
+        return marked.withColumn(flag, later).drop("_jk_ranked", "_jk_value", ORDER_KEY)
+
+    stats = (
+        df.filter(usable)
+        .select(F.lit(1).alias("_jk_side"), key.cast("string").alias("_jk_value"), order_key(order).alias(ORDER_KEY))
+        .groupBy("_jk_side", "_jk_value")
+        .agg(F.min(ORDER_KEY).alias("_first_key"), F.count(F.lit(1)).alias("_rows"))
+    )
+    total = stats.select(F.sum("_rows")).scalar()
+    hot_limit = F.greatest(F.lit(min_hot_rows), total / F.lit(max_hot_keys))
+    hot = stats.filter(F.col("_rows") > hot_limit).select(
+        F.col("_jk_value").alias("_hot_value"), F.col("_first_key").alias("_hot_first")
+    )
+    cold = stats.filter(F.col("_rows") <= hot_limit).select("_jk_side", "_jk_value", "_first_key")
+
+    marked = df.withColumns({ORDER_KEY: order_key(order), "_jk_ranked": usable})
+    with_hot = marked.join(
+        F.broadcast(hot), F.col("_jk_ranked") & (key.cast("string") == F.col("_hot_value")), "left"
+    )
+    is_hot = F.col("_hot_first").isNotNull()
+    keyed = with_hot.withColumns(
         {
-            ORDER_KEY: order_key(order),
-            "_jk_ranked": usable,
-            "_jk_value": F.when(usable, key.cast("string")).otherwise(salt),
+            "_jk_side": F.when(is_hot, F.lit(2)).when(F.col("_jk_ranked"), F.lit(1)).otherwise(F.lit(0)),
+            "_jk_value": F.when(is_hot | ~F.col("_jk_ranked"), salt).otherwise(key.cast("string")),
         }
     )
-    helpers = ["_jk_ranked", "_jk_value", ORDER_KEY]
-    if unique_order:
-        firsts = (
-            marked.filter(F.col("_jk_ranked"))
-            .groupBy("_jk_ranked", "_jk_value")
-            .agg(F.min(ORDER_KEY).alias("_first_key"))
-        )
-        joined = marked.join(firsts, on=["_jk_ranked", "_jk_value"], how="left")
-        later = F.col("_jk_ranked") & (F.col(ORDER_KEY) != F.col("_first_key"))
-        return joined.withColumn(flag, F.coalesce(later, F.lit(False))).select(*df.columns, flag)
-    w = Window.partitionBy("_jk_ranked", "_jk_value").orderBy(ORDER_KEY)
-    later = F.col("_jk_ranked") & (F.row_number().over(w) > 1)
-    return marked.withColumn(flag, later).drop(*helpers)
+    joined = keyed.join(cold, on=["_jk_side", "_jk_value"], how="left")
+    first = F.coalesce(F.col("_hot_first"), F.col("_first_key"))
+    later = F.coalesce(F.col("_jk_ranked") & (F.col(ORDER_KEY) != first), F.lit(False))
+    return joined.withColumn(flag, later).select(*df.columns, flag)
