@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnguard.functions import rules as R
+from txnguard.operators.lookup import attach
 from txnguard.operators.sessions import link_runs
 
 
@@ -21,10 +22,8 @@ def near_duplicate_groups(valid: DataFrame, max_gap_seconds: int = 60, partition
     rows = valid.select("event_id", "account_id", "event_type", "amount", R.ts_value(F.col("event_ts")).alias("_t"))
     runs = link_runs(rows, ["account_id", "event_type", "amount"], "_t", "event_id", max_gap_seconds, partitions)
     stats = runs.groupBy("_run_id").agg(F.min("event_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return (
-        runs.join(stats.filter(F.col("group_size") >= 2), on="_run_id")
-        .select("event_id", "group_id", "group_size")
-    )
+    grouped = attach(runs.select("event_id", "_run_id"), stats.filter(F.col("group_size") >= 2), ["_run_id"])
+    return grouped.select("event_id", "group_id", "group_size")
 
 
 def _median_from_counts(counts: DataFrame, group: str, value: str, weight: str) -> DataFrame:
@@ -69,7 +68,7 @@ def robust_fit(history: DataFrame, group: str = "account_id", value: str = "amou
 def amount_outliers(history_valid: DataFrame, new_valid: DataFrame, min_rows: int = 20, cutoff: float = 3.5) -> DataFrame:
     """New accepted rows whose robust z-score against their account's history exceeds ``cutoff``."""
     fit = robust_fit(history_valid.select("account_id", "amount"), min_rows=min_rows).filter(F.col("d") > 0)
-    scored = new_valid.select("event_id", "account_id", "amount").join(fit, on="account_id")
+    scored = attach(new_valid.select("event_id", "account_id", "amount"), fit, ["account_id"])
     z = F.abs(F.col("amount").cast("double") - F.col("m")) / (F.lit(1.4826) * F.col("d"))
     return scored.select("event_id", "account_id", "amount", "m", "d", z.alias("z")).filter(F.col("z") > cutoff)
 
