@@ -22,7 +22,8 @@ def near_duplicate_groups(valid: DataFrame, max_gap_seconds: int = 60, partition
     rows = valid.select("event_id", "account_id", "event_type", "amount", R.ts_value(F.col("event_ts")).alias("_t"))
     runs = link_runs(rows, ["account_id", "event_type", "amount"], "_t", "event_id", max_gap_seconds, partitions)
     stats = runs.groupBy("_run_id").agg(F.min("event_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    grouped = attach(runs.select("event_id", "_run_id"), stats.filter(F.col("group_size") >= 2), ["_run_id"])
+    groups = stats.filter(F.col("group_size") >= 2).withColumn("_w", F.col("group_size"))
+    grouped = attach(runs.select("event_id", "_run_id"), groups, ["_run_id"], weight="_w")
     return grouped.select("event_id", "group_id", "group_size")
 
 
@@ -50,7 +51,7 @@ def _median_from_counts(counts: DataFrame, group: str, value: str, weight: str)
 
 
 def robust_fit(history: DataFrame, group: str = "account_id", value: str = "amount", min_rows: int = 20) -> DataFrame:
-    """Per group with at least ``min_rows`` rows: median m and median absolute deviation d."""
+    """Per group with at least ``min_rows`` rows: median m, median absolute deviation d and row count n."""
     counts = history.groupBy(group, value).agg(F.count(F.lit(1)).alias("_w"))
     med = _median_from_counts(counts, group, value, "_w").filter(F.col("n") >= min_rows)
     dev = (
@@ -61,14 +62,15 @@ def robust_fit(history: DataFrame, group: str = "account_id", value: str = "amou
     )
     mad = _median_from_counts(dev, group, "_dev", "_w")
     return med.join(mad.select(group, F.col("median").alias("d")), on=group).select(
-        group, F.col("median").cast("double").alias("m"), F.col("d").cast("double").alias("d")
+        group, F.col("median").cast("double").alias("m"), F.col("d").cast("double").alias("d"), "n"
     )
 
 
 def amount_outliers(history_valid: DataFrame, new_valid: DataFrame, min_rows: int = 20, cutoff: float = 3.5) -> DataFrame:
     """New accepted rows whose robust z-score against their account's history exceeds ``cutoff``."""
     fit = robust_fit(history_valid.select("account_id", "amount"), min_rows=min_rows).filter(F.col("d") > 0)
-    scored = attach(new_valid.select("event_id", "account_id", "amount"), fit, ["account_id"])
+    # Accounts busy in the history are taken as the busy ones in the new rows too.
+    scored = attach(new_valid.select("event_id", "account_id", "amount"), fit, ["account_id"], weight="n")
     z = F.abs(F.col("amount").cast("double") - F.col("m")) / (F.lit(1.4826) * F.col("d"))
     return scored.select("event_id", "account_id", "amount", "m", "d", z.alias("z")).filter(F.col("z") > cutoff)
 

@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.session import shared_dir
+
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 100_000
+# Tables up to this many rows (one per key) are broadcast whole after a count.
+BROADCAST_ROWS = 2_000_000
 
 
 def attach(
@@ -22,16 +26,34 @@ def attach(
     table: DataFrame,
     keys: list[str],
     how: str = "inner",
+    weight: str | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
     min_hot_rows: int = MIN_HOT_ROWS,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``table`` (at most one row per key, no NULL keys) to ``big`` on ``keys``.
 
     ``how`` is 'inner' or 'left'. The result has the columns of ``big`` and then
-    the value columns of ``table``.
+    the value columns of ``table``. Which keys count as hot only affects speed,
+    never the result: by default they come from counting ``big``; ``weight``
+    names a column of ``table`` that already estimates each key's share of
+    ``big`` (such as a row count), which saves a pass over ``big``. Either way
+    at most ``max_hot_keys`` keys are broadcast. A table of at most
+    ``broadcast_rows`` rows (counted after it is checkpointed) is broadcast whole
+    instead, which leaves the large side unshuffled.
     """
-    values = [c for c in table.columns if c not in keys]
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lk_rows"))
+    values = [c for c in table.columns if c not in keys and c != weight]
+    # The table is read three times below (hot-key cut, hot values, cold join);
+    # it holds one row per key, so it is computed once and checkpointed.
+    shared_dir(table.sparkSession)
+    table = table.checkpoint(eager=True)
+    if table.count() <= broadcast_rows:
+        small = table.drop(weight) if weight else table
+        return big.join(F.broadcast(small), on=keys, how=how).select(*big.columns, *values)
+    if weight is None:
+        counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lk_rows"))
+    else:
+        counts = table.select(*keys, F.col(weight).alias("_lk_rows"))
     total = counts.select(F.sum("_lk_rows")).scalar()
     limit = F.greatest(F.lit(min_hot_rows), total / F.lit(max_hot_keys))
     hot_keys = counts.filter(F.col("_lk_rows") > limit).select(*keys)
@@ -55,6 +77,7 @@ def attach(
             "_lk_salt": F.when(is_hot, F.xxhash64(*[F.col(c) for c in big.columns])).otherwise(F.lit(0)),
         }
     )
+    table = table.drop(weight) if weight else table
     cold = table.select(
         *[F.col(k).alias(f"_lk_k_{k}") for k in keys],
         F.lit(0).cast("long").alias("_lk_salt"),
