@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from txnguard import schema as S
 from txnguard.functions import normalize as N
 from txnguard.functions import rules as R
-from txnguard.operators.gate import outcome
 
 LINE = ["load_id", "line_no"]
 
@@ -169,7 +168,3 @@ def sample_rejects(rejected: DataFrame, k: int = 20, seed: int = 0) -> DataFrame
     scored = rejected.withColumn("_score", F.xxhash64(F.lit(seed), F.lit("sample"), *[F.col(c) for c in cols]))
     w = Window.partitionBy("reason_code").orderBy("_score")
     return scored.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k).select(*cols)
-
-
-def outcome_by(annotated: DataFrame, *keys: Column) -> DataFrame:
-    return annotated.groupBy(*keys, outcome(F.col("reason_code")).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,6 @@ rows are checkpointed once, since both the summary and the result read them.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
