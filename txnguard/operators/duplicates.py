@@ -47,10 +47,10 @@ def flag_later_rows(
 
     1. one partial (map-side combined) aggregate over the key and order
        columns gives each key's least order and row count;
-    2. keys holding more than 1/``max_hot_keys`` of the rows (and at least
-       ``min_hot_rows``) are hot; there are at most ``max_hot_keys`` of them,
-       so their least orders are broadcast and their rows are settled on the
-       map side, then spread by a row hash;
+    2. the heaviest keys with more than ``min_hot_rows`` rows, at most
+       ``max_hot_keys`` of them, are hot (this covers every key holding more
+       than 1/``max_hot_keys`` of the rows); their least orders are broadcast,
+       their rows settled on the map side and spread by a row hash;
     3. the remaining keys are joined by key, each bringing a bounded number of
        rows to its task.
 
@@ -78,12 +78,16 @@ def flag_later_rows(
         .groupBy("_jk_side", "_jk_value")
         .agg(F.min(ORDER_KEY).alias("_first_key"), F.count(F.lit(1)).alias("_rows"))
     )
-    total = stats.select(F.sum("_rows")).scalar()
-    hot_limit = F.greatest(F.lit(min_hot_rows), total / F.lit(max_hot_keys))
-    hot = stats.filter(F.col("_rows") > hot_limit).select(
-        F.col("_jk_value").alias("_hot_value"), F.col("_first_key").alias("_hot_first")
+    # The heaviest keys above min_hot_rows, at most max_hot_keys of them: every key
+    # holding more than 1/max_hot_keys of the rows is among them.
+    hot = (
+        stats.filter(F.col("_rows") > min_hot_rows)
+        .orderBy(F.desc("_rows"))
+        .limit(max_hot_keys)
+        .select(F.col("_jk_value").alias("_hot_value"), F.col("_first_key").alias("_hot_first"))
     )
-    cold = stats.filter(F.col("_rows") <= hot_limit).select("_jk_side", "_jk_value", "_first_key")
+    # Hot keys may stay in the cold table: their rows carry salted keys and match nothing there.
+    cold = stats.select("_jk_side", "_jk_value", "_first_key")
 
     marked = df.withColumns({ORDER_KEY: order_key(order), "_jk_ranked": usable})
     with_hot = marked.join(

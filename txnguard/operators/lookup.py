@@ -1,10 +1,10 @@
 """Attach per-key values to a large table without sending a hot key's rows to one task.
 
-A plain join by key shuffles all rows of a key to one task. Here the keys of
-the large side that carry more than 1/``max_hot_keys`` of its rows (and at
-least ``min_hot_rows``) are found with a map-side combined count; there are at
-most ``max_hot_keys`` of them, so their values are broadcast and joined on the
-map side. Rows of hot keys then get a spread-out join key, and only the other
+A plain join by key shuffles all rows of a key to one task. Here the heaviest
+keys of the large side with more than ``min_hot_rows`` rows, at most
+``max_hot_keys`` of them, are found with a map-side combined count (this
+covers every key holding more than 1/``max_hot_keys`` of the rows); their
+values are broadcast and joined on the map side. Rows of hot keys then get a spread-out join key, and only the other
 keys are joined by key.
 """
 
@@ -54,9 +54,9 @@ def attach(
         counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lk_rows"))
     else:
         counts = table.select(*keys, F.col(weight).alias("_lk_rows"))
-    total = counts.select(F.sum("_lk_rows")).scalar()
-    limit = F.greatest(F.lit(min_hot_rows), total / F.lit(max_hot_keys))
-    hot_keys = counts.filter(F.col("_lk_rows") > limit).select(*keys)
+    # The heaviest keys above min_hot_rows, at most max_hot_keys of them: every key
+    # holding more than 1/max_hot_keys of the rows is among them.
+    hot_keys = counts.filter(F.col("_lk_rows") > min_hot_rows).orderBy(F.desc("_lk_rows")).limit(max_hot_keys).select(*keys)
     hot_values = table.join(hot_keys, on=keys).select(
         *[F.col(k).alias(f"_lk_hot_{k}") for k in keys],
         F.lit(True).alias("_lk_is_hot"),
