@@ -128,3 +128,22 @@ def test_stateful_streams_survive_restart(spark, sf001, scratch):
     assert deduped.count() == deduped.select("event_id").distinct().count()
     whole_ids = streams.stream_dedupe_first_arrival(spark, sf001, job=f"{scratch}/whole-dedupe").select("event_id")
     assert rows(deduped.select("event_id")) == rows(whole_ids)
+
+
+def test_validation_restart_loses_and_repeats_nothing(spark, sf001, scratch):
+    src_dir = f"{scratch}/topic"
+    msgs = topic.messages(spark, sf001)
+    msgs.filter(F.col("partition") < 3).write.parquet(f"{src_dir}/part1")
+
+    def run():
+        J.run_to_end(J.validate_stream(message_stream(spark, f"{src_dir}/*", table=None), f"{scratch}/ok",
+                                       f"{scratch}/bad", f"{scratch}/ckpt"))
+
+    run()
+    run()
+    msgs.filter(F.col("partition") >= 3).write.parquet(f"{src_dir}/part2")
+    run()
+    both = spark.read.parquet(f"{scratch}/ok").select("kafka_partition", "kafka_offset").unionByName(
+        spark.read.parquet(f"{scratch}/bad").select("kafka_partition", "kafka_offset"))
+    assert both.count() == msgs.count()
+    assert both.distinct().count() == msgs.count()

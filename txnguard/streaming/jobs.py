@@ -75,14 +75,25 @@ def validate_stream(
 ) -> list[StreamingQuery]:
     """Route each message to the accepted or the rejected folder by rules 1 to 7.
 
-    Two file-sink queries with their own checkpoints; each message satisfies
-    exactly one of the two filters, so it lands in exactly one folder.
+    One query reads the topic once; each micro-batch is split in two and
+    written to ``batch_id=<n>`` folders under both paths, overwriting them, so
+    a replayed batch leaves exactly one copy. Each message satisfies exactly
+    one of the two filters, so it lands in exactly one folder.
     """
     checked = validated_messages(messages)
-    return [
-        _file_sink(checked.filter(F.col("reason_code").isNull()), accepted_path, f"{checkpoint_root}/accepted", available_now, processing_time),
-        _file_sink(checked.filter(F.col("reason_code").isNotNull()), rejected_path, f"{checkpoint_root}/rejected", available_now, processing_time),
-    ]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            accepted = batch.filter(F.col("reason_code").isNull())
+            rejected = batch.filter(F.col("reason_code").isNotNull())
+            accepted.write.mode("overwrite").parquet(f"{accepted_path}/{BATCH_COLUMN}={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{rejected_path}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_root}/validate")
+    return [_start(writer, available_now, processing_time)]
 
 
 def _per_batch_writer(path: str):
