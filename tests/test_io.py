@@ -61,3 +61,21 @@ def test_merge_is_idempotent_and_keeps_curated_rows(spark, sf001, scratch):
     assert after == before
     history = Counter(r.origin for r in out.collect())["history"]
     assert history > 0
+
+
+def test_key_order_clusters_and_sorts_each_key(spark):
+    from txnguard.sources.topic import in_key_order
+
+    # Made-up keyed messages with a sequence number per key.
+    rows = [(f"k{i % 5}".encode(), f"v{i}".encode(), 100 - i) for i in range(100)]
+    df = spark.createDataFrame(rows, "key binary, value binary, seq int").repartition(7)
+    ordered = in_key_order(df, ["seq"])
+    per_task = ordered.rdd.glom().collect()
+    seen = set()
+    for task in per_task:
+        keys = [bytes(r.key) for r in task]
+        for k in set(keys):
+            assert k not in seen
+            seqs = [r.seq for r in task if bytes(r.key) == k]
+            assert seqs == sorted(seqs)
+        seen |= set(keys)

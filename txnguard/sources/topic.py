@@ -44,10 +44,27 @@ def keyed_messages(key: F.Column, value: F.Column, df: DataFrame) -> DataFrame:
     return df.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
-def write_to_topic(messages: DataFrame, servers: str, topic: str) -> None:
-    """Publish a batch ``key``/``value`` frame to ``topic``."""
+def in_key_order(messages: DataFrame, order_by: list[str]) -> DataFrame:
+    """Cluster messages by key and sort each key's messages, so one task sends them in order.
+
+    Parallel tasks give no order between messages of the same key; this does,
+    at the price of one shuffle and of every message of a key going through one
+    task (a busy account becomes a long task).
+    """
+    return messages.repartition("key").sortWithinPartitions("key", *order_by)
+
+
+def write_to_topic(messages: DataFrame, servers: str, topic: str, order_by: list[str] | None = None) -> None:
+    """Publish a batch ``key``/``value`` frame to ``topic``.
+
+    With ``order_by`` (columns of ``messages``), messages of each key are sent
+    in that order; other columns than ``key`` and ``value`` are dropped before
+    writing.
+    """
+    if order_by:
+        messages = in_key_order(messages, order_by)
     (
-        messages.write.format("kafka")
+        messages.select("key", "value").write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .save()
