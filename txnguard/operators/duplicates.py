@@ -9,9 +9,11 @@ nothing, so they do not pile up on NULL either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.operators.ranking import rank_in_groups
+
 ORDER_KEY = "_order_key"
 
 
@@ -54,23 +56,24 @@ def flag_later_rows(
     3. the remaining keys are joined by key, each bringing a bounded number of
        rows to its task.
 
-    Without ``unique_order`` exact copies must be told apart, which only a
-    single pass over each key's rows does consistently, so a window numbers
-    the rows instead.
+    Without ``unique_order`` exact copies must be told apart consistently, so
+    rows are numbered once by the range-partitioned ranking pass (which also
+    spreads a hot key over many tasks) and the numbering is checkpointed.
     """
     usable = key.isNotNull() if rankable is None else (key.isNotNull() & rankable)
     salt = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
     if not unique_order:
         marked = df.withColumns(
             {
-                ORDER_KEY: order_key(order),
                 "_jk_ranked": usable,
                 "_jk_value": F.when(usable, key.cast("string")).otherwise(salt),
+                **{f"_jk_o{i}": c for i, c in enumerate(order)},
             }
         )
-        w = Window.partitionBy("_jk_ranked", "_jk_value").orderBy(ORDER_KEY)
-        later = F.col("_jk_ranked") & (F.row_number().over(w) > 1)
-        return marked.withColumn(flag, later).drop("_jk_ranked", "_jk_value", ORDER_KEY)
+        sort = [F.col("_jk_o0").asc_nulls_last()] + [F.col(f"_jk_o{i}").asc() for i in range(1, len(order))]
+        ranked = rank_in_groups(marked, "_jk_value", sort, out="_jk_rank")
+        later = F.col("_jk_ranked") & (F.col("_jk_rank") > 1)
+        return ranked.withColumn(flag, later).select(*df.columns, flag)
 
     stats = (
         df.filter(usable)
