@@ -212,10 +212,17 @@ SELECT coalesce(reason_code, 'VALID') AS outcome, count(*) AS n FROM ({LANDED_GA
 """
 
 ACCOUNT_AMOUNT_OUTLIERS_SQL = f"""
-WITH h AS (SELECT account_id, CAST(amount AS DOUBLE) AS a FROM ({LANDED_GATE_SQL}) WHERE reason_code IS NULL),
-fit AS (SELECT account_id, median(a) AS m FROM h GROUP BY account_id HAVING count(*) >= 20),
-mad AS (SELECT h.account_id, any_value(fit.m) AS m, median(abs(h.a - fit.m)) AS d
-        FROM h JOIN fit USING (account_id) GROUP BY h.account_id),
+WITH h AS (SELECT account_id, CAST(amount AS DECIMAL(10,2)) AS a FROM ({LANDED_GATE_SQL}) WHERE reason_code IS NULL),
+fit AS (
+  SELECT account_id, count(*) AS n, list_sort(list(a)) AS xs FROM h GROUP BY account_id HAVING count(*) >= 20
+), med AS (
+  SELECT account_id, n, (xs[(n + 1) // 2] + xs[n // 2 + 1]) * 0.5 AS m FROM fit
+), dev AS (
+  SELECT med.account_id, any_value(med.m) AS m, any_value(med.n) AS n, list_sort(list(abs(h.a - med.m))) AS ds
+  FROM h JOIN med USING (account_id) GROUP BY med.account_id
+), mad AS (
+  SELECT account_id, CAST(m AS DOUBLE) AS m, CAST((ds[(n + 1) // 2] + ds[n // 2 + 1]) * 0.5 AS DOUBLE) AS d FROM dev
+),
 v AS ({GATE_VALID_EVENTS_SQL})
 SELECT v.event_id, v.account_id, v.amount, mad.m, mad.d, abs(CAST(v.amount AS DOUBLE) - mad.m) / (1.4826 * mad.d) AS z
 FROM v JOIN mad USING (account_id)
