@@ -4,6 +4,7 @@ from tests.oracle import assert_same
 from txnguard.plans import inbound, landed, topic
 
 CASES = [
+    (inbound.normalize_events, inbound.NORMALIZE_EVENTS_SQL),
     (inbound.trim_identifiers, inbound.TRIM_IDENTIFIERS_SQL),
     (inbound.fold_categories, inbound.FOLD_CATEGORIES_SQL),
     (inbound.strip_currency, inbound.STRIP_CURRENCY_SQL),
@@ -30,7 +31,7 @@ def test_query_matches_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:8], ids=[q.__name__ for q, _ in CASES[:8]])
+@pytest.mark.parametrize("query,sql", CASES[:9], ids=[q.__name__ for q, _ in CASES[:9]])
 def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     folder = f"{data_root}/odd"
     assert_same(query(spark, folder), folder, sql)
