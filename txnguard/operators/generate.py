@@ -2,7 +2,8 @@
 
 Rows come from ``spark.range`` and hashed draws, so generation is a narrow,
 shuffle-free plan whose output does not depend on how it is split. The only
-join attaches account ids from the customer-derived pool.
+join attaches account ids from the customer-derived pool, broadcast when its
+counted size is small and joined by a uniformly drawn index otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from txnguard import schema as S
 from txnguard.functions import draws as D
 from txnguard.functions import payload as P
+from txnguard.operators.ranking import rank_in_groups
 
 FAULTS = ("dropped_field", "bad_status", "bad_amount_type")
 BAD_STATUS = "CANCELLED"
@@ -24,21 +26,21 @@ DEFAULT_START = dt.datetime(2026, 3, 1)
 
 
 def account_pool(customer: DataFrame) -> tuple[DataFrame, int]:
-    """(pool_index, account_id) for every customer row, indexed in c_custkey order.
+    """(pool_index, account_id) for every customer row, indexed 0.. in c_custkey order.
 
-    The index comes from a sort and ``zipWithIndex`` (one count per partition),
-    so it is the same however the customer table is split.
+    The index is an exact rank over all customers from the range-partitioned
+    ranking pass, so it is the same however the customer table is split and no
+    task has to see the whole table.
     """
-    spark = customer.sparkSession
-    keys = customer.select("c_custkey").orderBy("c_custkey")
-    indexed = keys.rdd.map(lambda r: r[0]).zipWithIndex().map(lambda t: (t[1], t[0]))
-    pool = spark.createDataFrame(indexed, "pool_index long, c_custkey long").select(
-        "pool_index",
+    keys = customer.select(F.lit(0).cast("string").alias("_pool"), "c_custkey")
+    ranked = rank_in_groups(keys, "_pool", [F.col("c_custkey").asc()], out="_rank")
+    pool = ranked.select(
+        (F.col("_rank") - 1).alias("pool_index"),
         F.concat(F.lit("ACCT-"), (F.lit(10_000_000) + F.pmod(F.col("c_custkey"), F.lit(90_000_000))).cast("string")).alias(
             "account_id"
         ),
     )
-    return pool, keys.count()
+    return pool, customer.count()
 
 
 def generate_valid_events(
