@@ -12,6 +12,7 @@ rows are checkpointed once, since both the summary and the result read them.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +57,12 @@ def _number_runs(key: str):
             first = (boundary.cumsum() == 0) & (not first_done)
             first_done = first_done or bool(boundary.any())
             carry = (bool(isnull.iloc[-1]), keys.iloc[-1], int(local.iloc[-1]))
-            positions = range(seen, seen + len(pdf))
+            positions = np.arange(seen, seen + len(pdf), dtype="int64")
             seen += len(pdf)
             yield pdf.assign(
                 **{
                     PID: pid,
-                    POS: list(positions),
+                    POS: positions,
                     LOCAL: local.astype("int64").values,
                     FIRST_RUN: first.astype(bool).values,
                 }
