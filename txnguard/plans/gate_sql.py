@@ -13,6 +13,7 @@ _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
 def ts_instant_sql(col: str) -> str:
+    """SQL for the instant of event-time text in ``col``, or NULL, matching the standard text-to-timestamp cast."""
     t = f"trim({col}, {_WS})"
     shape = (
         "'[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\\.[0-9]{1,9})?)?"

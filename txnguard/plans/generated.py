@@ -20,6 +20,7 @@ DEFAULT_SEED = 42
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table, whose rows form the account pool."""
     use_utc(spark)
     return read_table(spark, folder, "customer")
 
@@ -31,29 +32,35 @@ def _size(c: DataFrame, n: int | None) -> int:
 def generate_valid_events(
     spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED, start: dt.datetime = GEN.DEFAULT_START
 ) -> DataFrame:
+    """``n`` valid generated events (default: ten per customer) with a repeatable seed and start time."""
     c = customers(spark, folder)
     return GEN.generate_valid_events(spark, c, _size(c, n), seed=seed, start=start)
 
 
 def text_events(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated events with amount and event time printed as text, the input of the faults."""
     return GEN.as_text_events(generate_valid_events(spark, folder, n, seed))
 
 
 def fault_drop_field(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated events with one required field, chosen per row, set to NULL and named."""
     return GEN.fault_drop_field(text_events(spark, folder, n, seed), seed=seed)
 
 
 def fault_bad_status(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated events whose status is set to a value outside the allowed list."""
     return GEN.fault_bad_status(text_events(spark, folder, n, seed))
 
 
 def fault_bad_amount(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated events whose amount is replaced by non-numeric text."""
     return GEN.fault_bad_amount(text_events(spark, folder, n, seed))
 
 
 def inject_faults(
     spark: SparkSession, folder: str, n: int | None = None, invalid_rate: float = DEFAULT_RATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
+    """Generated events of which a share ``invalid_rate`` carry one labelled fault each."""
     return GEN.inject_faults(text_events(spark, folder, n, seed), invalid_rate, seed=seed)
 
 

@@ -46,6 +46,7 @@ def gate_file_rows(df: DataFrame, ties: list[str]) -> DataFrame:
 
 
 def valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted inbound lines, cleaned, with the amount as an exact decimal."""
     return G.valid_from_annotated(annotated(spark, folder))
 
 
@@ -53,19 +54,23 @@ def valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_batch_with_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbound lines with the seven event fields declared as text, refused if columns are missing or reserved."""
     return inbound(spark, folder)
 
 
 def normalize_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbound lines with identifiers, categories and amount text cleaned, nothing filtered."""
     return G.normalize_events(inbound(spark, folder))
 
 
 def trim_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Event and account ids of each line with surrounding spaces removed."""
     b = inbound(spark, folder)
     return b.select(*PR.LINE, N.trim_spaces(F.col("event_id")).alias("event_id"), N.trim_spaces(F.col("account_id")).alias("account_id"))
 
 
 def fold_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Event type, source (lower case) and status (upper case) of each line, trimmed."""
     b = inbound(spark, folder)
     return b.select(
         *PR.LINE,
@@ -76,10 +81,12 @@ def fold_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount text of each line with spaces, thousands commas and a leading dollar sign removed."""
     return inbound(spark, folder).select(*PR.LINE, N.strip_currency(F.col("amount")).alias("amount_stripped"))
 
 
 def pad_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Stripped amount text of each line brought to two decimals without rounding."""
     return inbound(spark, folder).select(*PR.LINE, N.clean_amount(F.col("amount")).alias("amount_clean"))
 
 
@@ -87,22 +94,27 @@ def pad_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_event_id_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line's trimmed event id is a hyphenated hexadecimal UUID."""
     return PR.check_event_ids(inbound(spark, folder))
 
 
 def check_event_ts_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line's event-time text reads as a timestamp, and that instant."""
     return PR.check_event_times(inbound(spark, folder))
 
 
 def check_amount_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line's cleaned amount is a plain two-decimal number that fits, and its value."""
     return PR.check_amounts(inbound(spark, folder))
 
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line's cleaned type, source and status are allowed values."""
     return PR.check_domains(inbound(spark, folder))
 
 
 def first_missing_field(spark: SparkSession, folder: str) -> DataFrame:
+    """The first required field of each line that is NULL or blank after cleaning."""
     return PR.first_missing(inbound(spark, folder))
 
 
@@ -131,14 +143,17 @@ def flag_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_reason_per_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inbound line, cleaned, with the code and message of its first failing rule."""
     return annotated(spark, folder)
 
 
 def gate_valid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbound lines that pass every rule, with a typed amount."""
     return valid(spark, folder)
 
 
 def gate_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbound lines that fail a rule, with the reason code and message last."""
     return G.rejected_from_annotated(annotated(spark, folder))
 
 
@@ -177,66 +192,82 @@ def gate_idempotence_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per required field: NULL rows, blank rows and all rows."""
     return PR.missing_field_profile(inbound(spark, folder))
 
 
 def field_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and passing rows per written form (digits as 9) of event time and amount."""
     return PR.field_shape_profile(inbound(spark, folder))
 
 
 def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids carried by several lines, with the loads and the event-time range involved."""
     return PR.duplicate_id_report(inbound(spark, folder))
 
 
 def case_variant_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids that occur in more than one letter case."""
     return PR.case_variant_ids(inbound(spark, folder))
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbound files read by more than one load."""
     return PR.redelivered_files(inbound(spark, folder))
 
 
 def load_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: file, lines, accepted, rejected, duplicates and reject share."""
     return PR.load_quality(annotated(spark, folder))
 
 
 def reject_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned channel: lines, rejected lines and reject share."""
     return PR.reject_rate_by_source(annotated(spark, folder))
 
 
 def top_rejected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent offending values behind each format and domain reason."""
     return PR.top_rejected_values(annotated(spark, folder))
 
 
 def sample_rejects_per_reason(spark: SparkSession, folder: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """A repeatable uniform sample of at most ``k`` rejected lines per reason."""
     return PR.sample_rejects(G.rejected_from_annotated(annotated(spark, folder)), k=k, seed=seed)
 
 
 def account_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted transactions and exact amount totals per account and UTC day."""
     return RP.account_daily_totals(valid(spark, folder))
 
 
 def daily_type_status_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted transactions per day, type and status with counts, totals and extremes."""
     return RP.daily_type_status_totals(valid(spark, folder))
 
 
 def top_accounts_by_amount(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Accounts ranked by accepted money, keeping every account tied with the k-th."""
     return RP.top_accounts_by_amount(valid(spark, folder), k=k)
 
 
 def amount_bucket_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted transactions and totals per type and number of whole-part digits."""
     return RP.amount_bucket_histogram(valid(spark, folder))
 
 
 def approx_amount_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated amount quartiles of accepted transactions per type."""
     return RP.amount_quartiles_by_type(valid(spark, folder))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows that look like one payment submitted repeatedly under new ids."""
     return A.near_duplicate_groups(valid(spark, folder))
 
 
 def account_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows far from their account's usual amount in the landed history."""
     history = G.valid_from_annotated(landed_annotated(spark, folder))
     return A.amount_outliers(history, valid(spark, folder))
 
@@ -245,6 +276,7 @@ def account_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_event_messages(v: DataFrame) -> DataFrame:
+    """Accepted rows as the keyed JSON message frame a topic writer takes."""
     payload = P.encode_event(
         F.coalesce(F.col("schema_version"), F.lit("1.0")),
         F.col("event_id"),

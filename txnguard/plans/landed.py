@@ -17,6 +17,7 @@ TIES = ["kafka_partition", "kafka_offset"]
 
 
 def landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed history table."""
     use_utc(spark)
     return read_table(spark, folder, TABLE)
 
@@ -32,10 +33,12 @@ def gate_landed(df: DataFrame) -> DataFrame:
 
 
 def landed_annotated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row, gated, with the code and message of its first failing rule."""
     return gate_landed(landed(spark, folder))
 
 
 def gate_landed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row, cleaned and gated; the amount as text, the event time kept typed."""
     return landed_annotated(spark, folder)
 
 
@@ -45,26 +48,32 @@ def landed_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: rows, distinct offsets, range, offsets never landed and rows landed twice."""
     return L.partition_offset_audit(landed(spark, folder))
 
 
 def replayed_landing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions landed more than once, and whether those copies are identical."""
     return L.replayed_positions(landed(spark, folder))
 
 
 def redelivered_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids found at more than one topic position."""
     return L.redelivered_events(landed(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker day: events, late events (over an hour), their share and the largest lag."""
     return L.late_arrivals_by_day(landed(spark, folder))
 
 
 def landing_gap_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: last landed offset, retained offset range and the unlanded gap between."""
     return L.landing_gaps(landed(spark, folder), read_table(spark, folder, "txn_messages"))
 
 
 def approx_lag_quantiles_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated p50, p90 and p99 of ingestion lag per cleaned channel."""
     return L.lag_quantiles_by_source(landed(spark, folder))
 
 
@@ -88,6 +97,7 @@ def dedupe_landed_history(spark: SparkSession, folder: str, history_path: str |
 
 
 def encoded_payloads(df: DataFrame) -> DataFrame:
+    """Landed rows as compact JSON payloads with their position and account id."""
     payload = P.encode_event(
         F.col("schema_version"),
         F.col("event_id"),
@@ -102,6 +112,7 @@ def encoded_payloads(df: DataFrame) -> DataFrame:
 
 
 def encode_events_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows as compact JSON payloads with one time format and two-decimal amounts."""
     return encoded_payloads(landed(spark, folder)).drop("account_id")
 
 

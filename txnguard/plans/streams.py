@@ -35,12 +35,14 @@ def read_message_stream(spark: SparkSession, folder: str, job: str | None = None
 
 
 def stream_land_messages(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Land the message table as a bounded stream and read the landed rows back."""
     job = job or new_job_dir(spark, "land")
     J.run_to_end(J.land_stream(_source(spark, folder), f"{job}/landed", f"{job}/checkpoint"))
     return spark.read.parquet(f"{job}/landed")
 
 
 def stream_validate_stateless(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Route streamed messages to accepted and rejected folders by rules 1-7 and read both back."""
     job = job or new_job_dir(spark, "validate")
     J.run_to_end(J.validate_stream(_source(spark, folder), f"{job}/accepted", f"{job}/rejected", f"{job}/checkpoint"))
     cols = ["kafka_partition", "kafka_offset", "schema_version", "event_id", "event_type", "event_ts", "source",
@@ -49,6 +51,7 @@ def stream_validate_stateless(spark: SparkSession, folder: str, job: str | None
 
 
 def stream_hourly_outcome_counts(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Streamed per-row rule outcomes counted in hourly broker-time windows."""
     job = job or new_job_dir(spark, "hourly")
     J.run_to_end(J.hourly_outcome_stream(_source(spark, folder), f"{job}/counts", f"{job}/checkpoint"))
     return J.latest_state(spark, f"{job}/counts", ["window_start", "outcome"]).select(
@@ -57,18 +60,21 @@ def stream_hourly_outcome_counts(spark: SparkSession, folder: str, job: str | No
 
 
 def stream_late_event_counts(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Streamed events with a readable time, and late ones, per broker hour."""
     job = job or new_job_dir(spark, "late")
     J.run_to_end(J.late_event_stream(_source(spark, folder), f"{job}/counts", f"{job}/checkpoint"))
     return J.latest_state(spark, f"{job}/counts", ["window_start"])
 
 
 def stream_dedupe_first_arrival(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The first streamed message of each trimmed event id."""
     job = job or new_job_dir(spark, "dedupe")
     J.run_to_end(J.dedupe_first_arrival_stream(_source(spark, folder), f"{job}/events", f"{job}/checkpoint"))
     return spark.read.parquet(f"{job}/events")
 
 
 def stream_account_running_totals(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Streamed per-account message counts, amount totals and last broker time."""
     job = job or new_job_dir(spark, "totals")
     J.run_to_end(J.account_totals_stream(_source(spark, folder), f"{job}/totals", f"{job}/checkpoint"))
     return J.latest_state(spark, f"{job}/totals", ["account_id"])

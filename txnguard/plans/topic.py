@@ -23,6 +23,7 @@ TIES = ["kafka_partition", "kafka_offset"]
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored message table."""
     use_utc(spark)
     return read_table(spark, folder, TABLE)
 
@@ -43,10 +44,12 @@ def gate_messages(m: DataFrame, **extra) -> DataFrame:
 
 
 def decode_payload_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's eight fields under the typed schema, with its position; bad input gives NULLs."""
     return M.decode_messages(messages(spark, folder), typed=True)
 
 
 def decode_payload_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's eight fields as text, with its position."""
     return M.decode_messages(messages(spark, folder), typed=False)
 
 
@@ -59,11 +62,13 @@ def classify_payload_shape(spark: SparkSession, folder: str, quarantine_path: st
 
 
 def check_payload_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's sorted list of contract violations, empty when it conforms."""
     checked = P.with_contract_violations(messages(spark, folder))
     return checked.select(*M.position(), "violations")
 
 
 def gate_messages_string_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message, decoded as text, cleaned and gated with its first failing reason."""
     return gate_messages(messages(spark, folder))
 
 
@@ -95,35 +100,43 @@ def contract_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown top-level payload keys and how many messages carry each."""
     return M.unknown_key_counts(messages(spark, folder))
 
 
 def key_payload_account_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Object messages whose key text differs from the payload's account id."""
     return M.key_payload_mismatch(messages(spark, folder))
 
 
 def schema_version_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per payload schema version, NULL for absent or undecodable."""
     return M.schema_version_counts(messages(spark, folder))
 
 
 def hot_account_share(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Exactly: keys carrying at least ``share`` of all messages."""
     return M.hot_accounts(messages(spark, folder), share)
 
 
 def approx_heavy_accounts(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Estimated heavy keys of topic traffic, from one bounded-memory pass."""
     return M.heavy_hitters(M.key_text(messages(spark, folder)), "account_id", share=share)
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and estimated distinct keys per UTC day."""
     return RP.distinct_accounts_daily(messages(spark, folder))
 
 
 def hourly_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate outcomes of messages per broker hour."""
     a = gate_messages(messages(spark, folder), hour=F.date_trunc("hour", F.col("timestamp")))
     return a.groupBy("hour", G.outcome(F.col("reason_code")).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def reject_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel hours whose reject share jumps far above the channel's previous day."""
     a = gate_messages(messages(spark, folder), timestamp=F.col("timestamp"))
     return A.reject_spikes(a, time_col="timestamp")
 
