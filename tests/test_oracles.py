@@ -17,6 +17,7 @@ CASES = [
     (inbound.duplicate_id_report, inbound.DUPLICATE_ID_REPORT_SQL),
     (inbound.case_variant_ids, inbound.CASE_VARIANT_IDS_SQL),
     (inbound.redelivered_files, inbound.REDELIVERED_FILES_SQL),
+    (inbound.flag_duplicate_ids, inbound.FLAG_DUPLICATE_IDS_SQL),
     (landed.partition_offset_audit, landed.PARTITION_OFFSET_AUDIT_SQL),
     (landed.replayed_landing_rows, landed.REPLAYED_LANDING_ROWS_SQL),
     (landed.redelivered_events, landed.REDELIVERED_EVENTS_SQL),

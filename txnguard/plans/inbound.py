@@ -420,3 +420,12 @@ SELECT trim(event_id, ' ') AS event_id, lower(trim(event_type, ' ')) AS event_ty
        upper(trim(status, ' ')) AS status, schema_version, load_id, source_file, line_no
 FROM (SELECT *, regexp_replace(replace(trim(amount, ' '), ',', ''), '^\\$', '') AS s FROM txn_batch)
 """
+
+FLAG_DUPLICATE_IDS_SQL = """
+SELECT trim(event_id, ' ') AS event_id, event_ts, load_id, line_no,
+       CAST(row_number() OVER (PARTITION BY trim(event_id, ' ') ORDER BY event_ts ASC NULLS LAST, load_id, line_no)
+            AS INTEGER) AS dup_rank,
+       row_number() OVER (PARTITION BY trim(event_id, ' ') ORDER BY event_ts ASC NULLS LAST, load_id, line_no) > 1
+         AND event_id IS NOT NULL AS is_duplicate
+FROM txn_batch
+"""
