@@ -54,7 +54,11 @@ def missing_field_profile(batch: DataFrame) -> DataFrame:
     rows = F.explode(
         F.array(
             *[
-                F.struct(F.lit(f).alias("field"), F.col(f"{f}__null").alias("null_rows"), F.col(f"{f}__blank").alias("blank_rows"))
+                F.struct(
+                    F.lit(f).alias("field"),
+                    F.col(f"{f}__null").alias("null_rows"),
+                    F.col(f"{f}__blank").alias("blank_rows"),
+                )
                 for f in S.REQUIRED_FIELDS
             ]
         )

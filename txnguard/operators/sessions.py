@@ -55,7 +55,9 @@ def _find_runs(keys: list[str], gap_micros: int):
     return run
 
 
-def link_runs(df: DataFrame, keys: list[str], time_col: str, tie: str, gap_seconds: int, partitions: int | None = None) -> DataFrame:
+def link_runs(
+    df: DataFrame, keys: list[str], time_col: str, tie: str, gap_seconds: int, partitions: int | None = None
+) -> DataFrame:
     """Add ``_run_id``: a struct naming the run each row belongs to."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -66,7 +66,11 @@ def normalize_events(spark: SparkSession, folder: str) -> DataFrame:
 def trim_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Event and account ids of each line with surrounding spaces removed."""
     b = inbound(spark, folder)
-    return b.select(*PR.LINE, N.trim_spaces(F.col("event_id")).alias("event_id"), N.trim_spaces(F.col("account_id")).alias("account_id"))
+    return b.select(
+        *PR.LINE,
+        N.trim_spaces(F.col("event_id")).alias("event_id"),
+        N.trim_spaces(F.col("account_id")).alias("account_id"),
+    )
 
 
 def fold_categories(spark: SparkSession, folder: str) -> DataFrame:

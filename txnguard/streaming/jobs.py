@@ -104,7 +104,11 @@ def _per_batch_writer(path: str):
 
 
 def _updates_stream(updates: DataFrame, path: str, checkpoint: str, available_now: bool, processing_time: str | None):
-    writer = updates.writeStream.outputMode("update").foreachBatch(_per_batch_writer(path)).option("checkpointLocation", checkpoint)
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(_per_batch_writer(path))
+        .option("checkpointLocation", checkpoint)
+    )
     return _start(writer, available_now, processing_time)
 
 
