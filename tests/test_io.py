@@ -79,3 +79,13 @@ def test_key_order_clusters_and_sorts_each_key(spark):
             seqs = [r.seq for r in task if bytes(r.key) == k]
             assert seqs == sorted(seqs)
         seen |= set(keys)
+
+
+def test_live_topic_needs_the_connector(spark):
+    from pyspark.errors import AnalysisException
+
+    from txnguard.sources.topic import kafka_source
+
+    # No broker or connector is installed here; subscribing must fail loudly, naming the source.
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        kafka_source(spark, "localhost:9092", "txn.events")
