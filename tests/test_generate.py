@@ -96,3 +96,12 @@ def test_messages_decode_and_gate_as_labelled(spark, sf001):
     assert dropped.filter(F.col("value").cast("string").contains("schema_version")).count() == 0
     no_key = msgs.filter(F.col("key").isNull())
     assert no_key.filter(F.col("value").cast("string").contains('"account_id"')).count() == 0
+
+
+def test_large_pool_path_gives_the_same_rows(spark, sf001, monkeypatch):
+    customers = generated.customers(spark, sf001)
+    broadcast_rows = Counter(map(tuple, GEN.generate_valid_events(spark, customers, 3000, seed=11).collect()))
+    monkeypatch.setattr(GEN, "POOL_BROADCAST_LIMIT", 0)
+    joined = GEN.generate_valid_events(spark, customers, 3000, seed=11)
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().sparkPlan().toString()
+    assert Counter(map(tuple, joined.collect())) == broadcast_rows
