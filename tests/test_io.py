@@ -89,3 +89,15 @@ def test_live_topic_needs_the_connector(spark):
     # No broker or connector is installed here; subscribing must fail loudly, naming the source.
     with pytest.raises(AnalysisException, match="(?i)kafka"):
         kafka_source(spark, "localhost:9092", "txn.events")
+
+
+def test_json_lines_inputs_are_read_as_text(spark, scratch):
+    # Made-up JSON lines: a numeric amount and an id with leading zeros.
+    path = f"{scratch}/in.json"
+    with open(path, "w") as fh:
+        fh.write('{"event_id": "e1", "event_type": "deposit", "event_ts": "2026-01-01", "source": "atm", '
+                 '"account_id": "007", "amount": 12.5, "status": "POSTED", "load_id": 3}\n')
+    got = read_inbound(spark, path, file_format="json")
+    row = got.first()
+    assert dict(got.dtypes)["amount"] == "string" and row.amount == "12.5" and row.account_id == "007"
+    assert dict(got.dtypes)["load_id"] == "bigint"
