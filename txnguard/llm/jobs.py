@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.llm.copies import exact_copies
+from txnguard.llm.decontaminate import find_passages
 from txnguard.llm.mixing import mix_sources
 from txnguard.llm.sharding import shard_by_size
+from txnguard.llm.toxicity import fit_severity, score_severity
 from txnguard.session import shared_dir
 
 
@@ -32,3 +34,28 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of each document when sources are mixed to their weights."""
     return mix_sources(_read(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat a passage of a benchmark item, and which items."""
+    found = find_passages(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    hit = F.aggregate("passage_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.col("passage_words").alias("n_words"),
+        hit.alias("n_hit"),
+        F.size("passage_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passage_items", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+#: Expected grade from which a document counts as toxic.
+TOXIC_FROM = 0.5
+
+
+def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity grade of every document (0 clean, 1 toxic, 2 very toxic)."""
+    docs = _read(spark, folder, "documents")
+    model = fit_severity(docs, _read(spark, folder, "labels"), "toxic")
+    return score_severity(docs, model).withColumn("toxic", F.col("severity") >= TOXIC_FROM)

@@ -73,6 +73,13 @@ class Slice:
     ends: np.ndarray  # byte after each word
     codes: np.ndarray  # hash of each word
 
+    def beginnings(self, words: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of the given words, each longer than that."""
+        code = np.full(len(words), size, np.uint64)
+        for i in range(size):
+            code = code * _BASE + _BYTE_CODES[self.data[self.starts[words] + i]]
+        return mix(code)
+
     @property
     def docs(self) -> np.ndarray:
         """Each word's text, counted from the slice's first."""
