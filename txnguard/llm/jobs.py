@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from txnguard.llm.copies import exact_copies
 from txnguard.llm.decontaminate import find_passages
 from txnguard.llm.mixing import mix_sources
+from txnguard.llm.near_copies import near_copies
+from txnguard.llm.repeats import remove_repeats
 from txnguard.llm.sharding import shard_by_size
 from txnguard.llm.toxicity import fit_severity, score_severity
 from txnguard.session import shared_dir
@@ -59,3 +61,13 @@ def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     model = fit_severity(docs, _read(spark, folder, "labels"), "toxic")
     return score_severity(docs, model).withColumn("toxic", F.col("severity") >= TOXIC_FROM)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left of each document once passages of 50 words or more held by earlier documents are cut."""
+    return remove_repeats(_read(spark, folder, "documents")).drop("kept_text")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicate texts of every document."""
+    return near_copies(_read(spark, folder, "documents"))

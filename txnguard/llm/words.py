@@ -96,6 +96,10 @@ class Slice:
         starts = np.flatnonzero(room >= size)
         return starts, self.docs[starts]
 
+    def run_hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Signed 64-bit hashes of the ``size`` words from each start."""
+        return window_hashes(self.codes, starts, starts + size).view(np.int64)
+
 
 def slices(column: pa.Array, table: np.ndarray) -> Iterator[Slice]:
     """Cut a text column into slices of words; null has none."""
