@@ -6,13 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import connected_components
 from txnguard.llm.words import PLAIN_WORDS, Slice, mix, slices, window_hashes
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
+#: Registers per 64-bit word of a sketch, which keeps two bits of each register.
+PER_WORD = 32
 
 
 def shingles(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,6 +54,24 @@ def prob_minhash(docs: np.ndarray, codes: np.ndarray, weights: np.ndarray, n_doc
     return winner.reshape(n_docs, registers)
 
 
+def sketch_columns(registers: int) -> list[str]:
+    return [f"sketch{i}" for i in range(-(-registers // PER_WORD))]
+
+
+def _may_be_similar(registers: int, similarity: float) -> Column:
+    """Whether the sketches of ``node`` and ``hub`` allow this similarity.
+
+    Unequal registers still agree in two bits one time in four. 0.15 below the sought
+    similarity is about four standard deviations for 144 registers.
+    """
+    differing = F.lit(0)
+    for name in sketch_columns(registers):
+        bits = F.col(name).bitwiseXOR(F.col(f"hub_{name}"))
+        either = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555))
+        differing = differing + F.bit_count(either)
+    return differing <= registers * 0.75 * (1 - (similarity - 0.15))
+
+
 def _signatures(size: int, bands: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -62,13 +82,16 @@ def _signatures(size: int, bands: int, rows: int):
                 keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (n, bands))
                 for r in range(rows):
                     keys = mix(keys * _STEP + signature[:, :, r])
+                low = np.pad(signature.reshape(n, bands * rows) & np.uint64(3), ((0, 0), (0, -bands * rows % PER_WORD)))
+                places = np.arange(0, 2 * PER_WORD, 2, dtype=np.uint64)
+                sketch = (low.reshape(n, -1, PER_WORD) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
                 whole = window_hashes(s.codes, s.bounds[:-1], s.bounds[1:])
                 lists = pa.ListArray.from_arrays(
                     np.arange(0, n * bands + 1, bands, dtype=np.int32), keys.view(np.int64).ravel()
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [b["id"].slice(s.first, n), b["row"].slice(s.first, n), pa.array(whole.view(np.int64)), lists],
-                    ["id", "row", "node", "keys"],
+                    [b["id"].slice(s.first, n), b["row"].slice(s.first, n), pa.array(whole.view(np.int64)), lists, *map(pa.array, sketch.T)],
+                    ["id", "row", "node", "keys", *sketch_columns(bands * rows)],
                 )
 
     return sign
@@ -112,8 +135,9 @@ def near_copies(
 
     Signatures weigh a shingle by 1 + ln(count). Texts that agree in all ``rows`` of a
     band share a bucket. In a bucket, all texts are compared with its hub, the text with
-    most company over all bands; those unlike it are compared with further hubs, twice as
-    many each time, until every text has been linked to a hub or has been one.
+    most company over all bands; those unlike it are compared with further hubs, four times
+    as many each time, until every text has been linked to a hub or has been one.
+    Sketches of the signatures rule out clearly unlike pairs before texts are fetched.
 
     Null and blank texts are copies of each other. A null id is never a class id unless
     all ids of the class are null. Rows that repeat an id are one document.
@@ -122,9 +146,10 @@ def near_copies(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text")
     )
-    kind = "id long, row long, node long, keys array<long>"
+    sketches = ", ".join(f"{name} long" for name in sketch_columns(bands * rows))
+    kind = f"id long, row long, node long, keys array<long>, {sketches}"
     signed = texts.mapInArrow(_signatures(shingle, bands, rows), kind).checkpoint()
-    roots = connected_components(_links(texts, signed, shingle, threshold))
+    roots = connected_components(_links(texts, signed, shingle, threshold, bands * rows))
     placed = signed.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     classes = placed.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")).checkpoint()
     return placed.join(classes, "root").select(
@@ -132,38 +157,42 @@ def near_copies(
     )
 
 
-def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float) -> DataFrame:
+def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float, registers: int) -> DataFrame:
     """Pairs (a, b) of similar texts, as node numbers."""
     members = signed.select("node", F.explode("keys").alias("bucket")).distinct()
     busy = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
     members = members.join(busy, "bucket").checkpoint()
-    company = members.groupBy("node").agg(F.sum("texts").alias("company")).checkpoint()
-    # The text of one document per node with company; nothing else is compared.
-    chosen = signed.join(company, "node").groupBy("node").agg(F.min("row").alias("row"))
-    wanted = texts.join(chosen, "row").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
-
-    hubs = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
-    hubs = hubs.select("bucket", F.col("top.node").alias("hub"))
-    waiting, links, more = members.select("bucket", "node"), None, 1
+    company = members.groupBy("node").agg(F.sum("texts").alias("company"))
+    # One document stands for each node that has company; nothing else is compared.
+    sketches = sketch_columns(registers)
+    nodes = (
+        signed.join(company, "node").groupBy("node", "company")
+        .agg(F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches)).checkpoint()
+    )
+    wanted = texts.join(nodes.select("node", "row"), "row").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+
+    waiting = members.select("bucket", "node").join(nodes.drop("row"), "node").checkpoint()
+    top = waiting.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
+    hubs = top.select("bucket", F.col("top.node").alias("node"))
+    links, more = None, 1
     while True:
-        pairs = waiting.join(hubs, "bucket").select(
-            "bucket", "node", "hub", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
-        )
+        called = hubs.join(nodes, "node").select("bucket", F.col("node").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in sketches))
+        pairs = waiting.join(called, "bucket").where((F.col("node") != F.col("hub")) & _may_be_similar(registers, threshold))
+        pairs = pairs.select("bucket", "node", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).checkpoint()
         similar = (
-            pairs.where("a < b").select("a", "b").distinct()
+            pairs.select("a", "b").distinct()
             .join(wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(_similar(shingle, threshold), "a long, b long, similar boolean")
             .where("similar").select("a", "b").checkpoint()
         )
         links = similar if links is None else links.union(similar)
-        settled = pairs.where("a = b").select("bucket", "node").union(pairs.join(similar, ["a", "b"]).select("bucket", "node"))
-        waiting = waiting.join(settled.distinct(), ["bucket", "node"], "left_anti")
+        settled = hubs.select("bucket", "node").union(pairs.join(similar, ["a", "b"]).select("bucket", "node")).distinct()
+        waiting = waiting.drop("texts").join(settled, ["bucket", "node"], "left_anti")
         left = waiting.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
         waiting = waiting.join(left, "bucket").checkpoint()
         if waiting.isEmpty():
             return links
-        more *= 2
+        more *= 4
         draw = F.pmod(F.xxhash64("node", "bucket", F.lit(more)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        hubs = waiting.where(draw * F.col("texts") < more).select("bucket", F.col("node").alias("hub"))
-        waiting = waiting.select("bucket", "node")
+        hubs = waiting.where(draw * F.col("texts") < more).select("bucket", "node")
