@@ -55,11 +55,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .groupBy("row")
         .agg(F.collect_set("place").alias("marks"))
     )
+    # A later copy of a whole text loses all its windows; only the first copy is searched.
+    whole_texts = rows.select("row", "id", F.sha2("text", 256).alias("copy"))
+    firsts = whole_texts.groupBy("copy").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = whole_texts.join(firsts.checkpoint(), "copy").where("id > first").select("row", F.lit(True).alias("later"))
+    marks = marks.join(later.distinct(), "row", "left")
     near = rows.join(marks, "row").checkpoint()
-    windows = near.mapInArrow(_windows(window), "hash long, id long, row long, place int")
+    windows = near.where("later is null").mapInArrow(_windows(window), "hash long, id long, row long, place int")
     repeated = windows.join(_in_several(windows.select("hash", "id")), "hash").where("id > first")
     starts = repeated.groupBy("row").agg(F.collect_set("place").alias("starts"))
-    cut = near.dropDuplicates(["row"]).join(starts, "row").mapInArrow(
+    cut = near.dropDuplicates(["row"]).drop("marks").join(starts, "row", "left").where("later or starts is not null").mapInArrow(
         _cut(window), "row long, removed long, sha string, kept string"
     )
     whole = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text"))
@@ -133,7 +138,8 @@ def _cut(window: int):
             for text, starts in zip(b["text"].cast(pa.binary()).to_pylist(), b["starts"]):
                 words = text.split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                places = starts.values.to_numpy()
+                # Without starts the text is a later copy, and all its windows go.
+                places = starts.values.to_numpy() if starts.is_valid else np.arange(len(words) - window + 1)
                 np.add.at(edge, places, 1)
                 np.add.at(edge, places + window, -1)
                 stays = np.cumsum(edge)[:-1] == 0
