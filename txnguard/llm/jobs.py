@@ -11,6 +11,7 @@ from txnguard.llm.mixing import mix_sources
 from txnguard.llm.near_copies import near_copies
 from txnguard.llm.repeats import remove_repeats
 from txnguard.llm.sharding import shard_by_size
+from txnguard.llm.surrogates import replace_personal_data
 from txnguard.llm.toxicity import fit_severity, score_severity
 from txnguard.session import shared_dir
 
@@ -71,3 +72,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicate texts of every document."""
     return near_copies(_read(spark, folder, "documents"))
+
+
+def replace_private_details(spark: SparkSession, folder: str, key: str = "rotate-this-key") -> DataFrame:
+    """Documents with personal data replaced by surrogates; pass a secret ``key`` in production."""
+    return replace_personal_data(_read(spark, folder, "documents"), key)
