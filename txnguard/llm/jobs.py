@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnguard.llm.copies import exact_copies
 from txnguard.llm.decontaminate import find_passages
+from txnguard.llm.language_model import score_texts
 from txnguard.llm.mixing import mix_sources
 from txnguard.llm.near_copies import near_copies
 from txnguard.llm.repeats import remove_repeats
@@ -77,3 +78,9 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def replace_private_details(spark: SparkSession, folder: str, key: str = "rotate-this-key") -> DataFrame:
     """Documents with personal data replaced by surrogates; pass a secret ``key`` in production."""
     return replace_personal_data(_read(spark, folder, "documents"), key)
+
+
+def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document; one document in seven, by a checksum of its id, is held out of training."""
+    docs = _read(spark, folder, "documents")
+    return score_texts(docs, F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2)

@@ -142,19 +142,51 @@ def near_copies(
     Null and blank texts are copies of each other. A null id is never a class id unless
     all ids of the class are null. Rows that repeat an id are one document.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    placed = _classes(docs, id_col, text_col, shingle, threshold, bands, rows)
+    classes = placed.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")).checkpoint()
+    return placed.join(classes, "root").select(
+        F.col("id").alias(id_col), "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept")
+    )
+
+
+def drop_near_copies(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 5,
+    threshold: float = 0.8,
+    bands: int = 24,
+    rows: int = 6,
+) -> DataFrame:
+    """Keep one whole row of each class of ``near_copies``, that with the smallest id.
+
+    Exactly one row stays per class, also where ids repeat or are null.
+    """
+    placed = _classes(docs, id_col, text_col, shingle, threshold, bands, rows)
+    # A null id comes last.
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first")
+    stays = placed.groupBy("root").agg(first).select(F.col("first.row").alias("row"))
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), _row_number(id_col, text_col).alias("row"))
+    return packed.join(stays, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+
+
+def _row_number(id_col: str, text_col: str) -> Column:
+    """The same for rows with equal id and text only."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+
+
+def _classes(docs, id_col, text_col, shingle, threshold, bands, rows) -> DataFrame:
+    """``id``, ``row`` and ``root`` (the class) of every input row."""
     texts = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text")
+        F.col(id_col).cast("long").alias("id"),
+        _row_number(id_col, text_col).alias("row"),
+        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
     )
     sketches = ", ".join(f"{name} long" for name in sketch_columns(bands * rows))
     kind = f"id long, row long, node long, keys array<long>, {sketches}"
     signed = texts.mapInArrow(_signatures(shingle, bands, rows), kind).checkpoint()
     roots = connected_components(_links(texts, signed, shingle, threshold, bands * rows))
-    placed = signed.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
-    classes = placed.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")).checkpoint()
-    return placed.join(classes, "root").select(
-        F.col("id").alias(id_col), "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept")
-    )
+    return signed.select("id", "row", "node").join(roots, "node", "left").select("id", "row", F.coalesce("root", "node").alias("root"))
 
 
 def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float, registers: int) -> DataFrame:
