@@ -151,3 +151,15 @@ def test_encoding_format(spark):
     ).first().j
     assert out == ('{"schema_version":"1.0","event_id":"x","event_ts":"2026-03-01T00:00:00.500000Z",'
                    '"source":"atm","account_id":"é","amount":"-5.00","status":"POSTED"}')
+
+
+def test_number_text_is_kept_as_sent(spark):
+    values = [b'{"amount":33.750,"event_id":7}', b'{"amount" : 1e3 }', b'{"amount":-0.10,"status":"x \\"amount\\": 5, y"}']
+    rows = frame(spark, values).orderBy("offset").select(P.decode_strings(F.col("value")).alias("p")).select("p.*").collect()
+    assert [r.amount for r in rows] == ["33.750", "1e3", "-0.10"]
+    assert rows[0].event_id == "7" and rows[2].status == 'x "amount": 5, y'
+
+
+def test_text_after_a_value_is_malformed(spark):
+    values = [b'{"a":1}{"b":2}', b"404 not found", b"true story", b"[1] x]", b'{"a":1} ']
+    assert shapes(spark, values) == ["malformed"] * 4 + ["object"]

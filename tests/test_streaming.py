@@ -147,3 +147,11 @@ def test_validation_restart_loses_and_repeats_nothing(spark, sf001, scratch):
         spark.read.parquet(f"{scratch}/bad").select("kafka_partition", "kafka_offset"))
     assert both.count() == msgs.count()
     assert both.distinct().count() == msgs.count()
+
+
+def test_stream_reads_a_table_stored_as_folder(spark, sf001, scratch):
+    stored = spark.read.parquet(f"{sf001}/txn_messages.parquet")
+    stored.repartition(3).write.parquet(f"{scratch}/txn_messages.parquet")
+    from txnguard.plans import streams
+
+    assert streams.read_message_stream(spark, scratch).count() == stored.count() == streams.read_message_stream(spark, sf001).count()

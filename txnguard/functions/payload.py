@@ -26,6 +26,8 @@ ISO_DATETIME_PATTERN = (
 # Decimal text: optional sign, digits with an optional point, optional exponent.
 NUMERIC_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 NUMERIC_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
+# A bare number as the value of a known key; quoting it keeps its digits as sent.
+BARE_NUMBER = rf'("(?:{"|".join(S.PAYLOAD_FIELDS)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}}])'
 MAX_DIGITS = 12
 MAX_DECIMALS = 2
 
@@ -35,6 +37,11 @@ def text(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_one_value(body: Column) -> Column:
+    """Whether a text is one complete JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def shape(value: Column, keys: Column | None = None) -> Column:
     """'null', 'empty', 'object', 'array', 'scalar' or 'malformed'.
 
@@ -48,9 +55,10 @@ def shape(value: Column, keys: Column | None = None) -> Column:
     last = F.substring(body, -1, 1)
     valid_utf8 = F.is_valid_utf8(t)
     parsed_keys = F.json_object_keys(body) if keys is None else keys
-    is_object = (first == "{") & (last == "}") & parsed_keys.isNotNull()
-    is_array = (first == "[") & (last == "]") & F.json_array_length(body).isNotNull()
-    is_scalar = ~first.isin("{", "[") & F.try_parse_json(body).isNotNull()
+    one = is_one_value(body)
+    is_object = (first == "{") & (last == "}") & parsed_keys.isNotNull() & one
+    is_array = (first == "[") & (last == "]") & F.json_array_length(body).isNotNull() & one
+    is_scalar = ~first.isin("{", "[") & F.try_parse_json(body).isNotNull() & one
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))
@@ -64,12 +72,13 @@ def shape(value: Column, keys: Column | None = None) -> Column:
 
 def decode_typed(value: Column) -> Column:
     """Struct of the eight fields under the typed schema; bad input gives NULLs."""
-    return F.from_json(text(value), S.TYPED_PAYLOAD_SCHEMA)
+    t = text(value)
+    return F.from_json(F.when(is_one_value(t), t).otherwise(F.lit("")), S.TYPED_PAYLOAD_SCHEMA)
 
 
 def decode_strings(value: Column) -> Column:
     """Struct of the eight fields, all text: strings as sent, other JSON values as JSON text."""
-    return F.from_json(text(value), S.STRING_PAYLOAD_SCHEMA)
+    return F.from_json(F.regexp_replace(text(value), BARE_NUMBER, '$1"$2"'), S.STRING_PAYLOAD_SCHEMA)
 
 
 def decode_variants(value: Column) -> Column:

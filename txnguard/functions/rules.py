@@ -17,6 +17,11 @@ from txnguard.functions.normalize import as_text
 # Hyphenated 8-4-4-4-12 hexadecimal, either case; nothing before or after.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # ASCII digits, a point and exactly two digits.
+# Year, month, day, time and zone ('Z' or an offset), each optional after the first.
+EVENT_TIME_PATTERN = (
+    r"^\s*[0-9]{4,6}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ](?:[0-9]{1,2}:[0-9:.]*)?\s*"
+    r"(?:Z|[+-][0-9]{1,2}(?::?[0-9]{2}){0,2})?)?)?)?\s*\z"
+)
 AMOUNT_PATTERN = r"^[0-9]+\.[0-9]{2}\z"
 
 
@@ -36,8 +41,12 @@ def id_ok(c: Column) -> Column:
 
 
 def ts_value(c: Column) -> Column:
-    """Instant of event-time text by the standard SQL cast (session time zone)."""
-    return as_text(c).try_cast(T.TimestampType())
+    """Instant of event-time text that starts with a year, by the standard SQL cast.
+
+    The cast alone would read a bare time of day as today's, and zone names.
+    """
+    text = as_text(c)
+    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast(T.TimestampType()))
 
 
 def ts_ok(c: Column) -> Column:

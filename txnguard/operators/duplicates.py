@@ -90,7 +90,8 @@ def flag_later_rows(
         .select(F.col("_jk_value").alias("_hot_value"), F.col("_first_key").alias("_hot_first"))
     )
     # Hot keys may stay in the cold table: their rows carry salted keys and match nothing there.
-    cold = stats.select("_jk_side", "_jk_value", "_first_key")
+    # Both branches read first key and count, so Spark shuffles the statistics once for both.
+    cold = stats.select("_jk_side", "_jk_value", "_first_key", "_rows")
 
     marked = df.withColumns({ORDER_KEY: order_key(order), "_jk_ranked": usable})
     with_hot = marked.join(
@@ -105,5 +106,5 @@ def flag_later_rows(
     )
     joined = keyed.join(cold, on=["_jk_side", "_jk_value"], how="left")
     first = F.coalesce(F.col("_hot_first"), F.col("_first_key"))
-    later = F.coalesce(F.col("_jk_ranked") & (F.col(ORDER_KEY) != first), F.lit(False))
+    later = F.coalesce(F.col("_jk_ranked") & (F.col(ORDER_KEY) != first) & (is_hot | (F.col("_rows") > 1)), F.lit(False))
     return joined.withColumn(flag, later).select(*df.columns, flag)

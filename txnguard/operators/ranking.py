@@ -1,74 +1,21 @@
 """Exact 1-based positions of rows within groups, without a hot group in one task.
 
-A window ranked per group sends every row of a group to one task. Here rows
-are range-partitioned on (group key, order): the partitioner cuts on the whole
-composite, so one huge group is spread over many tasks. Each task numbers its
-already sorted rows, run by run. A group that crosses task boundaries then
-needs the count of its rows in earlier tasks; those counts come from a summary
-with one row per task (its last group and that group's length), so the offset
-table is bounded by the number of tasks and is safe to broadcast. The numbered
-rows are checkpointed once, since both the summary and the result read them.
+A window ranked per group sends every row of a group to one task. Here rows are
+range-partitioned on (group key, order), which cuts one huge group into many
+slices. Rows are numbered per (slice, group). Only the first and last group of a
+slice can reach into another slice, so the counts to add come from a table of a
+few rows per slice, which is safe to broadcast. The sliced rows are checkpointed
+once: their slices must stay the same for every reader.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnguard.session import shared_dir
 
-PID, POS, LOCAL, FIRST_RUN, KEY_NULL = "_rk_pid", "_rk_pos", "_rk_local", "_rk_first_run", "_rk_key_null"
-
-
-def _number_runs(key: str):
-    """Number rows within runs of equal keys in each sorted partition.
-
-    Also marks the rows of the partition's first run, whose group may have
-    started in an earlier partition. The last row of each Arrow batch is
-    carried into the next, so runs may span batches.
-    """
-
-    def run(batches):
-        pid = TaskContext.get().partitionId()
-        carry = None
-        first_done = False
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            isnull = pdf[KEY_NULL].astype(bool).reset_index(drop=True)
-            keys = pdf[key].where(~pdf[KEY_NULL].astype(bool), "").reset_index(drop=True)
-            prev_null, prev_key = isnull.shift(1), keys.shift(1)
-            if carry is not None:
-                prev_null.iloc[0], prev_key.iloc[0] = carry[0], carry[1]
-            new = (isnull != prev_null) | (keys != prev_key)
-            if carry is None:
-                new.iloc[0] = True
-            run_id = new.cumsum()
-            local = run_id.groupby(run_id).cumcount() + 1
-            if carry is not None and not new.iloc[0]:
-                local = local.where(run_id != 0, local + carry[2])
-            boundary = new.copy()
-            if carry is None:
-                boundary.iloc[0] = False
-            first = (boundary.cumsum() == 0) & (not first_done)
-            first_done = first_done or bool(boundary.any())
-            carry = (bool(isnull.iloc[-1]), keys.iloc[-1], int(local.iloc[-1]))
-            positions = np.arange(seen, seen + len(pdf), dtype="int64")
-            seen += len(pdf)
-            yield pdf.assign(
-                **{
-                    PID: pid,
-                    POS: positions,
-                    LOCAL: local.astype("int64").values,
-                    FIRST_RUN: first.astype(bool).values,
-                }
-            )
-
-    return run
+SLICE, KEY = "_rk_slice", "_rk_key"
 
 
 def rank_in_groups(df: DataFrame, key: str, order: list[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -79,34 +26,15 @@ def rank_in_groups(df: DataFrame, key: str, order: list[Column], out: str = "ran
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_null = F.col(key).isNull()
-    sort = [F.col(KEY_NULL).asc(), F.col(key).asc(), *order]
-    ranged = df.withColumn(KEY_NULL, key_null).repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    schema = T.StructType(
-        ranged.schema.fields
-        + [
-            T.StructField(PID, T.IntegerType()),
-            T.StructField(POS, T.LongType()),
-            T.StructField(LOCAL, T.LongType()),
-            T.StructField(FIRST_RUN, T.BooleanType()),
-        ]
-    )
-    # The offsets need every earlier task's last group, so the numbered rows are
-    # read twice; a reliable checkpoint in the shared folder computes them once.
+    # Null keys become a value of their own, so plain joins find them.
+    keyed = df.withColumn(KEY, F.struct(F.col(key).isNull().alias("none"), F.coalesce(F.col(key).cast("string"), F.lit("")).alias("k")))
     shared_dir(spark)
-    local = ranged.mapInPandas(_number_runs(key), schema).checkpoint(eager=True)
-    tail = local.groupBy(PID).agg(
-        F.max_by(F.struct(F.col(KEY_NULL).alias("n"), F.col(key).alias("k"), F.col(LOCAL).alias("len")), F.col(POS)).alias("t")
-    )
-    head = local.filter(F.col(FIRST_RUN)).groupBy(PID).agg(
-        F.first(F.col(KEY_NULL)).alias("n"), F.first(F.col(key)).alias("k")
-    )
-    q = tail.select(F.col(PID).alias("q"), "t.n", "t.k", "t.len")
-    offsets = (
-        head.join(q, (head["n"] == q["n"]) & head["k"].eqNullSafe(q["k"]) & (q["q"] < head[PID]))
-        .groupBy(head[PID])
-        .agg(F.sum("len").alias("_rk_offset"))
-    )
-    ranked = local.join(F.broadcast(offsets), on=PID, how="left")
-    position = F.col(LOCAL) + F.when(F.col(FIRST_RUN), F.coalesce(F.col("_rk_offset"), F.lit(0))).otherwise(0)
-    return ranked.withColumn(out, position).drop(PID, POS, LOCAL, FIRST_RUN, KEY_NULL, "_rk_offset")
+    rows = keyed.repartitionByRange(n, KEY, *order).withColumn(SLICE, F.spark_partition_id()).checkpoint()
+    edges = rows.groupBy(SLICE).agg(F.min(KEY).alias("low"), F.max(KEY).alias("high"))
+    crossing = edges.select(F.explode(F.array_distinct(F.array("low", "high"))).alias(KEY)).groupBy(KEY).count().where("count > 1")
+    counts = rows.join(F.broadcast(crossing.select(KEY)), KEY).groupBy(KEY, SLICE).agg(F.count(F.lit(1)).alias("_rk_rows"))
+    earlier = Window.partitionBy(KEY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(KEY, SLICE, F.sum("_rk_rows").over(earlier).alias("_rk_before"))
+    place = F.row_number().over(Window.partitionBy(SLICE, KEY).orderBy(*order)).cast("long")
+    ranked = rows.withColumn(out, place).join(F.broadcast(offsets), [KEY, SLICE], "left")
+    return ranked.withColumn(out, F.col(out) + F.coalesce("_rk_before", F.lit(0))).drop(KEY, SLICE, "_rk_before")

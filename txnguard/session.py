@@ -20,12 +20,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder named by ``spark.checkpoint.dir`` is used as is. Only when the
     session has none (a local test session) is a fresh local folder made and
-    registered, so ``DataFrame.checkpoint()`` works too.
+    registered, so ``DataFrame.checkpoint()`` works too; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share.")
     local = tempfile.mkdtemp(prefix="txnguard-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -27,16 +27,16 @@ def message_stream(
 ) -> DataFrame:
     """Replay stored messages as a stream under the message schema.
 
-    With ``table`` the stream reads the file ``<table>.parquet`` in ``folder``;
+    With ``table`` the stream reads ``<table>.parquet`` in ``folder``, a file or a
+    folder of part files;
     with ``table=None``, ``folder`` is a path or glob of Parquet folders, and
     new folders matching it are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(S.MESSAGE_SCHEMA)
-    if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A stream lists folders only, unless the path is a pattern.
+    return reader.parquet(folder if table is None else f"{folder}/{{{table}.parquet}}")
 
 
 def keyed_messages(key: F.Column, value: F.Column, df: DataFrame) -> DataFrame:
