@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import connected_components
+from txnguard.llm.stored import stored
 from txnguard.llm.words import PLAIN_WORDS, Slice, mix, slices, window_hashes
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -222,7 +223,7 @@ def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float,
         settled = hubs.select("bucket", "node").union(pairs.join(similar, ["a", "b"]).select("bucket", "node")).distinct()
         waiting = waiting.drop("texts").join(settled, ["bucket", "node"], "left_anti")
         left = waiting.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-        waiting = waiting.join(left, "bucket").checkpoint()
+        waiting = stored(waiting.join(left, "bucket"), "near-copies")
         if waiting.isEmpty():
             return links
         more *= 4

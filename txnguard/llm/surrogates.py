@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.llm.stored import stored
+
 #: Given names by (gender, script). A name is replaced by another of its own list.
 GIVEN_NAMES = {
     "female latin": ("Alice", "Barbara", "Camille", "Carmen", "Charlotte", "Claudia", "Elena", "Emily", "Hannah", "Helga",
@@ -124,9 +126,9 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         if done is not None:
             taken = taken.union(done.select("kind", "new", F.lit(True)))
         winner = drawn.groupBy("kind", "new").agg(F.min("plain").alias("winner"))
-        checked = (
-            drawn.join(winner, ["kind", "new"]).join(taken.distinct(), ["kind", "new"], "left")
-            .withColumn("fine", F.col("real").isNull() & (F.col("plain") == F.col("winner"))).checkpoint()
+        checked = drawn.join(winner, ["kind", "new"]).join(taken.distinct(), ["kind", "new"], "left")
+        checked = stored(
+            checked.withColumn("fine", F.col("real").isNull() & (F.col("plain") == F.col("winner"))), "surrogates"
         )
         fine = checked.where("fine").select("kind", "plain", "new")
         done = fine if done is None else done.union(fine)
