@@ -134,19 +134,25 @@ def fit_severity(
     # The sample is bounded by sample_rows, so it can go to every task and its words to the driver.
     table = texts.join(F.broadcast(chosen), "id").mapInArrow(read, "grade int, words array<long>").toArrow()
     grades = table["grade"].to_numpy().astype(np.int64)
-    lists = table["words"].combine_chunks()
-    codes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     if not grades.any():
         return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.inf]))
-    features, column, times = np.unique(codes, return_inverse=True, return_counts=True)
+    lists = table["words"].combine_chunks()
+    codes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    features, times = np.unique(codes, return_counts=True)
     share = (grades > 0).mean()
-    toxic_times = np.bincount(column, (grades > 0)[rows], len(features))
+    toxic, counts = np.unique(codes[np.repeat(grades > 0, lengths)], return_counts=True)
+    toxic_times = np.zeros(len(features))
+    toxic_times[np.searchsorted(features, toxic)] = counts
     apart = np.abs(toxic_times - times * share) >= min_score * np.sqrt(times * share * (1 - share))
-    kept = np.flatnonzero((times >= min_texts) & apart)
-    place = np.full(len(features), -1)
-    place[kept] = np.arange(len(kept))
-    rows, column = rows[place[column] >= 0], place[column][place[column] >= 0]
+    kept = features[(times >= min_texts) & apart]
+    if not len(kept):
+        return SeverityModel(np.empty(0, np.uint64), np.empty(0), np.array([np.log(1 / min(share, 1 - 1e-6) - 1)]))
+    # Only the kept features get row and column numbers; the rest of the sample is much larger.
+    column = np.minimum(np.searchsorted(kept, codes), len(kept) - 1)
+    used = np.flatnonzero(kept[column] == codes)
+    rows, column = np.searchsorted(np.cumsum(lengths), used, "right"), column[used]
+    del table, lists, codes, features, times, toxic_times, apart
     weights, thresholds = fit_ordinal(rows, column, len(kept), grades)
     if grades.max() == 1 and levels > 1:
         toxic = np.flatnonzero(grades == 1)
@@ -154,7 +160,7 @@ def fit_severity(
         grades[toxic] = 1 + order * levels // len(toxic)
         weights, thresholds = fit_ordinal(rows, column, len(kept), grades)
     used = weights != 0
-    return SeverityModel(features[kept][used], weights[used], thresholds)
+    return SeverityModel(kept[used], weights[used], thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, carry: list[str] | None = None, text_col: str = "text") -> DataFrame:
