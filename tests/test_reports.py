@@ -194,12 +194,7 @@ def test_near_duplicate_groups_with_many_small_tasks(spark, sf001):
     from txnguard.operators import anomalies as A
 
     v = inbound.gate_valid_events(spark, sf001)
-    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        small = Counter(map(tuple, A.near_duplicate_groups(v, partitions=37).collect()))
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    small = Counter(map(tuple, A.near_duplicate_groups(v, partitions=37).collect()))
     assert small == Counter(map(tuple, A.near_duplicate_groups(v, partitions=1).collect()))
 
 
@@ -229,3 +224,12 @@ def test_landed_outcome_counts_sum_to_rows(spark, sf001):
     annotated = landed.gate_landed_history(spark, sf001)
     expected = Counter(r.reason_code or "VALID" for r in annotated.collect())
     assert {r.outcome: r.n for r in got} == dict(expected)
+
+
+def test_near_duplicates_in_far_years_and_without_keys(spark):
+    from txnguard.operators.sessions import link_runs
+
+    rows = [("a", "9999-12-31 23:59:10", None), ("b", "9999-12-31 23:59:50", None), ("c", "0001-01-01 00:00:00", None)]
+    df = spark.createDataFrame(rows, "id string, s string, k string").withColumn("t", F.col("s").cast("timestamp")).drop("s")
+    sizes = [r["count"] for r in link_runs(df, ["k"], "t", "id", 60, partitions=3).groupBy("_run_id").count().collect()]
+    assert sorted(sizes) == [1, 2]

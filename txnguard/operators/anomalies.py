@@ -22,8 +22,8 @@ def near_duplicate_groups(valid: DataFrame, max_gap_seconds: int = 60, partition
     rows = valid.select("event_id", "account_id", "event_type", "amount", R.ts_value(F.col("event_ts")).alias("_t"))
     runs = link_runs(rows, ["account_id", "event_type", "amount"], "_t", "event_id", max_gap_seconds, partitions)
     stats = runs.groupBy("_run_id").agg(F.min("event_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    groups = stats.filter(F.col("group_size") >= 2).withColumn("_w", F.col("group_size"))
-    grouped = attach(runs.select("event_id", "_run_id"), groups, ["_run_id"], weight="_w")
+    groups = stats.filter(F.col("group_size") >= 2)
+    grouped = attach(runs.select("event_id", "_run_id"), groups, ["_run_id"])
     return grouped.select("event_id", "group_id", "group_size")
 
 
@@ -69,8 +69,7 @@ def robust_fit(history: DataFrame, group: str = "account_id", value: str = "amou
 def amount_outliers(history_valid: DataFrame, new_valid: DataFrame, min_rows: int = 20, cutoff: float = 3.5) -> DataFrame:
     """New accepted rows whose robust z-score against their account's history exceeds ``cutoff``."""
     fit = robust_fit(history_valid.select("account_id", "amount"), min_rows=min_rows).filter(F.col("d") > 0)
-    # Accounts busy in the history are taken as the busy ones in the new rows too.
-    scored = attach(new_valid.select("event_id", "account_id", "amount"), fit, ["account_id"], weight="n")
+    scored = attach(new_valid.select("event_id", "account_id", "amount"), fit.drop("n"), ["account_id"])
     z = F.abs(F.col("amount").cast("double") - F.col("m")) / (F.lit(1.4826) * F.col("d"))
     return scored.select("event_id", "account_id", "amount", "m", "d", z.alias("z")).filter(F.col("z") > cutoff)
 

@@ -4,8 +4,8 @@ A plain join by key shuffles all rows of a key to one task. Here the heaviest
 keys of the large side with more than ``min_hot_rows`` rows, at most
 ``max_hot_keys`` of them, are found with a map-side combined count (this
 covers every key holding more than 1/``max_hot_keys`` of the rows); their
-values are broadcast and joined on the map side. Rows of hot keys then get a spread-out join key, and only the other
-keys are joined by key.
+values are broadcast and joined on the map side. Rows of hot keys, with or without
+a value, then get a spread-out join key, and only the other keys are joined by key.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from txnguard.session import shared_dir
 
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 100_000
-# Tables up to this many rows (one per key) are broadcast whole after a count.
-BROADCAST_ROWS = 2_000_000
+# Tables whose values, printed as text, take up to this many bytes are broadcast whole.
+BROADCAST_BYTES = 64 << 20
 
 
 def attach(
@@ -26,40 +26,34 @@ def attach(
     table: DataFrame,
     keys: list[str],
     how: str = "inner",
-    weight: str | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
     min_hot_rows: int = MIN_HOT_ROWS,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join ``table`` (at most one row per key, no NULL keys) to ``big`` on ``keys``.
+    """Join ``table`` (at most one row per key, no NULL keys) to ``big`` on ``keys`` of the same types.
 
     ``how`` is 'inner' or 'left'. The result has the columns of ``big`` and then
     the value columns of ``table``. Which keys count as hot only affects speed,
-    never the result: by default they come from counting ``big``; ``weight``
-    names a column of ``table`` that already estimates each key's share of
-    ``big`` (such as a row count), which saves a pass over ``big``. Either way
-    at most ``max_hot_keys`` keys are broadcast. A table of at most
-    ``broadcast_rows`` rows (counted after it is checkpointed) is broadcast whole
-    instead, which leaves the large side unshuffled.
+    never the result; at most ``max_hot_keys`` keys are broadcast. A table of at
+    most ``broadcast_bytes`` (measured after it is checkpointed) is broadcast
+    whole instead, which leaves the large side unshuffled.
     """
-    values = [c for c in table.columns if c not in keys and c != weight]
+    values = [c for c in table.columns if c not in keys]
     # The table is read three times below (hot-key cut, hot values, cold join);
     # it holds one row per key, so it is computed once and checkpointed.
     shared_dir(table.sparkSession)
     table = table.checkpoint(eager=True)
-    if table.count() <= broadcast_rows:
-        small = table.drop(weight) if weight else table
-        return big.join(F.broadcast(small), on=keys, how=how).select(*big.columns, *values)
-    if weight is None:
-        counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lk_rows"))
-    else:
-        counts = table.select(*keys, F.col(weight).alias("_lk_rows"))
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return big.join(F.broadcast(table), on=keys, how=how).select(*big.columns, *values)
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lk_rows"))
     # The heaviest keys above min_hot_rows, at most max_hot_keys of them: every key
     # holding more than 1/max_hot_keys of the rows is among them.
     hot_keys = counts.filter(F.col("_lk_rows") > min_hot_rows).orderBy(F.desc("_lk_rows")).limit(max_hot_keys).select(*keys)
-    hot_values = table.join(hot_keys, on=keys).select(
+    hot_values = hot_keys.dropna().join(table.withColumn("_lk_found", F.lit(True)), on=keys, how="left").select(
         *[F.col(k).alias(f"_lk_hot_{k}") for k in keys],
         F.lit(True).alias("_lk_is_hot"),
+        F.coalesce("_lk_found", F.lit(False)).alias("_lk_hot_hit"),
         *[F.col(v).alias(f"_lk_hv_{v}") for v in values],
     )
     matches = None
@@ -67,20 +61,23 @@ def attach(
         cond = F.col(k) == F.col(f"_lk_hot_{k}")
         matches = cond if matches is None else matches & cond
     marked = big.join(F.broadcast(hot_values), matches, "left")
+    # A NULL key matches nothing, so its rows are spread like those of a hot key.
     is_hot = F.coalesce(F.col("_lk_is_hot"), F.lit(False))
-    # Cold rows and the table meet on (key, 0); hot rows carry a NULL key and a
-    # row hash, so they match nothing and are spread by the hash.
+    for k in keys:
+        is_hot = is_hot | F.isnull(k)
+    # Cold rows and the table meet on (key, hash of the key); hot rows carry a NULL key and
+    # a hash of the whole row, so they match nothing and are spread. A constant in place of
+    # the key's hash would be optimised away, and with it the spreading.
     spread = marked.withColumns(
         {
             "_lk_hot": is_hot,
             **{f"_lk_k_{k}": F.when(~is_hot, F.col(k)) for k in keys},
-            "_lk_salt": F.when(is_hot, F.xxhash64(*[F.col(c) for c in big.columns])).otherwise(F.lit(0)),
+            "_lk_salt": F.when(is_hot, F.xxhash64(*big.columns)).otherwise(F.xxhash64(*keys)),
         }
     )
-    table = table.drop(weight) if weight else table
     cold = table.select(
         *[F.col(k).alias(f"_lk_k_{k}") for k in keys],
-        F.lit(0).cast("long").alias("_lk_salt"),
+        F.xxhash64(*keys).alias("_lk_salt"),
         F.lit(True).alias("_lk_cold_hit"),
         *[F.col(v).alias(f"_lk_cv_{v}") for v in values],
     )
@@ -88,9 +85,8 @@ def attach(
     out = joined.select(
         *big.columns,
         *[F.when(F.col("_lk_hot"), F.col(f"_lk_hv_{v}")).otherwise(F.col(f"_lk_cv_{v}")).alias(v) for v in values],
-        "_lk_hot",
-        F.coalesce(F.col("_lk_cold_hit"), F.lit(False)).alias("_lk_cold_hit"),
+        F.coalesce("_lk_hot_hit", "_lk_cold_hit", F.lit(False)).alias("_lk_hit"),
     )
     if how == "inner":
-        out = out.filter(F.col("_lk_hot") | F.col("_lk_cold_hit"))
-    return out.drop("_lk_hot", "_lk_cold_hit")
+        out = out.filter("_lk_hit")
+    return out.drop("_lk_hit")

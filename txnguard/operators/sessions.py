@@ -3,95 +3,53 @@
 Rows with the same key whose times are at most ``gap`` apart are linked, and
 runs are the connected components of that relation: on a time line these are
 stretches with no gap above the limit. Rows are range-partitioned on (key,
-time), so one busy key is spread over many tasks; each task finds the runs in
-its sorted rows, and a run cut by a task boundary is stitched back with a
-summary of one row per task (bounded by the task count, so it is broadcast).
+time), so one busy key is cut into many slices. Runs are numbered per (slice,
+key); only the first and last key of a slice can reach into another slice, so
+the numbers to add come from a table of a few rows per slice.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnguard.session import shared_dir
 
-PID, POS, RUN, MICROS = "_ss_pid", "_ss_pos", "_ss_run", "_ss_us"
+SLICE, KEY, MICROS, RUN = "_ss_slice", "_ss_key", "_ss_micros", "_ss_run"
 
 
-def _find_runs(keys: list[str], gap_micros: int):
-    def run(batches):
-        pid = TaskContext.get().partitionId()
-        carry = None
-        seen = 0
-        run_no = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None).reset_index(drop=True)
-            t = pdf[MICROS].astype("int64").reset_index(drop=True)
-            prev_keys = key_frame.shift(1)
-            prev_t = t.shift(1)
-            if carry is not None:
-                prev_keys.iloc[0] = list(carry[0])
-                prev_t.iloc[0] = carry[1]
-            same_key = np.ones(n, dtype=bool)
-            for k in keys:
-                a, b = key_frame[k], prev_keys[k]
-                same_key &= ((a == b) | (a.isna() & b.isna())).to_numpy()
-            close = ((t - prev_t) <= gap_micros).fillna(False).to_numpy()
-            new = ~(same_key & close)
-            if carry is None:
-                new[0] = True
-            runs = run_no + np.cumsum(new)
-            run_no = int(runs[-1])
-            carry = (tuple(key_frame.iloc[-1]), int(t.iloc[-1]))
-            yield pdf.assign(**{PID: pid, POS: np.arange(seen, seen + n, dtype="int64"), RUN: runs.astype("int64")})
-            seen += n
-
-    return run
+def _number_runs(rows: DataFrame, tie: str, gap: int) -> DataFrame:
+    """Add the run number of each row among the rows of its key in its slice, from 1."""
+    line = Window.partitionBy(SLICE, KEY).orderBy(MICROS, tie)
+    begins = F.coalesce(F.col(MICROS) - F.lag(MICROS).over(line) > gap, F.lit(True))
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("_ss_begins", begins.cast("long")).withColumn(RUN, F.sum("_ss_begins").over(so_far)).drop("_ss_begins")
 
 
 def link_runs(
     df: DataFrame, keys: list[str], time_col: str, tie: str, gap_seconds: int, partitions: int | None = None
 ) -> DataFrame:
-    """Add ``_run_id``: a struct naming the run each row belongs to."""
+    """Add ``_run_id``: a struct naming the run each row belongs to. Null keys are equal."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gap = gap_seconds * 1_000_000
-    sort = [F.col(k).asc_nulls_first() for k in keys] + [F.col(MICROS).asc(), F.col(tie).asc()]
-    ranged = df.withColumn(MICROS, F.unix_micros(time_col)).repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField(PID, T.IntegerType()), T.StructField(POS, T.LongType()), T.StructField(RUN, T.LongType())]
-    )
     shared_dir(spark)
-    local = ranged.mapInPandas(_find_runs(keys, gap), schema).checkpoint(eager=True)
-    row = F.struct(*[F.col(k).alias(k) for k in keys], F.col(MICROS).alias("t"), F.col(RUN).alias("r"))
-    ends = local.groupBy(PID).agg(F.min_by(row, F.col(POS)).alias("first"), F.max_by(row, F.col(POS)).alias("last"))
-    w = Window.orderBy(PID)
-    prev_last = F.lag("last").over(w)
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col("first").getField(k).eqNullSafe(prev_last.getField(k))
-    linked = ends.select(
-        PID,
-        F.col("first.r").alias("first_run"),
-        F.col("last.r").alias("last_run"),
-        F.coalesce(same & ((F.col("first.t") - prev_last.getField("t")) <= gap), F.lit(False)).alias("linked"),
+    keyed = df.withColumns({KEY: F.struct(*keys), MICROS: F.unix_micros(time_col)})
+    rows = keyed.repartitionByRange(n, KEY, MICROS, tie).withColumn(SLICE, F.spark_partition_id()).checkpoint()
+    edges = rows.groupBy(SLICE).agg(F.min(KEY).alias("low"), F.max(KEY).alias("high"))
+    crossing = edges.select(F.explode(F.array_distinct(F.array("low", "high"))).alias(KEY)).groupBy(KEY).count().where("count > 1")
+    parts = (
+        _number_runs(rows.join(F.broadcast(crossing.select(KEY)), KEY), tie, gap)
+        .groupBy(KEY, SLICE)
+        .agg(F.min(MICROS).alias("begin"), F.max(MICROS).alias("end"), F.max(RUN).alias("runs"))
     )
-    passes = linked.withColumn("through", F.col("linked") & (F.col("first_run") == F.col("last_run")))
-    # A linked first run belongs to the run that began in the latest earlier task not passed through.
-    root = F.max(F.when(~F.col("through"), F.col(PID))).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    roots = passes.withColumn("_root", root)
-    root_runs = roots.select(F.col(PID).alias("_root"), F.col("last_run").alias("_root_run"))
-    table = roots.join(root_runs, on="_root", how="left").select(PID, "first_run", "linked", "_root", "_root_run")
-    joined = local.join(F.broadcast(table), on=PID, how="left")
-    in_first = F.col("linked") & (F.col(RUN) == F.col("first_run"))
-    run_id = F.when(in_first, F.struct(F.col("_root").alias("p"), F.col("_root_run").alias("r"))).otherwise(
-        F.struct(F.col(PID).alias("p"), F.col(RUN).alias("r"))
+    # A slice that goes on with the last run of the slice before it starts no run of its own.
+    line = Window.partitionBy(KEY).orderBy(SLICE)
+    goes_on = F.coalesce(F.col("begin") - F.lag("end").over(line) <= gap, F.lit(False)).cast("long")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = parts.withColumn("goes_on", goes_on).select(
+        KEY, SLICE, (F.sum(F.col("runs") - F.col("goes_on")).over(so_far) - F.col("runs")).alias("_ss_before")
     )
-    return joined.withColumn("_run_id", run_id).drop(PID, POS, RUN, MICROS, "first_run", "linked", "_root", "_root_run")
+    numbered = _number_runs(rows, tie, gap).join(F.broadcast(offsets), [KEY, SLICE], "left")
+    run_id = F.struct(F.col(KEY).alias("key"), (F.col(RUN) + F.coalesce("_ss_before", F.lit(0))).alias("run"))
+    return numbered.withColumn("_run_id", run_id).drop(SLICE, KEY, MICROS, RUN, "_ss_before")
