@@ -101,6 +101,8 @@ CONTRACT_CASES = [
     (payload(amount=12.5), []),
     (payload(amount="1234567890.12"), []),
     (payload(amount="12345678901.12"), ["amount"]),
+    (payload(amount="12345678901"), ["amount"]),
+    (payload(amount="0.00"), []),
     (payload(account_id=" "), []),
     (payload(account_id=5), ["account_id"]),
     (payload(account_id=""), ["account_id"]),
@@ -163,3 +165,12 @@ def test_number_text_is_kept_as_sent(spark):
 def test_text_after_a_value_is_malformed(spark):
     values = [b'{"a":1}{"b":2}', b"404 not found", b"true story", b"[1] x]", b'{"a":1} ']
     assert shapes(spark, values) == ["malformed"] * 4 + ["object"]
+
+
+def test_typed_decoding_is_strict(spark):
+    # Made-up payloads: a repeated key, joined objects, times without a date, a far year.
+    values = [b'{"amount":"27.97","amount":"Not a number"}', b'{"amount":"1.00"}{"amount":"2.00"}', b'{"event_ts":"12:34:56"}',
+              b'{"event_ts":"2026"}', b'{"event_ts":"1772323200"}', b'{"event_ts":99999999999999}', b'{"amount":1e3,"event_id":7.10}']
+    rows = M.decode_messages(frame(spark, values), typed=True).orderBy("kafka_offset").collect()
+    assert all(r[f] is None for r in rows[:6] for f in S.PAYLOAD_FIELDS)
+    assert rows[6].amount == Decimal("1000.00") and rows[6].event_id == "7.10"

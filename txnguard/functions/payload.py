@@ -26,10 +26,10 @@ ISO_DATETIME_PATTERN = (
 # Decimal text: optional sign, digits with an optional point, optional exponent.
 NUMERIC_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 NUMERIC_PARTS = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
-# A bare number as the value of a known key; quoting it keeps its digits as sent.
-BARE_NUMBER = rf'("(?:{"|".join(S.PAYLOAD_FIELDS)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}}])'
-MAX_DIGITS = 12
+MAX_WHOLE_DIGITS = 10
 MAX_DECIMALS = 2
+# Years 1 to 9999.
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def text(value: Column) -> Column:
@@ -70,15 +70,44 @@ def shape(value: Column, keys: Column | None = None) -> Column:
     )
 
 
+def _quote_numbers(t: Column, fields) -> Column:
+    """Put quotes around bare numbers under these keys, which keeps their digits as sent."""
+    return F.regexp_replace(t, rf'("(?:{"|".join(fields)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}}])', '$1"$2"')
+
+
+def iso_time(t: Column) -> Column:
+    """Instant of ISO 8601 date-time text or a bare date, else NULL; without a zone it is UTC."""
+    return F.when(t.rlike(ISO_DATETIME_PATTERN), F.regexp_replace(t, r"^(.{10})[Tt ]", "$1T").try_cast("timestamp"))
+
+
 def decode_typed(value: Column) -> Column:
-    """Struct of the eight fields under the typed schema; bad input gives NULLs."""
+    """Struct of the eight fields with a timestamp and a decimal amount; what cannot be read is NULL.
+
+    A repeated key takes its last value, readable or not. Amounts may hold commas and
+    are rounded half up to cents. Times are ISO 8601 text or whole epoch seconds.
+    """
     t = text(value)
-    return F.from_json(F.when(is_one_value(t), t).otherwise(F.lit("")), S.TYPED_PAYLOAD_SCHEMA)
+    json = F.when(is_one_value(t), _quote_numbers(t, [f for f in S.PAYLOAD_FIELDS if f != "event_ts"])).otherwise(F.lit(""))
+
+    def typed(p: Column) -> Column:
+        plain = F.regexp_replace(p["amount"], ",", "")
+        ts = p["event_ts"]
+        seconds = F.try_variant_get(ts, "$", "long")
+        read = {
+            "amount": F.when(plain.rlike(NUMERIC_PATTERN), plain.try_cast(S.AMOUNT_TYPE)),
+            "event_ts": F.when(F.schema_of_variant(ts) == "STRING", iso_time(F.try_variant_get(ts, "$", "string"))).when(
+                (F.schema_of_variant(ts) == "BIGINT") & seconds.between(*EPOCH_SECONDS), F.timestamp_seconds(seconds)
+            ),
+        }
+        return F.struct(*[read.get(f, p[f]).alias(f) for f in S.PAYLOAD_FIELDS])
+
+    # Inside the array's transform the payload is parsed once for all fields.
+    return F.transform(F.array(F.from_json(json, S.TEXT_AND_TIME_SCHEMA)), typed)[0]
 
 
 def decode_strings(value: Column) -> Column:
     """Struct of the eight fields, all text: strings as sent, other JSON values as JSON text."""
-    return F.from_json(F.regexp_replace(text(value), BARE_NUMBER, '$1"$2"'), S.STRING_PAYLOAD_SCHEMA)
+    return F.from_json(_quote_numbers(text(value), S.PAYLOAD_FIELDS), S.STRING_PAYLOAD_SCHEMA)
 
 
 def decode_variants(value: Column) -> Column:
@@ -96,7 +125,7 @@ def _is_number_type(t: Column) -> Column:
 
 
 def with_amount_digits(df: DataFrame, amount: str, ok: str) -> DataFrame:
-    """Add boolean ``ok``: numeric text with at most 12 significant digits and 2 decimals.
+    """Add boolean ``ok``: numeric text with at most 10 whole digits and 2 decimals.
 
     Digits are counted as a normalised decimal counts them: leading zeros and
     trailing zeros are dropped first, and the exponent moves the point. Each
@@ -122,8 +151,8 @@ def with_amount_digits(df: DataFrame, amount: str, ok: str) -> DataFrame:
     n_sig = F.length("_ad_sig")
     exp_norm = F.col("_ad_e") + F.length("_ad_digits") - n_sig
     decimals = F.when((n_sig == 0) | (exp_norm >= 0), F.lit(0)).otherwise(-exp_norm)
-    n_digits = F.when(n_sig == 0, F.lit(1)).when(exp_norm >= 0, n_sig + exp_norm).otherwise(F.greatest(n_sig, -exp_norm))
-    fits = F.coalesce(F.col("_ad_ok") & (n_digits <= MAX_DIGITS) & (decimals <= MAX_DECIMALS), F.lit(False))
+    n_whole = F.when(n_sig == 0, F.lit(0)).otherwise(n_sig + exp_norm)
+    fits = F.coalesce(F.col("_ad_ok") & (n_whole <= MAX_WHOLE_DIGITS) & (decimals <= MAX_DECIMALS), F.lit(False))
     return sig.withColumn(ok, fits).drop("_ad_ok", "_ad_whole", "_ad_frac", "_ad_exp", "_ad_digits", "_ad_e", "_ad_sig")
 
 
@@ -168,10 +197,7 @@ def with_contract_violations(df: DataFrame, value: str = "value", out: str = "vi
     ts = s("event_ts")
     ts_ok = _is_number_type(t("event_ts")) | (
         is_str("event_ts")
-        & (
-            (ts.rlike(ISO_DATETIME_PATTERN) & F.regexp_replace(ts, r"^(.{10})[Tt ]", "$1T").try_cast("timestamp").isNotNull())
-            | ts.rlike(NUMERIC_PATTERN)
-        )
+        & (iso_time(ts).isNotNull() | ts.rlike(NUMERIC_PATTERN))
     )
     checks = [
         bad("event_id", is_str("event_id") & s("event_id").rlike(CONTRACT_UUID_PATTERN)),

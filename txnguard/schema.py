@@ -89,6 +89,11 @@ TYPED_PAYLOAD_SCHEMA = T.StructType(
 # Same fields, all text: keeps the evidence typed decoding destroys.
 STRING_PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
 
+# The event time as a JSON value, so that numbers and texts can be told apart; the rest as text.
+TEXT_AND_TIME_SCHEMA = T.StructType(
+    [T.StructField(f, T.VariantType() if f == "event_ts" else T.StringType()) for f in PAYLOAD_FIELDS]
+)
+
 # Same fields as JSON values, so token types (string, number, ...) stay visible.
 VARIANT_PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in PAYLOAD_FIELDS])
 
