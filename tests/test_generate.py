@@ -1,5 +1,6 @@
 """Generated events and injected faults: repeatable, uniform, and always caught by the gate."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -98,10 +99,21 @@ def test_messages_decode_and_gate_as_labelled(spark, sf001):
     assert no_key.filter(F.col("value").cast("string").contains('"account_id"')).count() == 0
 
 
-def test_large_pool_path_gives_the_same_rows(spark, sf001, monkeypatch):
+def test_rows_do_not_depend_on_the_join(spark, sf001):
     customers = generated.customers(spark, sf001)
-    broadcast_rows = Counter(map(tuple, GEN.generate_valid_events(spark, customers, 3000, seed=11).collect()))
-    monkeypatch.setattr(GEN, "POOL_BROADCAST_LIMIT", 0)
-    joined = GEN.generate_valid_events(spark, customers, 3000, seed=11)
-    assert "BroadcastExchange" not in joined._jdf.queryExecution().sparkPlan().toString()
-    assert Counter(map(tuple, joined.collect())) == broadcast_rows
+    usual = Counter(map(tuple, GEN.generate_valid_events(spark, customers, 3000, seed=11).collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = Counter(map(tuple, GEN.generate_valid_events(spark, customers, 3000, seed=11).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert shuffled == usual
+
+
+def test_start_time_keeps_its_zone(spark, sf001):
+    start = dt.datetime(2026, 5, 1, 2, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    events = generated.text_events(spark, sf001, n=5, start=start)
+    assert events.agg(F.min("event_ts")).first()[0] == "2026-05-01T00:00:00.000000Z"
+    messages = generated.generate_test_messages(spark, sf001, n=5, invalid_rate=0.0, start=start)
+    assert messages.where(~F.col("value").cast("string").contains('"event_ts":"2026-05-01T00:00:0')).count() == 0

@@ -2,8 +2,8 @@
 
 Rows come from ``spark.range`` and hashed draws, so generation is a narrow,
 shuffle-free plan whose output does not depend on how it is split. The only
-join attaches account ids from the customer-derived pool, broadcast when its
-counted size is small and joined by a uniformly drawn index otherwise.
+join attaches account ids from the customer-derived pool by a uniformly drawn
+index, so no key is hot.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from txnguard.operators.ranking import rank_in_groups
 FAULTS = ("dropped_field", "bad_status", "bad_amount_type")
 BAD_STATUS = "CANCELLED"
 BAD_AMOUNT = "Not a number"
-POOL_BROADCAST_LIMIT = 2_000_000  # pool entries; about 40 bytes each
 DEFAULT_START = dt.datetime(2026, 3, 1)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def account_pool(customer: DataFrame) -> tuple[DataFrame, int]:
@@ -54,8 +54,10 @@ def generate_valid_events(
     """Exactly ``n`` valid events with row index ``i``; every row passes the gate.
 
     Categories and accounts are uniform, amounts uniform whole cents from 1.00
-    to 5000.00, and event time grows with ``i`` from ``start``.
+    to 5000.00, and event time grows with ``i`` from ``start`` (UTC if it has no zone).
     """
+    if start.tzinfo is None:
+        start = start.replace(tzinfo=dt.timezone.utc)
     pool, size = account_pool(customer)
     if size == 0:
         raise ValueError("the customer table is empty, so there is no account pool")
@@ -64,16 +66,12 @@ def generate_valid_events(
         "i",
         D.uuid4_text(seed, i).alias("event_id"),
         D.pick(S.EVENT_TYPES, D.draw_int(seed, i, "event_type", len(S.EVENT_TYPES))).alias("event_type"),
-        F.timestamp_micros(F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)) + i * step_micros).alias(
-            "event_ts"
-        ),
+        F.timestamp_micros(F.lit((start - EPOCH) // dt.timedelta(microseconds=1)) + i * step_micros).alias("event_ts"),
         D.pick(S.SOURCES, D.draw_int(seed, i, "source", len(S.SOURCES))).alias("source"),
         D.draw_int(seed, i, "account", size).alias("pool_index"),
         ((D.draw_int(seed, i, "amount", 499_901) + 100) / 100).cast(S.AMOUNT_TYPE).alias("amount"),
         D.pick(S.STATUSES, D.draw_int(seed, i, "status", len(S.STATUSES))).alias("status"),
     )
-    if size <= POOL_BROADCAST_LIMIT:
-        pool = F.broadcast(pool)
     return base.join(pool, on="pool_index").select(
         "i", "event_id", "event_type", "event_ts", "source", "account_id", "amount", "status"
     )

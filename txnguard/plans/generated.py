@@ -37,9 +37,11 @@ def generate_valid_events(
     return GEN.generate_valid_events(spark, c, _size(c, n), seed=seed, start=start)
 
 
-def text_events(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def text_events(
+    spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED, start: dt.datetime = GEN.DEFAULT_START
+) -> DataFrame:
     """Generated events with amount and event time printed as text, the input of the faults."""
-    return GEN.as_text_events(generate_valid_events(spark, folder, n, seed))
+    return GEN.as_text_events(generate_valid_events(spark, folder, n, seed, start))
 
 
 def fault_drop_field(spark: SparkSession, folder: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -58,10 +60,15 @@ def fault_bad_amount(spark: SparkSession, folder: str, n: int | None = None, see
 
 
 def inject_faults(
-    spark: SparkSession, folder: str, n: int | None = None, invalid_rate: float = DEFAULT_RATE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    folder: str,
+    n: int | None = None,
+    invalid_rate: float = DEFAULT_RATE,
+    seed: int = DEFAULT_SEED,
+    start: dt.datetime = GEN.DEFAULT_START,
 ) -> DataFrame:
     """Generated events of which a share ``invalid_rate`` carry one labelled fault each."""
-    return GEN.inject_faults(text_events(spark, folder, n, seed), invalid_rate, seed=seed)
+    return GEN.inject_faults(text_events(spark, folder, n, seed, start), invalid_rate, seed=seed)
 
 
 def generate_test_messages(
@@ -72,19 +79,25 @@ def generate_test_messages(
     seed: int = DEFAULT_SEED,
     servers: str | None = None,
     topic: str = "txn.events",
+    start: dt.datetime = GEN.DEFAULT_START,
 ) -> DataFrame:
     """Generated, partly corrupted events as keyed JSON messages; published when ``servers`` is given."""
-    messages = GEN.encode_messages(inject_faults(spark, folder, n, invalid_rate, seed))
+    messages = GEN.encode_messages(inject_faults(spark, folder, n, invalid_rate, seed, start))
     if servers:
         write_to_topic(messages.select("key", "value"), servers, topic)
     return messages
 
 
 def generated_fault_recall(
-    spark: SparkSession, folder: str, n: int | None = None, invalid_rate: float = DEFAULT_RATE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    folder: str,
+    n: int | None = None,
+    invalid_rate: float = DEFAULT_RATE,
+    seed: int = DEFAULT_SEED,
+    start: dt.datetime = GEN.DEFAULT_START,
 ) -> DataFrame:
     """Pairs of injected fault and gate outcome, with counts; each fault maps to one reason."""
-    faulted = inject_faults(spark, folder, n, invalid_rate, seed)
+    faulted = inject_faults(spark, folder, n, invalid_rate, seed, start)
     annotated = G.annotate(faulted, tie_break=["i"], unique_order=True)
     return annotated.groupBy(
         F.coalesce(F.col("fault"), F.lit("none")).alias("fault"), G.outcome(F.col("reason_code")).alias("outcome")
