@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.operators.gate import rejected_from_annotated, valid_from_annotated
+from txnguard.session import shared_dir
 
 
 def write_split(
@@ -18,16 +18,14 @@ def write_split(
 ) -> None:
     """Write accepted rows, then rejected rows with both reason columns.
 
-    The annotated frame is persisted around the two writes so the scan and the
-    duplicate shuffle run once. The two writes are not atomic together: a
+    The annotated frame is checkpointed to the shared folder before the two writes,
+    so the scan and the duplicate shuffle run once and survive lost executors. The two writes are not atomic together: a
     caller that retries after a failure should overwrite per-run folders.
     """
-    annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_from_annotated(annotated).write.mode(mode).format(file_format).save(valid_path)
-        rejected_from_annotated(annotated).write.mode(mode).format(file_format).save(reject_path)
-    finally:
-        annotated.unpersist()
+    shared_dir(annotated.sparkSession)
+    annotated = annotated.checkpoint()
+    valid_from_annotated(annotated).write.mode(mode).format(file_format).save(valid_path)
+    rejected_from_annotated(annotated).write.mode(mode).format(file_format).save(reject_path)
 
 
 def read_split_counts(spark: SparkSession, valid_path: str, reject_path: str, file_format: str = "parquet") -> DataFrame:
