@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.llm.stored import checkpointed
+
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 _FIELD = "100000000000000000000"  # 10**20, above any 64-bit id
 
@@ -52,7 +54,7 @@ def exact_copies(
         .agg(F.count(F.lit(1)).alias("n"), F.max(rank.cast("decimal(38,0)")).alias("best"))
     )
     texts = salted.groupBy("digest", "content").agg(F.sum("n").alias("n"), F.max("best").alias("best"))
-    groups = texts.select("digest", "n", "best").checkpoint()
+    groups = checkpointed(texts.select("digest", "n", "best"))
     clashing = groups.groupBy("digest").count().where("count > 1").select("digest")
     if clashing.isEmpty():
         found = rows.select("id", "digest").join(groups, "digest")

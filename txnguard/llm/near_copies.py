@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import connected_components
-from txnguard.llm.stored import stored
+from txnguard.llm.stored import checkpointed, stored
 from txnguard.llm.words import PLAIN_WORDS, Slice, mix, slices, window_hashes
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -144,7 +144,7 @@ def near_copies(
     all ids of the class are null. Rows that repeat an id are one document.
     """
     placed = _classes(docs, id_col, text_col, shingle, threshold, bands, rows)
-    classes = placed.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")).checkpoint()
+    classes = checkpointed(placed.groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
     return placed.join(classes, "root").select(
         F.col("id").alias(id_col), "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept")
     )
@@ -185,7 +185,7 @@ def _classes(docs, id_col, text_col, shingle, threshold, bands, rows) -> DataFra
     )
     sketches = ", ".join(f"{name} long" for name in sketch_columns(bands * rows))
     kind = f"id long, row long, node long, keys array<long>, {sketches}"
-    signed = texts.mapInArrow(_signatures(shingle, bands, rows), kind).checkpoint()
+    signed = checkpointed(texts.mapInArrow(_signatures(shingle, bands, rows), kind))
     roots = connected_components(_links(texts, signed, shingle, threshold, bands * rows))
     return signed.select("id", "row", "node").join(roots, "node", "left").select("id", "row", F.coalesce("root", "node").alias("root"))
 
@@ -193,31 +193,31 @@ def _classes(docs, id_col, text_col, shingle, threshold, bands, rows) -> DataFra
 def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float, registers: int) -> DataFrame:
     """Pairs (a, b) of similar texts, as node numbers."""
     members = signed.select("node", F.explode("keys").alias("bucket")).distinct()
-    busy = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
-    members = members.join(busy, "bucket").checkpoint()
+    busy = checkpointed(members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
+    members = checkpointed(members.join(busy, "bucket"))
     company = members.groupBy("node").agg(F.sum("texts").alias("company"))
     # One document stands for each node that has company; nothing else is compared.
     sketches = sketch_columns(registers)
-    nodes = (
+    nodes = checkpointed(
         signed.join(company, "node").groupBy("node", "company")
-        .agg(F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches)).checkpoint()
+        .agg(F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches))
     )
-    wanted = texts.join(nodes.select("node", "row"), "row").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+    wanted = checkpointed(texts.join(nodes.select("node", "row"), "row").groupBy("node").agg(F.first("text").alias("text")))
 
-    waiting = members.select("bucket", "node").join(nodes.drop("row"), "node").checkpoint()
+    waiting = checkpointed(members.select("bucket", "node").join(nodes.drop("row"), "node"))
     top = waiting.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
     hubs = top.select("bucket", F.col("top.node").alias("node"))
     links, more = None, 1
     while True:
         called = hubs.join(nodes, "node").select("bucket", F.col("node").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in sketches))
         pairs = waiting.join(called, "bucket").where((F.col("node") != F.col("hub")) & _may_be_similar(registers, threshold))
-        pairs = pairs.select("bucket", "node", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).checkpoint()
-        similar = (
+        pairs = checkpointed(pairs.select("bucket", "node", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+        similar = checkpointed(
             pairs.select("a", "b").distinct()
             .join(wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(_similar(shingle, threshold), "a long, b long, similar boolean")
-            .where("similar").select("a", "b").checkpoint()
+            .where("similar").select("a", "b")
         )
         links = similar if links is None else links.union(similar)
         settled = hubs.select("bucket", "node").union(pairs.join(similar, ["a", "b"]).select("bucket", "node")).distinct()

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnguard.llm.stored import checkpointed
 from txnguard.llm.words import RAW_WORDS, slices
 
 #: Difference covers: every difference modulo the period lies between two members.
@@ -35,9 +36,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     removed). Words are split at white space and compared unchanged; all decisions are
     made on the input.
 
-    1. Hash short anchors at cover positions only; note those that two ids share.
-    2. Around shared anchors, hash the full windows and find the smallest id of each.
-    3. Cut the covered words.
+    1. Leave out later copies of a whole text: all their windows repeat.
+    2. Hash short anchors at cover positions only; note those that two different texts share.
+    3. Around shared anchors, hash the full windows and find the smallest id of each.
+    4. Cut the covered words.
 
     A null text has no words. A null id counts as greater than all others. Repeated rows
     get equal results and do not remove each other's words.
@@ -48,43 +50,48 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
         text.alias("text"),
     )
-    shared = _in_several(rows.mapInArrow(_anchors(window, "id"), "hash long, id long")).select("hash")
+    whole_texts = rows.select("row", "id", F.sha2("text", 256).alias("copy"))
+    firsts = whole_texts.groupBy("copy").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = checkpointed(whole_texts.join(checkpointed(firsts), "copy").where("id > first").select("row").distinct())
+
+    # Copies count as one holder of an anchor, so that they alone do not make it shared.
+    texts = rows.select(F.xxhash64("text").alias("holder"), "text")
+    shared = _in_several(texts.mapInArrow(_anchors(window, "holder"), "hash long, holder long")).select("hash")
     marks = (
         rows.mapInArrow(_anchors(window, "row"), "hash long, row long, place int")
         .join(shared, "hash")
         .groupBy("row")
         .agg(F.collect_set("place").alias("marks"))
+        .join(later, "row", "left_anti")
     )
-    # A later copy of a whole text loses all its windows; only the first copy is searched.
-    whole_texts = rows.select("row", "id", F.sha2("text", 256).alias("copy"))
-    firsts = whole_texts.groupBy("copy").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = whole_texts.join(firsts.checkpoint(), "copy").where("id > first").select("row", F.lit(True).alias("later"))
-    marks = marks.join(later.distinct(), "row", "left")
-    near = rows.join(marks, "row").checkpoint()
-    windows = near.where("later is null").mapInArrow(_windows(window), "hash long, id long, row long, place int")
-    repeated = windows.join(_in_several(windows.select("hash", "id")), "hash").where("id > first")
+    near = checkpointed(rows.join(marks, "row"))
+    windows = near.mapInArrow(_windows(window), "hash long, id long, row long, place int")
+    repeated = windows.join(_in_several(windows.select("hash", F.col("id").alias("holder"))), "hash").where("id > first")
     starts = repeated.groupBy("row").agg(F.collect_set("place").alias("starts"))
-    cut = near.dropDuplicates(["row"]).drop("marks").join(starts, "row", "left").where("later or starts is not null").mapInArrow(
-        _cut(window), "row long, removed long, sha string, kept string"
+    cut = (
+        near.select("row", "text").join(starts, "row")
+        .mapInArrow(_cut(window), "row long, removed long, sha string, kept string")
+        .dropDuplicates(["row"])
     )
     whole = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text"))
     counted = whole.mapInArrow(_count, f"id {whole.schema['id'].dataType.simpleString()}, row long, words long, whole string")
-    return counted.join(cut, "row", "left").select(
+    gone = F.col("later") & (F.col("words") >= window)
+    return counted.join(cut, "row", "left").join(later.withColumn("later", F.lit(True)), "row", "left").select(
         F.col("id").alias(id_col),
         F.col("words").alias("n_words"),
-        F.coalesce("removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("sha", "whole").alias("kept_sha256"),
-        F.col("kept").alias("kept_text"),
+        F.when(gone, F.col("words")).otherwise(F.coalesce("removed", F.lit(0))).alias("n_removed"),
+        F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("sha", "whole")).alias("kept_sha256"),
+        F.when(gone, F.lit("")).otherwise(F.col("kept")).alias("kept_text"),
     )
 
 
 def _in_several(hashes: DataFrame) -> DataFrame:
-    """Hashes that occur under more than one id, with the smallest.
+    """Hashes that more than one holder has, with the smallest holder.
 
     Stored, so that a join with them shuffles both sides and Spark can split a busy hash.
     """
-    ids = hashes.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return ids.where("first < last").select("hash", "first").checkpoint()
+    holders = hashes.groupBy("hash").agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
+    return checkpointed(holders.where("first < last").select("hash", "first"))
 
 
 def _anchors(window: int, name: str):
@@ -138,8 +145,7 @@ def _cut(window: int):
             for text, starts in zip(b["text"].cast(pa.binary()).to_pylist(), b["starts"]):
                 words = text.split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                # Without starts the text is a later copy, and all its windows go.
-                places = starts.values.to_numpy() if starts.is_valid else np.arange(len(words) - window + 1)
+                places = starts.values.to_numpy()
                 np.add.at(edge, places, 1)
                 np.add.at(edge, places + window, -1)
                 stays = np.cumsum(edge)[:-1] == 0

@@ -1,11 +1,40 @@
-"""Intermediate tables of loops."""
+"""Intermediate tables of jobs with several steps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from txnguard.session import new_job_dir
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made inside remove their shuffle files when they end.
+
+    Otherwise the files of all steps stay on the executors' disks until the driver
+    happens to collect garbage.
+    """
+    before = spark.conf.get(_REMOVE_SHUFFLES, None)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(_REMOVE_SHUFFLES, before)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and free the disk space of the shuffles that led to it."""
+    with _short_lived_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()  # the setting counts when a query is made
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -14,5 +43,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     checkpoint keeps the estimate of its plan, which grows without bound in a loop of joins.
     """
     folder = new_job_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    with _short_lived_shuffles(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
