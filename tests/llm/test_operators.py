@@ -12,6 +12,7 @@ from tests.llm.conftest import ODD_ROWS, passage
 from txnguard.llm import copies, decontaminate, language_model, licenses, mixing, near_copies, repeats, sharding, surrogates, toxicity
 from txnguard.llm.components import connected_components
 from txnguard.llm.fm_index import FMIndex
+from txnguard.llm.stored import checkpointed
 
 
 @pytest.mark.parametrize("digest", [copies.sha256_hex, lambda c: F.substring(F.sha2(c, 256), 1, 1)])
@@ -70,26 +71,39 @@ def test_passages(spark, odd, block_words):
 
 
 @pytest.mark.parametrize("window", [6, 50])
-def test_repeated_passages(odd, window):
+def test_repeated_passages(spark, odd, window):
+    # Whole texts again under later and earlier ids; that of id 9 is only shared by its copies.
+    copies_of = [(30, ODD_ROWS[0][1], "a"), (31, ODD_ROWS[6][1], "a"), (-1, ODD_ROWS[-1][1], "a"), (32, ODD_ROWS[7][1], "a")]
+    rows = ODD_ROWS + copies_of
+    docs = odd.unionByName(spark.createDataFrame(copies_of, "doc_id long, text string, source string"), allowMissingColumns=True)
+
     def order(i):
         return float("inf") if i is None else i
 
     first = {}
-    for i, text, _ in ODD_ROWS:
+    for i, text, _ in rows:
         words = (text or "").split()
         for a in range(len(words) - window + 1):
             w = tuple(words[a : a + window])
             first[w] = min(first.get(w, float("inf")), order(i))
     want = Counter()
-    for i, text, _ in ODD_ROWS:
+    for i, text, _ in rows:
         words = (text or "").split()
         gone = {b for a in range(len(words) - window + 1) if first[tuple(words[a : a + window])] < order(i) for b in range(a, a + window)}
         kept = " ".join(w for b, w in enumerate(words) if b not in gone)
         want[(i, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())] += 1
-    got = repeats.remove_repeats(odd, window=window).collect()
+    got = repeats.remove_repeats(docs, window=window).collect()
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got) == want
 
 
+def test_checkpoints_leave_the_session_as_it_was(odd):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = odd.sparkSession.conf.get(key)
+    counts = checkpointed(odd.groupBy("source").count())
+    assert sum(r["count"] for r in counts.collect()) == len(ODD_ROWS)
+    assert odd.sparkSession.conf.get(key) == before
+
+
 def test_anchor_covers():
     for window in range(6, 200):
         period, cover, size = repeats.anchor_plan(window)
