@@ -116,6 +116,13 @@ def test_near_copies(odd):
     assert near_copies.drop_near_copies(odd).count() == 7
 
 
+def test_repeated_blocks_do_not_part_near_copies(spark, odd):
+    # Made-up texts: the second of each pair repeats its last 60 words 400 times.
+    texts = [t for k in range(6) for t in (passage(k * 31, 120), passage(k * 31, 120) + (" " + " ".join(passage(k * 31, 120).split()[60:])) * 400)]
+    rows = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in rows} == {(i, i // 2 * 2) for i in range(12)}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     codes = rng.integers(1, 1 << 63, 60, dtype=np.uint64)

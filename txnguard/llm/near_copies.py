@@ -18,8 +18,8 @@ _STEP = np.uint64(0xD1B54A32D192ED03)
 PER_WORD = 32
 
 
-def shingles(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and count of the distinct runs of ``size`` words; a shorter text is one run."""
+def shingles(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of the distinct runs of ``size`` words; a shorter text is one run."""
     starts, docs = s.windows(size)
     short = np.flatnonzero((s.counts > 0) & (s.counts < size))
     starts = np.concatenate([starts, s.bounds[short]])
@@ -29,7 +29,7 @@ def shingles(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((codes, docs))
     docs, codes = docs[order], codes[order]
     first = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (codes[1:] != codes[:-1]))[: len(docs)])
-    return docs[first], codes[first], np.diff(np.append(first, len(docs)))
+    return docs[first], codes[first]
 
 
 def prob_minhash(docs: np.ndarray, codes: np.ndarray, weights: np.ndarray, n_docs: int, registers: int) -> np.ndarray:
@@ -78,8 +78,8 @@ def _signatures(size: int, bands: int, rows: int):
         for b in batches:
             for s in slices(b["text"], PLAIN_WORDS):
                 n = len(s.counts)
-                docs, codes, counts = shingles(s, size)
-                signature = prob_minhash(docs, codes, 1 + np.log(counts), n, bands * rows).reshape(n, bands, rows)
+                docs, codes = shingles(s, size)
+                signature = prob_minhash(docs, codes, np.ones(len(codes)), n, bands * rows).reshape(n, bands, rows)
                 keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (n, bands))
                 for r in range(rows):
                     keys = mix(keys * _STEP + signature[:, :, r])
@@ -105,7 +105,7 @@ def _similar(size: int, threshold: float):
             for name in ("text_a", "text_b"):
                 sets: list[np.ndarray] = []
                 for s in slices(b[name], PLAIN_WORDS):
-                    docs, codes, _ = shingles(s, size)
+                    docs, codes = shingles(s, size)
                     sets += np.split(codes, np.searchsorted(docs, np.arange(1, len(s.counts))))
                 sides.append(sets)
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)])
@@ -134,7 +134,8 @@ def near_copies(
     ``shingle`` words; letters and digits only, A-Z lowered) are common; classes are the
     connected groups. Equal texts are one node from the start, so copies cost nothing.
 
-    Signatures weigh a shingle by 1 + ln(count). Texts that agree in all ``rows`` of a
+    Signatures give each distinct shingle the same weight, so a block that one text repeats
+    often does not part it from its like. Texts that agree in all ``rows`` of a
     band share a bucket. In a bucket, all texts are compared with its hub, the text with
     most company over all bands; those unlike it are compared with further hubs, four times
     as many each time, until every text has been linked to a hub or has been one.
