@@ -123,6 +123,17 @@ def test_repeated_blocks_do_not_part_near_copies(spark, odd):
     assert {(r.doc_id, r.class_id) for r in rows} == {(i, i // 2 * 2) for i in range(12)}
 
 
+def test_revisions_form_one_class(spark, odd):
+    # Made-up revisions: each replaces 18 of the 240 words before it, so only neighbours are alike.
+    words, texts = passage(0, 240).split(), []
+    for k in range(200):
+        at = k * 18 % 234
+        words[at : at + 18] = [f"r{k}x{i}" for i in range(18)][: len(words[at : at + 18])]
+        texts.append(" ".join(words))
+    rows = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.class_id for r in rows} == {0}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     codes = rng.integers(1, 1 << 63, 60, dtype=np.uint64)

@@ -16,6 +16,8 @@ from txnguard.llm.words import PLAIN_WORDS, Slice, mix, slices, window_hashes
 _STEP = np.uint64(0xD1B54A32D192ED03)
 #: Registers per 64-bit word of a sketch, which keeps two bits of each register.
 PER_WORD = 32
+#: Texts of one bucket that a task compares with the bucket's hubs.
+BLOCK = 1_000
 
 
 def shingles(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,8 @@ def _similar(size: int, threshold: float):
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)])
             total = np.array([len(x) + len(y) for x, y in zip(*sides)])
             similar = common >= threshold * (total - common) - 1e-9
-            yield pa.RecordBatch.from_arrays([b["a"], b["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
+            names = ["a", "b", "root_a", "root_b"]
+            yield pa.RecordBatch.from_arrays([*(b[name] for name in names), pa.array(similar, pa.bool_())], [*names, "similar"])
 
     return compare
 
@@ -137,8 +140,9 @@ def near_copies(
     Signatures give each distinct shingle the same weight, so a block that one text repeats
     often does not part it from its like. Texts that agree in all ``rows`` of a
     band share a bucket. In a bucket, all texts are compared with its hub, the text with
-    most company over all bands; those unlike it are compared with further hubs, four times
-    as many each time, until every text has been linked to a hub or has been one.
+    most company over all bands. While a bucket holds texts of several classes, further
+    hubs, eight times as many each time, are compared with the texts of other classes. It
+    is done when no two of its texts are in different classes without having been compared.
     Sketches of the signatures rule out clearly unlike pairs before texts are fetched.
 
     Null and blank texts are copies of each other. A null id is never a class id unless
@@ -187,12 +191,12 @@ def _classes(docs, id_col, text_col, shingle, threshold, bands, rows) -> DataFra
     sketches = ", ".join(f"{name} long" for name in sketch_columns(bands * rows))
     kind = f"id long, row long, node long, keys array<long>, {sketches}"
     signed = checkpointed(texts.mapInArrow(_signatures(shingle, bands, rows), kind))
-    roots = connected_components(_links(texts, signed, shingle, threshold, bands * rows))
+    roots = _roots(texts, signed, shingle, threshold, bands * rows)
     return signed.select("id", "row", "node").join(roots, "node", "left").select("id", "row", F.coalesce("root", "node").alias("root"))
 
 
-def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float, registers: int) -> DataFrame:
-    """Pairs (a, b) of similar texts, as node numbers."""
+def _roots(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float, registers: int) -> DataFrame:
+    """``node`` and ``root`` (the class) of every node linked to a smaller one."""
     members = signed.select("node", F.explode("keys").alias("bucket")).distinct()
     busy = checkpointed(members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
     members = checkpointed(members.join(busy, "bucket"))
@@ -205,28 +209,56 @@ def _links(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float,
     )
     wanted = checkpointed(texts.join(nodes.select("node", "row"), "row").groupBy("node").agg(F.first("text").alias("text")))
 
-    waiting = checkpointed(members.select("bucket", "node").join(nodes.drop("row"), "node"))
-    top = waiting.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
-    hubs = top.select("bucket", F.col("top.node").alias("node"))
-    links, more = None, 1
+    top = members.join(nodes.select("node", "company"), "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
+    open_ = members.join(top, "bucket").select("bucket", "texts", "node", (F.col("node") == F.col("top.node")).alias("hub"))
+    # ``fresh`` texts have not been a hub of their bucket.
+    open_ = checkpointed(open_.join(nodes.drop("row", "company"), "node").withColumns({"root": F.col("node"), "fresh": F.lit(True)}))
+    roots, unlike, more = None, None, 1
     while True:
-        called = hubs.join(nodes, "node").select("bucket", F.col("node").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in sketches))
-        pairs = waiting.join(called, "bucket").where((F.col("node") != F.col("hub")) & _may_be_similar(registers, threshold))
-        pairs = checkpointed(pairs.select("bucket", "node", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
-        similar = checkpointed(
-            pairs.select("a", "b").distinct()
-            .join(wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInArrow(_similar(shingle, threshold), "a long, b long, similar boolean")
-            .where("similar").select("a", "b")
-        )
-        links = similar if links is None else links.union(similar)
-        settled = hubs.select("bucket", "node").union(pairs.join(similar, ["a", "b"]).select("bucket", "node")).distinct()
-        waiting = waiting.drop("texts").join(settled, ["bucket", "node"], "left_anti")
-        left = waiting.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-        waiting = stored(waiting.join(left, "bucket"), "near-copies")
-        if waiting.isEmpty():
-            return links
-        more *= 4
+        compared = _compare(open_, wanted, unlike, shingle, threshold, registers)
+        moved = connected_components(compared.where("similar").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        roots = moved if roots is None else stored(_follow(roots, moved).unionByName(moved), "near-copies")
+        differing = compared.where("not similar").select("a", "b")
+        unlike = differing if unlike is None else unlike.union(differing)
+
+        now = _follow(open_, moved).withColumn("fresh", F.col("fresh") & ~F.col("hub")).drop("hub")
+        classes = now.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.count_if("fresh").alias("fresh"))
+        # Once all texts outside the largest class have been hubs, all pairs of different classes are compared.
+        left = classes.groupBy("bucket").agg(F.max(F.struct("size", "root", "fresh")).alias("main"), F.sum("fresh").alias("fresh"))
+        left = left.select("bucket", F.col("main.root").alias("main"), (F.col("fresh") - F.col("main.fresh")).alias("left")).where("left > 0")
+        more *= 8
         draw = F.pmod(F.xxhash64("node", "bucket", F.lit(more)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        hubs = waiting.where(draw * F.col("texts") < more).select("bucket", "node")
+        hub = F.col("fresh") & (F.col("root") != F.col("main")) & (draw * F.col("left") < more)
+        open_ = stored(now.join(left, "bucket").withColumn("hub", hub).drop("main", "left"), "near-copies")
+        if open_.isEmpty():
+            return roots
+
+
+def _follow(placed: DataFrame, moved: DataFrame) -> DataFrame:
+    """Put the classes that became part of another in that one."""
+    moved = moved.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return placed.join(moved, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
+def _compare(open_: DataFrame, wanted: DataFrame, unlike: DataFrame | None, shingle: int, threshold: float, registers: int) -> DataFrame:
+    """Compare each bucket's hubs with its texts of other classes, leaving out the ``unlike`` pairs."""
+    blocks = F.ceil(F.col("texts") / BLOCK)
+    hubs = open_.where("hub").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+        *(F.col(c).alias(f"hub_{c}") for c in ("node", "root", *sketch_columns(registers))),
+    )
+    pairs = open_.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).join(hubs, ["bucket", "block"])
+    pairs = pairs.where((F.col("root") != F.col("hub_root")) & _may_be_similar(registers, threshold))
+    first = F.col("node") < F.col("hub_node")
+    pairs = pairs.select(
+        F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"),
+        F.when(first, F.col("root")).otherwise(F.col("hub_root")).alias("root_a"),
+        F.when(first, F.col("hub_root")).otherwise(F.col("root")).alias("root_b"),
+    ).distinct()
+    if unlike is not None:
+        pairs = pairs.join(unlike, ["a", "b"], "left_anti")
+    return checkpointed(
+        pairs.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(_similar(shingle, threshold), "a long, b long, root_a long, root_b long, similar boolean")
+    )
