@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnguard.llm.alignment import align_tokens, rate_links
 from txnguard.llm.copies import exact_copies
 from txnguard.llm.decontaminate import find_passages
 from txnguard.llm.language_model import score_texts
 from txnguard.llm.mixing import mix_sources
 from txnguard.llm.near_copies import near_copies
+from txnguard.llm.phrases import mine_phrases
 from txnguard.llm.repeats import remove_repeats
 from txnguard.llm.sharding import shard_by_size
+from txnguard.llm.stored import stored
 from txnguard.llm.surrogates import replace_personal_data
+from txnguard.llm.token_files import read_token_files, write_token_files
 from txnguard.llm.toxicity import fit_severity, score_severity
-from txnguard.session import shared_dir
+from txnguard.session import new_job_dir, shared_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +88,27 @@ def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document; one document in seven, by a checksum of its id, is held out of training."""
     docs = _read(spark, folder, "documents")
     return score_texts(docs, F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2)
+
+
+def write_token_ids(spark: SparkSession, folder: str, vocabulary: str = "word_bpe_49k.json", end_id: int = 2) -> DataFrame:
+    """Tokenize all documents into files, then say where each stands in them, with a checksum of its ids as read back."""
+    files = new_job_dir(spark, "token-files")
+    write_token_files(_read(spark, folder, "documents"), files, vocabulary, end_id)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def align_tokenizers(
+    spark: SparkSession, folder: str, byte_file: str = "byte_bpe_50k.json", piece_file: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its links between their tokens are."""
+    aligned = align_tokens(_read(spark, folder, "documents"), byte_file, piece_file)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    links = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return rate_links(links, byte_file, piece_file).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return mine_phrases(_read(spark, folder, "documents"))

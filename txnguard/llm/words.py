@@ -20,12 +20,17 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 _powers: dict[int, np.ndarray] = {}
 
 
-def _separated_by(separators: bytes, lower: bool) -> np.ndarray:
-    """Byte table: 0 for separators, else the byte itself (A-Z lowered on request)."""
+#: Marks of a separator, and of one that also ends a piece of text. UTF-8 has neither byte.
+GAP, STOP = 0xFF, 0xFE
+
+
+def _separated_by(separators: bytes, lower: bool, stops: bytes = b"") -> np.ndarray:
+    """Byte table: a mark for separators, else the byte itself (A-Z lowered on request)."""
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
-    table[np.frombuffer(separators, np.uint8)] = 0
+    table[np.frombuffer(separators, np.uint8)] = GAP
+    table[np.frombuffer(stops, np.uint8)] = STOP
     return table
 
 
@@ -36,6 +41,8 @@ RAW_WORDS = _separated_by(SPACES, lower=False)
 LOWER_WORDS = _separated_by(SPACES, lower=True)
 #: Letters, digits and everything outside ASCII, with A-Z lowered.
 PLAIN_WORDS = _separated_by(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
+#: Words between blanks and tabs with A-Z lowered; punctuation and line ends stop a piece.
+PIECE_WORDS = _separated_by(b"\x20\x09", lower=True, stops=b".,;:!?\n\x0b\x0c\r")
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -112,7 +119,7 @@ def slices(column: pa.Array, table: np.ndarray) -> Iterator[Slice]:
         edge = offsets[first : last + 1] - offsets[first]
         data = table[raw[offsets[first] : offsets[last]]]
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = data > 0
+        inside[1:-1] = data < STOP
         cut = edge[(edge > 0) & (edge < len(data))]  # a word ends with its text
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         begins[cut] |= inside[1:-1][cut]
