@@ -26,7 +26,8 @@ def test_alignment_matches_whole_texts(spark, odd):
     b = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], FILES[1]))
     # Made-up texts with odd spaces, rare characters, controls and the names of special tokens.
     texts = ["Plain words, plainly put. Plain words!", "  two  blanks \n\n and\tlines \r\n", " ", "\n", "𓀀𓀁 漢字鿿 🙂🙂 é é", "x<|endoftext|>y <s> </s><unk> <0x41>",
-             "no▁token", "fine words no▁token", "a\x00b \x1c c\x85 d\xa0e 　f", "tail ", "x" * 5000 + " end", "don't it's we'll", "der die das Straße"]
+             "no▁token", "fine words no▁token", "a\x00b \x1c c\x85 d\xa0e 　f", "tail ", "x" * 5000 + " end", "don't it's we'll", "der die das Straße",
+             "Yes!? No... 3.14; (a), 'b', a,b,, a.b ,c \uffff, d\uffff.", "x_. y_, é."]
     rows = odd.select("doc_id", "text", "n_words", "size").unionByName(
         spark.createDataFrame([(100 + i, t, 1, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_words int, size int"))
     want, links = [], Counter()

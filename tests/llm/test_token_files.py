@@ -31,7 +31,8 @@ def test_every_id_can_be_read_alone(size):
 @pytest.mark.parametrize("ids_per_file", [30, 8_000_000])
 def test_files_hold_all_ids_in_order(spark, odd, scratch, ids_per_file):
     # Made-up texts with odd spaces, marks, controls and the names of special tokens.
-    texts = ["It's  NOT one word　here", "ÅNGSTRÖM é ́x", "a\x00b\x1cc \x85 d", "x<|endoftext|>y <|startoftext|>", "漢字 🙂🙂 don't", "ΌΣΟΣ ΣΑΣ"]
+    texts = ["It's  NOT one word　here", "ÅNGSTRÖM é ́x", "a\x00b\x1cc \x85 d", "x<|endoftext|>y <|startoftext|>", "漢字 🙂🙂 don't", "ΌΣΟΣ ΣΑΣ", "J̌a, <|ENDOFTEXT|>.",
+             "Yes!? No... 3.14,15; (a), 'b', I'll."]
     rows = odd.select("doc_id", "text").union(spark.createDataFrame([(100 - i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
     folder = f"{scratch}/{ids_per_file}"
     token_files.write_token_files(rows, folder, WORDS, 2, ids_per_file=ids_per_file)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, cached_property
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 from txnguard.llm.word_cache import WordCache, vocabulary_file
 
-#: A blank between two characters that aren't white space. No token of either kind goes on over it.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Put before a mark that follows a letter, so that it is looked up apart from the word before it.
+_AFTER_LETTER = "\uffff"
+_BLANKS = re.compile(r"(?<=\S) (?=\S)")
+_MARKS = re.compile(r"[.,;:!?](?<=[A-Za-z].)")
 _SPACE = "▁"
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -52,6 +56,10 @@ class TokenizerPair:
         self.b_bytes = [
             bytes.fromhex(p[3:5]) if byte else p.replace(_SPACE, " ").encode() for p, byte in zip(pieces, self.is_byte)
         ]
+        self.a_names, self.b_names = ([str(i) for i in range(len(t))] for t in (self.a_bytes, self.b_bytes))
+        # Whether pieces end before each blank between words, and before marks after letters. Byte-level tokens always do.
+        self.parts_words = not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in pieces)
+        self.parts_marks = self.parts_words and not any(_MARKS.search(p) for p in pieces)
 
     @cached_property
     def pairs(self) -> np.ndarray:
@@ -83,24 +91,32 @@ class TokenizerPair:
 
         None where the tokens do not spell the text.
         """
-        found_a = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        found_b = self.b.encode(words, return_type="proto", num_threads=1)
-        for word, a, b in zip(words, found_a, found_b):
-            text = (" " + word).encode()
-            b_ids = [p.id for p in b.pieces]
-            if b"".join(map(self.a_bytes.__getitem__, a.ids)) != text or b"".join(map(self.b_bytes.__getitem__, b_ids)) != text:
+        plain = [w.replace(_AFTER_LETTER, "a", 1) if w.startswith(_AFTER_LETTER) else w for w in words] if self.parts_marks else words
+        found_a = self.a.encode_batch([" " + w for w in plain], add_special_tokens=False)
+        found_b = self.b.encode(plain, return_type="proto", num_threads=1)
+        for word, asked, a, b in zip(plain, words, found_a, found_b):
+            text, a_ids, b_pieces = (" " + word).encode(), a.ids, b.pieces
+            b_ids = [p.id for p in b_pieces]
+            if b"".join([self.a_bytes[i] for i in a_ids]) != text or b"".join([self.b_bytes[i] for i in b_ids]) != text:
                 yield None
                 continue
-            groups, pairs, i, j = [], [], 0, 0
-            b_ends = self._ends_by_spans(b.pieces, b_ids)
-            b_end_at = {end: k for k, end in enumerate(b_ends)}
-            for k, end in enumerate(self._ends_by_offsets(word, a.ids, a.offsets)):
-                m = b_end_at.get(end)
-                if m is not None:
-                    groups.append(",".join(map(str, a.ids[i : k + 1])) + "|" + ",".join(map(str, b_ids[j : m + 1])))
-                    pairs.append(self.places[a.ids[k], b_ids[m]])
-                    i, j = k + 1, m + 1
-            yield len(a.ids), len(b_ids), len(groups), ";".join(groups), np.array(pairs, "<i4").tobytes()
+            if len(text) == len(word) + 1:  # each character is a byte, so no token holds a part of one
+                a_ends, b_ends = [end for _, end in a.offsets], [p.end + 1 for p in b_pieces]
+            else:
+                a_ends, b_ends = self._ends_by_offsets(word, a_ids, a.offsets), self._ends_by_spans(b_pieces, b_ids)
+            a_names, b_names = [self.a_names[i] for i in a_ids], [self.b_names[i] for i in b_ids]
+            b_after = dict(zip(b_ends, range(1, len(b_ends) + 1)))
+            groups, pairs, i, j = [], array("i"), 0, 0
+            for k, end in enumerate(a_ends, 1):
+                m = b_after.get(end)
+                if m:
+                    groups.append(f"{','.join(a_names[i:k])}|{','.join(b_names[j:m])}")
+                    pairs.append(self.places[a_ids[k - 1], b_ids[m - 1]])
+                    i, j = k, m
+            if word is not asked:  # without the letter put before the mark
+                yield len(a_ids) - 1, len(b_ids) - 1, len(groups) - 1, ";".join(groups[1:]), pairs[1:].tobytes()
+            else:
+                yield len(a_ids), len(b_ids), len(groups), ";".join(groups), pairs.tobytes()
 
     def _ends_by_offsets(self, word: str, ids: list[int], offsets: list[tuple[int, int]]) -> list[int]:
         """Byte after each token of the first tokenizer.
@@ -128,14 +144,19 @@ class TokenizerPair:
             ends.append(end)
         return ends
 
+    def _whole(self, text: str) -> tuple[int, int, int, str, bytes] | None:
+        return next(self.align([text]))
+
     def document(self, text: str) -> tuple[int, int, int, str, bytes]:
         """The same for a whole text; zeros where it is empty or its tokens do not spell it."""
         nothing = (0, 0, 0, "", b"")
         if not text:
             return nothing
-        words = self.words.look_up(BETWEEN_WORDS.split(text))
+        if _AFTER_LETTER in text or not self.parts_words:
+            return self._whole(text) or nothing
+        words = self.words.look_up(_BLANKS.split(_MARKS.sub(rf" {_AFTER_LETTER}\g<0>", text) if self.parts_marks else text))
         if None in words:
-            return next(self.align([text])) or nothing
+            return self._whole(text) or nothing
         a, b, groups, names, pairs = zip(*words)
         return sum(a), sum(b), sum(groups), ";".join(names), b"".join(pairs)
 
@@ -173,11 +194,15 @@ def align_tokens(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizer_pair(byte_file, piece_file, vocabulary_folder)
-        for b in batches:
-            for first in range(0, len(b), 64):
-                part = b.slice(first, 64)
-                rows = zip(*(both.document(t.as_py() or "") for t in part["text"]))
-                yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, rows)], ["id", "n_a", "n_b", "n_groups", "groups", "pairs"])
+        gc.disable()  # very many small tuples and no cycles among them: searching for those takes a third of the time
+        try:
+            for b in batches:
+                for first in range(0, len(b), 64):
+                    part = b.slice(first, 64)
+                    rows = zip(*(both.document(t.as_py() or "") for t in part["text"]))
+                    yield pa.RecordBatch.from_arrays([part["id"], *map(pa.array, rows)], ["id", "n_a", "n_b", "n_groups", "groups", "pairs"])
+        finally:
+            gc.enable()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

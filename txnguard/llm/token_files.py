@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -21,12 +23,25 @@ from txnguard.llm.word_cache import WordCache, vocabulary_file
 IDS_PER_FILE = 8_000_000
 
 
-@cache
-def word_encoder(vocabulary: str, folder: str | None) -> WordCache:
-    """Ids of white-space separated words, as little-endian 32-bit numbers.
+#: Marks that follow an unaccented letter or a digit.
+_MARKS = re.compile(rb"[.,;:!?](?<=[a-z0-9].)")
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """Cut a text where no token can go on, into parts that come again often.
 
-    For tokenizers that drop white space and never join what it parts.
+    For tokenizers that lower case, drop white space, and part letters from marks. Texts with
+    combining accents (U+0300 to U+037F) or names of special tokens keep their case: there,
+    lowering first could change the result.
     """
+    if b"\xcc" not in text and b"\xcd" not in text and b"<|" not in text:
+        text = text.lower()
+    return _MARKS.sub(rb" \g<0>", text).split()
+
+
+@cache
+def word_encoder(vocabulary: str, folder: str | None) -> WordCache:
+    """Ids of the parts of a text, as little-endian 32-bit numbers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -34,7 +49,7 @@ def word_encoder(vocabulary: str, folder: str | None) -> WordCache:
 
     def ids(words: list[bytes]) -> Iterator[bytes]:
         for found in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+            yield array("I", found.ids).tobytes()
 
     return WordCache(ids)
 
@@ -70,7 +85,7 @@ def _writer(folder: str, vocabulary: str, vocabulary_folder: str | None, end_id:
 
         for b in batches:
             for doc, text in zip(b["id"], b["text"].cast(pa.binary())):
-                ids = b"".join([*words.look_up(text.as_py().split()), end])
+                ids = b"".join([*words.look_up(words_of(text.as_py())), end])
                 docs.append(doc.as_py())
                 texts.append(ids)
                 held += len(ids) // 4

@@ -18,7 +18,7 @@ class WordCache:
     Emptied when the words in it pass ``limit`` characters, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[Any]], limit: int = 6_000_000):
+    def __init__(self, encode: Callable[[list], Iterable[Any]], limit: int = 8_000_000):
         self._encode, self._limit, self._held, self._known = encode, limit, 0, {}
 
     def look_up(self, words: list) -> list:
