@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from txnguard.operators import landed as L
 from txnguard.plans import landed, topic
+from txnguard.sources.versions import TableSet
 
 
 def test_dedupe_laws(spark, sf001, scratch):
-    out = landed.dedupe_landed_history(spark, sf001, history_path=None)
+    out = landed.dedupe_landed_history(spark, sf001)
     assert out.groupBy("kafka_partition", "kafka_offset").count().filter("count > 1").count() == 0
     ids = out.filter(F.col("event_id").isNotNull()).select(F.trim("event_id").alias("t"))
     assert ids.groupBy("t").count().filter("count > 1").count() == 0
@@ -28,13 +29,10 @@ def test_dedupe_matches_brute_force(spark, sf001):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
-def test_rewrite_in_place(spark, sf001, scratch):
-    path = f"{scratch}/history"
-    landed.landed(spark, sf001).write.parquet(path)
-    landed.rewrite_history(spark, path)
-    once = Counter(map(tuple, spark.read.parquet(path).collect()))
-    landed.rewrite_history(spark, path)
-    assert Counter(map(tuple, spark.read.parquet(path).collect())) == once
+def test_history_is_replaced_in_place(spark, sf001, scratch):
+    once = Counter(map(tuple, landed.dedupe_landed_history(spark, sf001, root=scratch).collect()))
+    again = landed.dedupe_landed_history(spark, "no such folder: the stored history is used", root=scratch)
+    assert Counter(map(tuple, again.collect())) == once == Counter(map(tuple, TableSet(spark, scratch).read("landed").collect()))
 
 
 def test_backfill_adjacent_ranges_union_to_covering_range(spark, sf001, scratch):

@@ -68,6 +68,20 @@ def in_domain(c: Column, values) -> Column:
     return F.coalesce(c.isin(*values), F.lit(False))
 
 
+#: Allowed values by field.
+ALLOWED = {"event_type": S.EVENT_TYPES, "source": S.SOURCES, "status": S.STATUSES}
+
+
+def changed_lists(add: dict[str, list[str]] | None = None, remove: dict[str, list[str]] | None = None) -> dict[str, tuple[str, ...]]:
+    """The allowed values after a change. Values given are cleaned as the data is: trimmed and case-folded."""
+    out = {}
+    for field, values in ALLOWED.items():
+        fold = str.upper if field == "status" else str.lower
+        gone, new = ({fold(v.strip(" ")) for v in (change or {}).get(field, [])} for change in (remove, add))
+        out[field] = tuple(v for v in dict.fromkeys([*values, *sorted(new)]) if v not in gone)
+    return out
+
+
 def type_ok(c: Column) -> Column:
     return in_domain(c, S.EVENT_TYPES)
 
@@ -84,11 +98,13 @@ def _invalid(field: str) -> Column:
     return F.concat(F.lit(f"invalid {field}: "), as_text(F.col(field)))
 
 
-def row_rules(precision: int = S.AMOUNT_PRECISION):
+def row_rules(precision: int = S.AMOUNT_PRECISION, allowed: dict[str, tuple[str, ...]] | None = None):
     """The seven per-row rules in priority order as (code, failed, detail) triples.
 
-    They read the cleaned columns ``event_id`` ... ``status`` of the frame.
+    They read the cleaned columns ``event_id`` ... ``status`` of the frame. ``allowed``
+    replaces the lists of allowed values (see ``changed_lists``).
     """
+    lists = allowed or ALLOWED
     missing = first_missing_field()
     col = F.col
     return [
@@ -96,9 +112,9 @@ def row_rules(precision: int = S.AMOUNT_PRECISION):
         (S.INVALID_EVENT_ID, ~id_ok(col("event_id")), _invalid("event_id")),
         (S.INVALID_EVENT_TS, ~ts_ok(col("event_ts")), _invalid("event_ts")),
         (S.INVALID_AMOUNT, ~amount_ok(col("amount"), precision), _invalid("amount")),
-        (S.INVALID_EVENT_TYPE, ~type_ok(col("event_type")), _invalid("event_type")),
-        (S.INVALID_SOURCE, ~source_ok(col("source")), _invalid("source")),
-        (S.INVALID_STATUS, ~status_ok(col("status")), _invalid("status")),
+        (S.INVALID_EVENT_TYPE, ~in_domain(col("event_type"), lists["event_type"]), _invalid("event_type")),
+        (S.INVALID_SOURCE, ~in_domain(col("source"), lists["source"]), _invalid("source")),
+        (S.INVALID_STATUS, ~in_domain(col("status"), lists["status"]), _invalid("status")),
     ]
 
 

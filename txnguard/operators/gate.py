@@ -38,12 +38,25 @@ def normalize_events(df: DataFrame) -> DataFrame:
     return df.withColumns(cleaned_columns(df.columns))
 
 
+def _cleaned_and_flagged(df: DataFrame, tie_break: list[str] | None, unique_order: bool) -> DataFrame:
+    """Cleaned rows with ``DUP_FLAG``: whether an earlier row has the same event id."""
+    return flag_later_rows(
+        normalize_events(df),
+        key=F.col("event_id"),
+        order=[F.col("event_ts")] + [F.col(c) for c in (tie_break or [])],
+        rankable=R.id_ok(F.col("event_id")),
+        unique_order=unique_order,
+        flag=DUP_FLAG,
+    )
+
+
 def annotate(
     df: DataFrame,
     tie_break: list[str] | None = None,
     unique_order: bool = False,
     precision: int = S.AMOUNT_PRECISION,
     duplicates: bool = True,
+    allowed: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Clean ``df`` and add ``reason_code`` and ``reason_detail`` (NULL when valid).
 
@@ -51,23 +64,17 @@ def annotate(
     ``event_ts`` as given (text sorts by bytes, timestamps by time; NULL last),
     then by the ``tie_break`` columns. Invalid rows count as earlier rows. Set
     ``unique_order`` when event time and ties single out every row. Without
-    ``duplicates`` only the seven per-row rules run, as on a stream.
+    ``duplicates`` only the seven per-row rules run, as on a stream. ``allowed``
+    replaces the lists of allowed values.
     """
     check_gate_input(df)
     columns = df.columns
-    cleaned = normalize_events(df)
-    rules = R.row_rules(precision)
+    rules = R.row_rules(precision, allowed)
     if duplicates:
-        order = [F.col("event_ts")] + [F.col(c) for c in (tie_break or [])]
-        cleaned = flag_later_rows(
-            cleaned,
-            key=F.col("event_id"),
-            order=order,
-            rankable=R.id_ok(F.col("event_id")),
-            unique_order=unique_order,
-            flag=DUP_FLAG,
-        )
+        cleaned = _cleaned_and_flagged(df, tie_break, unique_order)
         rules = rules + [R.duplicate_rule(F.col(DUP_FLAG))]
+    else:
+        cleaned = normalize_events(df)
     reason = R.first_reason(rules)
     return cleaned.withColumn("_reason", reason).select(
         *columns,
@@ -76,6 +83,22 @@ def annotate(
     )
 
 
+def compare_outcomes(
+    df: DataFrame, lists: dict[str, dict[str, tuple[str, ...]] | None], tie_break: list[str] | None = None, unique_order: bool = False
+) -> DataFrame:
+    """The outcome of every row under several lists of allowed values, one column for each entry of ``lists``.
+
+    Rows are cleaned and searched for duplicates once: which row of an id comes first does
+    not depend on the lists.
+    """
+    check_gate_input(df)
+    flagged = _cleaned_and_flagged(df, tie_break, unique_order)
+    last = R.duplicate_rule(F.col(DUP_FLAG))
+    return flagged.select(
+        *(outcome(R.first_reason([*R.row_rules(allowed=allowed), last])["code"]).alias(name) for name, allowed in lists.items())
+    )
+
+
 def valid_from_annotated(annotated: DataFrame, precision: int = S.AMOUNT_PRECISION) -> DataFrame:
     """Rows without a reason, reason columns dropped, amount as an exact decimal."""
     return (

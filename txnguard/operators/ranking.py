@@ -18,12 +18,8 @@ from txnguard.session import shared_dir
 SLICE, KEY = "_rk_slice", "_rk_key"
 
 
-def rank_in_groups(df: DataFrame, key: str, order: list[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position of each row among rows with the same ``key``.
-
-    ``order`` lists sort expressions (such as ``F.col("ts").asc_nulls_last()``)
-    that single out every row within a key; NULL keys form one group.
-    """
+def _slices(df: DataFrame, key: str, order: list[Column], partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Rows with their slice, in (key, order), and the keys that reach over the edge of a slice."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Null keys become a value of their own, so plain joins find them.
@@ -32,9 +28,38 @@ def rank_in_groups(df: DataFrame, key: str, order: list[Column], out: str = "ran
     rows = keyed.repartitionByRange(n, KEY, *order).withColumn(SLICE, F.spark_partition_id()).checkpoint()
     edges = rows.groupBy(SLICE).agg(F.min(KEY).alias("low"), F.max(KEY).alias("high"))
     crossing = edges.select(F.explode(F.array_distinct(F.array("low", "high"))).alias(KEY)).groupBy(KEY).count().where("count > 1")
-    counts = rows.join(F.broadcast(crossing.select(KEY)), KEY).groupBy(KEY, SLICE).agg(F.count(F.lit(1)).alias("_rk_rows"))
-    earlier = Window.partitionBy(KEY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(KEY, SLICE, F.sum("_rk_rows").over(earlier).alias("_rk_before"))
+    return rows, crossing.select(KEY)
+
+
+def _earlier_slices():
+    """The slices of a key before the present one; few rows for each."""
+    return Window.partitionBy(KEY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def rank_in_groups(df: DataFrame, key: str, order: list[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row among rows with the same ``key``.
+
+    ``order`` lists sort expressions (such as ``F.col("ts").asc_nulls_last()``)
+    that single out every row within a key; NULL keys form one group.
+    """
+    rows, crossing = _slices(df, key, order, partitions)
+    counts = rows.join(F.broadcast(crossing), KEY).groupBy(KEY, SLICE).agg(F.count(F.lit(1)).alias("_rk_rows"))
+    offsets = counts.select(KEY, SLICE, F.sum("_rk_rows").over(_earlier_slices()).alias("_rk_before"))
     place = F.row_number().over(Window.partitionBy(SLICE, KEY).orderBy(*order)).cast("long")
     ranked = rows.withColumn(out, place).join(F.broadcast(offsets), [KEY, SLICE], "left")
     return ranked.withColumn(out, F.col(out) + F.coalesce("_rk_before", F.lit(0))).drop(KEY, SLICE, "_rk_before")
+
+
+def least_before(
+    df: DataFrame, key: str, order: list[Column], value: str, out: str = "least", partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: the least ``value`` among the earlier rows with the same ``key``, NULL for the first.
+
+    ``order`` is as for ``rank_in_groups``.
+    """
+    rows, crossing = _slices(df, key, order, partitions)
+    lows = rows.join(F.broadcast(crossing), KEY).groupBy(KEY, SLICE).agg(F.min(value).alias("_rk_low"))
+    carried = lows.select(KEY, SLICE, F.min("_rk_low").over(_earlier_slices()).alias("_rk_before"))
+    above = Window.partitionBy(SLICE, KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn(out, F.min(value).over(above)).join(F.broadcast(carried), [KEY, SLICE], "left")
+    return found.withColumn(out, F.least(out, "_rk_before")).drop(KEY, SLICE, "_rk_before")

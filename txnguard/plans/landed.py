@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnguard.functions import payload as P
+from txnguard.functions import rules as R
+from txnguard.operators import compaction as C
 from txnguard.operators import gate as G
 from txnguard.operators import landed as L
+from txnguard.operators import runs as RN
 from txnguard.session import new_job_dir, use_utc
 from txnguard.sources.batch import FILE_POSITION, read_table, with_file_position
+from txnguard.sources.sinks import publish_split, read_published_counts
 from txnguard.sources.topic import keyed_messages, write_to_topic
+from txnguard.sources.versions import TableSet, staged
 
 TABLE = "landed_events"
 TIES = ["kafka_partition", "kafka_offset"]
@@ -22,14 +29,14 @@ def landed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
 
 
-def gate_landed(df: DataFrame) -> DataFrame:
+def gate_landed(df: DataFrame, allowed: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Gate typed landed rows on the text form of each value; time orders duplicates.
 
     ``df`` must come straight from a file scan: rows landed twice at the same
     position are told apart by their file position.
     """
     positioned = with_file_position(df)
-    return G.annotate(positioned, tie_break=TIES + list(FILE_POSITION), unique_order=True).drop(*FILE_POSITION)
+    return G.annotate(positioned, tie_break=TIES + list(FILE_POSITION), unique_order=True, allowed=allowed).drop(*FILE_POSITION)
 
 
 def landed_annotated(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,23 +84,83 @@ def approx_lag_quantiles_by_source(spark: SparkSession, folder: str) -> DataFram
     return L.lag_quantiles_by_source(landed(spark, folder))
 
 
-def rewrite_history(spark: SparkSession, history_path: str) -> None:
-    """Replace a stored landed history with its deduplicated form in one overwrite.
+HISTORY = "landed"
+
+
+def dedupe_landed_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Put the landed history without repeats in place of the stored one, and read it back.
+
+    ``root`` is the folder of a table set whose table ``landed`` is the stored history. Where
+    it holds none yet, the history is taken from ``folder``. Readers see the old history or
+    the new one, never a part.
+    """
+    tables = TableSet(spark, root or new_job_dir(spark, "history"))
+    history = tables.read(HISTORY) if tables.exists() else landed(spark, folder)
+    with tables.replace() as new:
+        L.dedupe_history(history).write.parquet(f"{new}/{HISTORY}")
+    return tables.read(HISTORY)
+
+
+def compact_landed_by_day(spark: SparkSession, folder: str, rows_per_file: int = 1_000_000, root: str | None = None) -> DataFrame:
+    """Rewrite the landed history into few files for each landing day, and describe the new table.
 
-    The result is checkpointed to the shared checkpoint folder first, which cuts
-    its lineage from the files about to be replaced.
+    ``root`` as in ``dedupe_landed_history``. The new table takes the old one's place only once
+    it is known to hold the same rows, each as often.
     """
-    deduped = L.dedupe_history(spark.read.parquet(history_path)).checkpoint(eager=True)
-    deduped.write.mode("overwrite").parquet(history_path)
+    use_utc(spark)
+    tables = TableSet(spark, root or new_job_dir(spark, "compacted"))
+    history = tables.read(HISTORY) if tables.exists() else landed(spark, folder)
+    history = history.select(*(c for c in history.columns if c != C.DAY))
+    with tables.replace() as new:
+        C.write_by_day(history, f"{new}/{HISTORY}", "kafka_timestamp", rows_per_file)
+        C.check_same_rows(history, spark.read.parquet(f"{new}/{HISTORY}").drop(C.DAY))
+    return C.days_and_files(tables.read(HISTORY))
+
 
+def gate_landed_curated_history(
+    spark: SparkSession, folder: str, snapshots: str | None = None, run_dates: list[date] | None = None
+) -> DataFrame:
+    """Reject share and number of accepted rows at every landing run, one run for each UTC day.
 
-def dedupe_landed_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
-    """Store the landed history in a working folder, rewrite it deduplicated, and read it back."""
-    path = history_path or f"{new_job_dir(spark, 'history')}/landed"
-    if history_path is None:
-        landed(spark, folder).write.parquet(path)
-    rewrite_history(spark, path)
-    return spark.read.parquet(path)
+    The rows that a run accepts are stored under ``run_date=<day>`` in ``snapshots``. With
+    ``run_dates`` only the snapshots of those days are written again.
+    """
+    runs = RN.accepted_runs(with_file_position(landed(spark, folder)), TIES + list(FILE_POSITION))
+    with staged(runs.drop(*FILE_POSITION), "runs") as rows:
+        RN.write_snapshots(rows, snapshots or new_job_dir(spark, "snapshots"), run_dates)
+        report = RN.run_report(rows).collect()  # one row for each day
+    return spark.createDataFrame(report, RN.REPORT_SCHEMA)
+
+
+def replace_gated_history(
+    spark: SparkSession,
+    folder: str,
+    add: dict[str, list[str]] | None = None,
+    remove: dict[str, list[str]] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Gate the landed history anew under changed lists of allowed values, and replace both its tables in one step.
+
+    The history is first published under the present lists. The first attempt to replace it
+    breaks off between its two writes, to show that readers keep the published pair; the
+    second completes. Outcomes are counted as read after each. By default the status
+    'CANCELLED' becomes allowed.
+    """
+    history, tables = landed(spark, folder), TableSet(spark, root or new_job_dir(spark, "gated"))
+    lists = R.changed_lists({"status": ["CANCELLED"]} if add is None and remove is None else add, remove)
+    publish_split(gate_landed(history), tables)
+    readings = {"published": read_published_counts(tables).collect()}  # one row for each outcome
+    changed = gate_landed(history, allowed=lists)
+    try:
+        with tables.replace() as new:
+            G.valid_from_annotated(changed).write.parquet(f"{new}/accepted")
+            raise InterruptedError("broken off before the rejected rows")
+    except InterruptedError:
+        readings["broken"] = read_published_counts(tables).collect()
+    publish_split(changed, tables)
+    readings["replaced"] = read_published_counts(tables).collect()
+    rows = [(reading, r.outcome, r.n) for reading, counts in readings.items() for r in counts]
+    return spark.createDataFrame(rows, "reading string, outcome string, n long")
 
 
 def encoded_payloads(df: DataFrame) -> DataFrame:
