@@ -13,12 +13,14 @@ from txnguard.operators import gate as G
 from txnguard.operators import profiles as PR
 from txnguard.operators import reports as RP
 from txnguard.operators.curated import curated_rows, merge_into_curated
+from txnguard.operators.deliveries import load_once, recover_blocked
 from txnguard.operators.ranking import rank_in_groups
 from txnguard.plans.landed import landed_annotated
 from txnguard.session import new_job_dir, use_utc
 from txnguard.sources.batch import FILE_POSITION, read_inbound, with_file_position
-from txnguard.sources.sinks import read_split_counts, write_split
+from txnguard.sources.sinks import publish_split, read_split_counts, write_split
 from txnguard.sources.topic import keyed_messages, write_to_topic
+from txnguard.sources.versions import TableSet, staged
 
 TABLE = "txn_batch"
 TIES = ["load_id", "line_no"]
@@ -304,6 +306,33 @@ def publish_valid_events(
     return messages
 
 
+def load_files_once(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the files that were not loaded before, and return the ledger of all deliveries.
+
+    ``root`` is the folder of a table set with the tables ``accepted``, ``rejected`` and ``ledger``.
+    """
+    tables = TableSet(spark, root or new_job_dir(spark, "loads"))
+    return load_once(with_file_position(inbound(spark, folder)), tables, TIES + list(FILE_POSITION))
+
+
+def recover_blocked_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Good transactions rejected only because a faulty line with their event id came first.
+
+    They are added to the table ``accepted`` of the table set ``root``, which is first filled by
+    the gate where it holds nothing; those it has already are not added again.
+    """
+    gated, tables = annotated(spark, folder), TableSet(spark, root or new_job_dir(spark, "recovered"))
+    if not tables.exists():
+        publish_split(gated, tables)
+    recovered = recover_blocked(gated)
+    with staged(recovered, "recovered") as rows:
+        new_rows = rows.drop("blocked_by").join(tables.read("accepted").select("event_id"), "event_id", "left_anti")
+        if not new_rows.isEmpty():
+            with tables.append() as new:
+                new_rows.write.parquet(f"{new}/accepted")
+    return recovered
+
+
 def merge_batch_into_curated(spark: SparkSession, folder: str, curated_path: str | None = None) -> DataFrame:
     """Seed a curated table from landed history, merge the accepted batch into it, read it back."""
     path = curated_path or f"{new_job_dir(spark, 'curated')}/events"

@@ -91,3 +91,11 @@ def stream_gate_per_microbatch(spark: SparkSession, folder: str, job: str | None
         J.BATCH_COLUMN, F.col("reason_code").alias("outcome")
     )
     return valid.unionByName(rejected).groupBy(J.BATCH_COLUMN, "outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stream_gate_with_state(spark: SparkSession, folder: str, job: str | None = None, delay: str = "30 days") -> DataFrame:
+    """Stream the message table through the gate with remembered event ids, and read both sinks back."""
+    job = job or new_job_dir(spark, "gate-with-state")
+    J.run_to_end(J.gate_with_memory_stream(_source(spark, folder), f"{job}/accepted", f"{job}/rejected", f"{job}/checkpoint", delay))
+    accepted, rejected = (spark.read.parquet(f"{job}/{sink}").drop(J.BATCH_COLUMN) for sink in ("accepted", "rejected"))
+    return accepted.unionByName(rejected)

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from txnguard import schema as S
 from txnguard.functions import payload as P
+from txnguard.functions import rules as R
 from txnguard.operators import anomalies as A
 from txnguard.operators import gate as G
 from txnguard.operators import landed as L
 from txnguard.operators import messages as M
 from txnguard.operators import reports as RP
-from txnguard.plans.landed import gate_landed
+from txnguard.operators.combined import control_totals, gate_together
+from txnguard.plans.inbound import inbound
+from txnguard.plans.landed import gate_landed, landed
 from txnguard.session import new_job_dir, use_utc
-from txnguard.sources.batch import read_table
-from txnguard.sources.topic import message_stream
+from txnguard.sources.batch import FILE_POSITION, read_table, with_file_position
+from txnguard.sources.sinks import publish_split
+from txnguard.sources.topic import message_stream, write_to_topics
+from txnguard.sources.versions import TableSet
 from txnguard.streaming.jobs import land_stream, run_to_end
 
 TABLE = "txn_messages"
@@ -167,8 +172,76 @@ def ingest_then_gate(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     job = new_job_dir(spark, "ingest")
     run_to_end(land_stream(message_stream(spark, folder), f"{job}/landed", f"{job}/checkpoint"))
-    landed = spark.read.parquet(f"{job}/landed")
-    return G.outcome_counts(gate_landed(landed))
+    return G.outcome_counts(gate_landed(spark.read.parquet(f"{job}/landed")))
+
+
+def gate_rule_change_impact(
+    spark: SparkSession, folder: str, add: dict[str, list[str]] | None = None, remove: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """How many messages would move from one outcome to another if the lists of allowed values changed.
+
+    ``add`` and ``remove`` map event_type, source or status to values; by default the status
+    'CANCELLED' is added and nothing else changed.
+    """
+    changed = R.changed_lists({"status": ["CANCELLED"]} if add is None and remove is None else add, remove)
+    pairs = G.compare_outcomes(
+        decoded_with(messages(spark, folder)), {"outcome_before": None, "outcome_after": changed}, tie_break=TIES, unique_order=True
+    )
+    return pairs.groupBy("outcome_before", "outcome_after").agg(F.count("*").alias("n"))
+
+
+def republish_clean_topic(
+    spark: SparkSession, folder: str, servers: str | None = None, clean: str = "txn.clean", dead_letter: str = "txn.dead-letter"
+) -> DataFrame:
+    """Every message as it goes out again: accepted ones cleaned, the others unchanged with their reason.
+
+    When ``servers`` is given, accepted messages are sent to the topic ``clean`` and the others
+    to ``dead_letter``, with their first place and their reason as headers.
+    """
+    gated = gate_messages(messages(spark, folder), key=F.col("key"), value=F.col("value"))
+    payload = P.encode_event(
+        F.coalesce("schema_version", F.lit("1.0")),
+        F.col("event_id"),
+        F.col("event_type"),
+        P.iso_micros(R.ts_value(F.col("event_ts"))),
+        F.col("source"),
+        F.col("account_id"),
+        F.col("amount").try_cast(S.AMOUNT_TYPE).cast("string"),
+        F.col("status"),
+    )
+    accepted = F.col("reason_code").isNull()
+    out = gated.select(
+        *TIES,
+        F.when(accepted, "clean").otherwise("dead_letter").alias("target"),
+        F.when(accepted, P.utf8_bytes(F.col("account_id"))).otherwise(F.col("key")).alias("key"),
+        F.when(accepted, P.utf8_bytes(payload)).otherwise(F.col("value")).alias("value"),
+        "reason_code",
+        "reason_detail",
+    )
+    if servers:
+        attached = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in (*TIES, "reason_code", "reason_detail")]
+        topic = F.when(F.col("target") == "clean", clean).otherwise(dead_letter)
+        write_to_topics(out.select(topic.alias("topic"), "key", "value", F.array(*attached).alias("headers")), servers)
+    return out
+
+
+def curate_all_inputs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Gate landed history, topic messages and inbound files as one set, and count outcomes for each.
+
+    The table set ``root`` gets the tables ``accepted`` (no event id twice) and ``rejected``, both
+    with the rows' origin, in place of those it has.
+    """
+    history, files = (with_file_position(df) for df in (landed(spark, folder), inbound(spark, folder)))
+    gated = gate_together(
+        {
+            "history": (history, [*TIES, *FILE_POSITION]),
+            "topic": (decoded_with(messages(spark, folder)), TIES),
+            "file": (files, ["load_id", "line_no", *FILE_POSITION]),
+        }
+    )
+    tables = TableSet(spark, root or new_job_dir(spark, "curated-inputs"))
+    publish_split(gated.drop("place"), tables)
+    return control_totals(tables.read("accepted"), tables.read("rejected"))
 
 
 # ---- the same results stated in plain SQL ----------------------------------

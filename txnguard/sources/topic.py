@@ -80,3 +80,13 @@ def stream_to_topic(messages: DataFrame, servers: str, topic: str, checkpoint: s
         .option("checkpointLocation", checkpoint)
         .start()
     )
+
+
+def write_to_topics(messages: DataFrame, servers: str) -> None:
+    """Publish a batch frame whose column ``topic`` says where each message goes.
+
+    ``headers``, where there is such a column, is sent along (an array of ``key`` and binary ``value``).
+    """
+    columns = [c for c in ("topic", "key", "value", "headers") if c in messages.columns]
+    writer = messages.select(*columns).write.format("kafka").option("kafka.bootstrap.servers", servers)
+    writer.option("includeHeaders", "headers" in columns).save()

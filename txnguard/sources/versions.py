@@ -72,11 +72,11 @@ class TableSet:
         return self._latest()[0] > 0
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of ``table`` in all folders that count; ``schema`` is needed before the first commit."""
-        folders = self._latest()[1]
+        """Rows of ``table`` in all folders that count; ``schema`` is needed while none has it."""
+        folders = [f for f in self._latest()[1] if self._files().exists(self._path(f"{f}/{table}"))]
         if not folders:
             if schema is None:
-                raise FileNotFoundError(f"nothing committed in {self.root}")
+                raise FileNotFoundError(f"no table {table} committed in {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*(f"{self.root}/{f}/{table}" for f in folders))

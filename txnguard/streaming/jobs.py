@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnguard import schema as S
 from txnguard.functions import payload as P
 from txnguard.functions import rules as R
 from txnguard.functions.normalize import cleaned_columns
 from txnguard.operators import gate as G
 from txnguard.operators.messages import decode_messages, land_messages
 from txnguard.sources.sinks import write_split
+from txnguard.sources.versions import staged
+from txnguard.streaming.memory import flag_later_arrivals
 
 BATCH_COLUMN = "batch_id"
 
@@ -237,6 +240,52 @@ def gate_per_batch_stream(
     return _start(writer, available_now, processing_time)
 
 
+def gate_with_memory_stream(
+    messages: DataFrame,
+    accepted_path: str,
+    rejected_path: str,
+    checkpoint: str,
+    delay: str = "30 days",
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Judge every message by all eight rules as it arrives; an event id counts as seen in later micro-batches too.
+
+    Of all messages with an event id the first to arrive is no duplicate, all others are. A
+    message's time is its event time, or its broker time if that is earlier or the event time
+    can't be read. An id may pass again once all its times lie more than ``delay`` behind the
+    greatest time seen; late messages are judged like others.
+
+    Both folders get a ``batch_id=<n>`` folder for each micro-batch, which a replay overwrites.
+    """
+    decoded = messages.select(
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        "timestamp",
+        P.decode_strings(F.col("value")).alias("_p"),
+    ).select("kafka_partition", "kafka_offset", "timestamp", *(F.col(f"_p.{f}").alias(f) for f in S.PAYLOAD_FIELDS))
+    checked = G.annotate(decoded, duplicates=False)
+    event_id = F.when(R.id_ok(F.col("event_id")), F.col("event_id"))
+    time = F.least(R.ts_value(F.col("event_ts")), F.col("timestamp"))
+    flagged = flag_later_arrivals(checked, event_id, time, delay, flag="_later").drop("timestamp")
+    code, repeated, detail = R.duplicate_rule(F.col("_later"))
+    judged = flagged.withColumns(
+        {
+            "reason_code": F.coalesce("reason_code", F.when(repeated, F.lit(code))),
+            "reason_detail": F.coalesce("reason_detail", F.when(repeated, detail)),
+        }
+    ).drop("_later")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Staged once between the two writes: reading the batch twice would run its state twice.
+        with staged(batch, "gated-batch") as rows:
+            for path, kept in ((accepted_path, "reason_code is null"), (rejected_path, "reason_code is not null")):
+                rows.where(kept).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+    writer = judged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time)
+
+
 def run_to_end(queries) -> None:
     """Block until bounded queries finish; re-raise the first failure."""
     for q in queries if isinstance(queries, (list, tuple)) else [queries]:
