@@ -174,3 +174,29 @@ def test_typed_decoding_is_strict(spark):
     rows = M.decode_messages(frame(spark, values), typed=True).orderBy("kafka_offset").collect()
     assert all(r[f] is None for r in rows[:6] for f in S.PAYLOAD_FIELDS)
     assert rows[6].amount == Decimal("1000.00") and rows[6].event_id == "7.10"
+
+
+def test_only_one_whole_object_is_decoded(spark):
+    joined = ['{"amount":"1.00"} trailing', '{"amount":"1.00"}],[{"amount":"2.00"}', '{"amount":"1.00"},{"amount":"2.00"}',
+              '{"amount":"1.00"}],[{"a":1}],[{"b":2}', '[{"amount":"1.00"}]', '{"amount":"1.00"}{"amount":"1.00"}']
+    assert shapes(spark, joined) == ["malformed"] * 4 + ["array", "malformed"]
+    for typed in (False, True):
+        assert all(r.amount is None for r in M.decode_messages(frame(spark, joined), typed=typed).collect())
+    whole = ['{"amount":"1.00","x":[1,[2]]}', ' {"amount":"1.00","x":"]"} \n']
+    for typed in (False, True):
+        assert [str(r.amount) for r in M.decode_messages(frame(spark, whole), typed=typed).collect()] == ["1.00"] * 2
+
+
+def test_numbers_of_inner_objects_stay_as_they_are(spark):
+    values = ['{"source":{"amount":5.5},"amount":5.10}', '{"amount":5.10,"source":{"amount":5.5,"x":{"status":7}}}',
+              '{"amount":5.10,"x":"{","source":{"amount":5.5},"y":"}"}', '{"x":{"amount":1},"amount": 7.00 }']
+    got = M.decode_messages(frame(spark, values)).orderBy("kafka_offset").collect()
+    assert [r.amount for r in got] == ["5.10", "5.10", "5.10", "7.00"]
+    assert [r.source for r in got] == ['{"amount":5.5}', '{"amount":5.5,"x":{"status":7}}', '{"amount":5.5}', None]
+
+
+def test_typed_times_need_a_zone(spark):
+    times = ["2026-03-01T01:02:03", "2026-03-01 01:02", "2026-03-01T01:02:03Z", "2026-03-01T03:02:03+02", "2026-03-01", "2026-03-01T01:02:03.5-0100"]
+    got = M.decode_messages(frame(spark, [payload(event_ts=t) for t in times]), typed=True).orderBy("kafka_offset")
+    assert [r.t for r in got.select(F.date_format("event_ts", "dd HH:mm:ss").alias("t")).collect()] == [
+        None, None, "01 01:02:03", "01 01:02:03", "01 00:00:00", "01 02:02:03"]

@@ -38,8 +38,14 @@ def text(value: Column) -> Column:
 
 
 def is_one_value(body: Column) -> Column:
-    """Whether a text is one complete JSON value, with nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    """Whether a text is one complete JSON value, with nothing after it.
+
+    Inside an array it must be the only entry. A text with a bracket could close that array
+    itself and open another; then it must also be the first of two entries.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    first = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(alone & (~F.contains(body, F.lit("]")) | first), F.lit(False))
 
 
 def shape(value: Column, keys: Column | None = None) -> Column:
@@ -70,9 +76,16 @@ def shape(value: Column, keys: Column | None = None) -> Column:
     )
 
 
+# What may follow a value of the outermost object up to its end: plain text, strings, and whole objects up to three deep.
+_TEXT = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+_REST = rf"(?:{_TEXT}|\{{(?:{_TEXT}|\{{(?:{_TEXT}|\{{(?:{_TEXT})*+\}})*+\}})*+\}})*+\}}\s*\z"
+
+
 def _quote_numbers(t: Column, fields) -> Column:
-    """Put quotes around bare numbers under these keys, which keeps their digits as sent."""
-    return F.regexp_replace(t, rf'("(?:{"|".join(fields)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}}])', '$1"$2"')
+    """Put quotes around bare numbers under these keys of the outermost object, which keeps their digits as sent."""
+    number = rf'("(?:{"|".join(fields)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}}])'
+    nested = t.rlike(r"\{[^{]*+\{")
+    return F.when(nested, F.regexp_replace(t, rf"{number}(?={_REST})", '$1"$2"')).otherwise(F.regexp_replace(t, number, '$1"$2"'))
 
 
 def iso_time(t: Column) -> Column:
@@ -80,11 +93,17 @@ def iso_time(t: Column) -> Column:
     return F.when(t.rlike(ISO_DATETIME_PATTERN), F.regexp_replace(t, r"^(.{10})[Tt ]", "$1T").try_cast("timestamp"))
 
 
+def zoned_time(t: Column) -> Column:
+    """The same, but a time of day needs a zone."""
+    return F.when(t.rlike(r"^.{10}\z|(?:[Zz]|[+-][0-9]{2}(?::?[0-9]{2})?)\z"), iso_time(t))
+
+
 def decode_typed(value: Column) -> Column:
     """Struct of the eight fields with a timestamp and a decimal amount; what cannot be read is NULL.
 
     A repeated key takes its last value, readable or not. Amounts may hold commas and
-    are rounded half up to cents. Times are ISO 8601 text or whole epoch seconds.
+    are rounded half up to cents. Times are ISO 8601 text with a zone, bare dates or whole
+    epoch seconds.
     """
     t = text(value)
     json = F.when(is_one_value(t), _quote_numbers(t, [f for f in S.PAYLOAD_FIELDS if f != "event_ts"])).otherwise(F.lit(""))
@@ -95,7 +114,7 @@ def decode_typed(value: Column) -> Column:
         seconds = F.try_variant_get(ts, "$", "long")
         read = {
             "amount": F.when(plain.rlike(NUMERIC_PATTERN), plain.try_cast(S.AMOUNT_TYPE)),
-            "event_ts": F.when(F.schema_of_variant(ts) == "STRING", iso_time(F.try_variant_get(ts, "$", "string"))).when(
+            "event_ts": F.when(F.schema_of_variant(ts) == "STRING", zoned_time(F.try_variant_get(ts, "$", "string"))).when(
                 (F.schema_of_variant(ts) == "BIGINT") & seconds.between(*EPOCH_SECONDS), F.timestamp_seconds(seconds)
             ),
         }
@@ -107,7 +126,8 @@ def decode_typed(value: Column) -> Column:
 
 def decode_strings(value: Column) -> Column:
     """Struct of the eight fields, all text: strings as sent, other JSON values as JSON text."""
-    return F.from_json(_quote_numbers(text(value), S.PAYLOAD_FIELDS), S.STRING_PAYLOAD_SCHEMA)
+    t = text(value)
+    return F.from_json(F.when(is_one_value(t), _quote_numbers(t, S.PAYLOAD_FIELDS)).otherwise(F.lit("")), S.STRING_PAYLOAD_SCHEMA)
 
 
 def decode_variants(value: Column) -> Column:
