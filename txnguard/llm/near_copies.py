@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnguard.llm.components import connected_components
@@ -16,8 +16,6 @@ from txnguard.llm.words import PLAIN_WORDS, Slice, mix, slices, window_hashes
 _STEP = np.uint64(0xD1B54A32D192ED03)
 #: Registers per 64-bit word of a sketch, which keeps two bits of each register.
 PER_WORD = 32
-#: Texts of one bucket that a task compares with the bucket's hubs.
-BLOCK = 1_000
 
 
 def shingles(s: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,9 +110,8 @@ def _similar(size: int, threshold: float):
                 sides.append(sets)
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)])
             total = np.array([len(x) + len(y) for x, y in zip(*sides)])
-            similar = common >= threshold * (total - common) - 1e-9
-            names = ["a", "b", "root_a", "root_b"]
-            yield pa.RecordBatch.from_arrays([*(b[name] for name in names), pa.array(similar, pa.bool_())], [*names, "similar"])
+            similar = pa.array(common >= threshold * (total - common) - 1e-9, pa.bool_())
+            yield b.select(["a", "b"]).filter(similar)
 
     return compare
 
@@ -140,10 +137,10 @@ def near_copies(
     Signatures give each distinct shingle the same weight, so a block that one text repeats
     often does not part it from its like. Texts that agree in all ``rows`` of a
     band share a bucket. In a bucket, all texts are compared with its hub, the text with
-    most company over all bands. While a bucket holds texts of several classes, further
-    hubs, eight times as many each time, are compared with the texts of other classes. It
-    is done when no two of its texts are in different classes without having been compared.
-    Sketches of the signatures rule out clearly unlike pairs before texts are fetched.
+    most company over all bands; sketches of the signatures rule out clearly unlike pairs
+    before texts are fetched. Texts of buckets that then still hold several classes are
+    compared with all texts of other classes that share one of their rarest shingles, which
+    every similar pair does.
 
     Null and blank texts are copies of each other. A null id is never a class id unless
     all ids of the class are null. Rows that repeat an id are one document.
@@ -210,28 +207,17 @@ def _roots(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float,
     wanted = checkpointed(texts.join(nodes.select("node", "row"), "row").groupBy("node").agg(F.first("text").alias("text")))
 
     top = members.join(nodes.select("node", "company"), "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
-    open_ = members.join(top, "bucket").select("bucket", "texts", "node", (F.col("node") == F.col("top.node")).alias("hub"))
-    # ``fresh`` texts have not been a hub of their bucket.
-    open_ = checkpointed(open_.join(nodes.drop("row", "company"), "node").withColumns({"root": F.col("node"), "fresh": F.lit(True)}))
-    roots, unlike, more = None, None, 1
-    while True:
-        compared = _compare(open_, wanted, unlike, shingle, threshold, registers)
-        moved = connected_components(compared.where("similar").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        roots = moved if roots is None else stored(_follow(roots, moved).unionByName(moved), "near-copies")
-        differing = compared.where("not similar").select("a", "b")
-        unlike = differing if unlike is None else unlike.union(differing)
-
-        now = _follow(open_, moved).withColumn("fresh", F.col("fresh") & ~F.col("hub")).drop("hub")
-        classes = now.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.count_if("fresh").alias("fresh"))
-        # Once all texts outside the largest class have been hubs, all pairs of different classes are compared.
-        left = classes.groupBy("bucket").agg(F.max(F.struct("size", "root", "fresh")).alias("main"), F.sum("fresh").alias("fresh"))
-        left = left.select("bucket", F.col("main.root").alias("main"), (F.col("fresh") - F.col("main.fresh")).alias("left")).where("left > 0")
-        more *= 8
-        draw = F.pmod(F.xxhash64("node", "bucket", F.lit(more)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        hub = F.col("fresh") & (F.col("root") != F.col("main")) & (draw * F.col("left") < more)
-        open_ = stored(now.join(left, "bucket").withColumn("hub", hub).drop("main", "left"), "near-copies")
-        if open_.isEmpty():
-            return roots
+    placed = members.join(top, "bucket").select("bucket", "node", F.col("top.node").alias("hub"))
+    roots = connected_components(_similar_pairs(_with_hubs(placed, nodes, threshold, registers), wanted, shingle, threshold))
+
+    # Texts of buckets that still hold several classes are compared wherever they can be similar.
+    now = _follow(members.select("bucket", "node", F.col("node").alias("root")), roots)
+    mixed = now.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    left = checkpointed(now.join(mixed, "bucket").select("node", "root").distinct())
+    links = _similar_pairs(_sharing_rare_shingles(left, wanted, shingle, threshold), wanted, shingle, threshold)
+    placed_links = _follow(_follow(links.select(F.col("a").alias("root"), "b"), roots).select(F.col("root").alias("a"), F.col("b").alias("root")), roots)
+    moved = connected_components(placed_links.select("a", F.col("root").alias("b")))
+    return stored(_follow(roots, moved).unionByName(moved.join(roots, "node", "left_anti")), "near-copies")
 
 
 def _follow(placed: DataFrame, moved: DataFrame) -> DataFrame:
@@ -240,25 +226,66 @@ def _follow(placed: DataFrame, moved: DataFrame) -> DataFrame:
     return placed.join(moved, "root", "left").withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
-def _compare(open_: DataFrame, wanted: DataFrame, unlike: DataFrame | None, shingle: int, threshold: float, registers: int) -> DataFrame:
-    """Compare each bucket's hubs with its texts of other classes, leaving out the ``unlike`` pairs."""
-    blocks = F.ceil(F.col("texts") / BLOCK)
-    hubs = open_.where("hub").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
-        *(F.col(c).alias(f"hub_{c}") for c in ("node", "root", *sketch_columns(registers))),
-    )
-    pairs = open_.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).join(hubs, ["bucket", "block"])
-    pairs = pairs.where((F.col("root") != F.col("hub_root")) & _may_be_similar(registers, threshold))
-    first = F.col("node") < F.col("hub_node")
-    pairs = pairs.select(
-        F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"),
-        F.when(first, F.col("root")).otherwise(F.col("hub_root")).alias("root_a"),
-        F.when(first, F.col("hub_root")).otherwise(F.col("root")).alias("root_b"),
-    ).distinct()
-    if unlike is not None:
-        pairs = pairs.join(unlike, ["a", "b"], "left_anti")
+def _with_hubs(placed: DataFrame, nodes: DataFrame, threshold: float, registers: int) -> DataFrame:
+    """Each text with the hubs of its buckets, but for clearly unlike pairs."""
+    pairs = placed.where("node <> hub").select("node", "hub").distinct()
+    sketches = sketch_columns(registers)
+    hubs = nodes.select(F.col("node").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in sketches))
+    pairs = pairs.join(nodes.select("node", *sketches), "node").join(hubs, "hub").where(_may_be_similar(registers, threshold))
+    return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
+def _all_shingles(size: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            nodes = b["node"].to_numpy()
+            for s in slices(b["text"], PLAIN_WORDS):
+                docs, codes = shingles(s, size)
+                n = np.bincount(docs, minlength=len(s.counts))
+                yield pa.RecordBatch.from_pydict({"node": nodes[s.first + docs], "n": n[docs], "shingle": codes.view(np.int64)})
+
+    return find
+
+
+def _sharing_rare_shingles(left: DataFrame, wanted: DataFrame, size: int, threshold: float) -> DataFrame:
+    """All pairs of texts of different classes that can reach the similarity.
+
+    Put the n shingles of each text in order, rarest first. Two texts of similarity t share
+    one among the first n - ceil(t n) + 1 of the larger and the first
+    n - ceil(2 t / (1 + t) n) + 1 of the smaller text. What unlike texts have in common is
+    common with others too, so it comes late in that order and brings them together rarely.
+    """
+    found = checkpointed(wanted.join(left, "node").select("node", "text").mapInArrow(_all_shingles(size), "node long, n long, shingle long"))
+    held = found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Shingles of one text come first and join nothing; they only take up places.
+    common = found.join(held, "shingle")
+    in_text = Window.partitionBy("node")
+    place = F.row_number().over(in_text.orderBy("texts", "shingle")) + F.col("n") - F.count("*").over(in_text)
+
+    def first(share: float):
+        return F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1
+
+    rare = common.select("node", "n", "shingle", place.alias("place"), first(2 * threshold / (1 + threshold)).alias("short"), first(threshold).alias("long"))
+    rare = checkpointed(rare.where("place <= long").join(left, "node"))
+    # Of each shingle's texts, those outside its largest class meet all others; that class isn't compared with itself.
+    classes = rare.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    main = classes.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    rare = checkpointed(rare.join(main.select("shingle", F.col("main.root").alias("main")), "shingle"))
+    others = rare.where("root <> main")
+
+    def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+        x, y = larger.alias("x"), smaller.where("place <= short").alias("y")
+        fits = (F.col("x.root") != F.col("y.root")) & (F.col("y.n") <= F.col("x.n")) & (F.col("y.n") >= F.col("x.n") * threshold - 1e-9)
+        pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & fits)
+        return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+    return meet(others, rare).union(meet(rare.where("root = main"), others)).distinct()
+
+
+def _similar_pairs(pairs: DataFrame, wanted: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Those pairs whose texts are similar."""
     return checkpointed(
         pairs.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_similar(shingle, threshold), "a long, b long, root_a long, root_b long, similar boolean")
+        .mapInArrow(_similar(shingle, threshold), "a long, b long")
     )
