@@ -163,8 +163,8 @@ def sample_rejects(rejected: DataFrame, k: int = 20, seed: int = 0) -> DataFrame
     """Up to ``k`` rejects per reason, drawn uniformly without replacement.
 
     Each row gets a pseudo-random score from a hash of the seed and the whole
-    row; the k least scores per reason win. Exact copies share a score and may
-    be drawn together; each is still a separate input row. Spark applies the
+    row; the k least scores per reason win. Rows should differ (by their place in a
+    file, say), since equal rows share a score and are drawn together. Spark applies the
     limit on the map side before the shuffle, so at most k rows per reason and
     task cross the network.
     """

@@ -41,10 +41,11 @@ def annotated(spark: SparkSession, folder: str) -> DataFrame:
     return gate_file_rows(inbound(spark, folder), TIES)
 
 
-def gate_file_rows(df: DataFrame, ties: list[str]) -> DataFrame:
+def gate_file_rows(df: DataFrame, ties: list[str], keep_position: bool = False) -> DataFrame:
     """Gate rows read straight from files, breaking remaining ties by file position."""
     positioned = with_file_position(df)
-    return G.annotate(positioned, tie_break=ties + list(FILE_POSITION), unique_order=True).drop(*FILE_POSITION)
+    gated = G.annotate(positioned, tie_break=ties + list(FILE_POSITION), unique_order=True)
+    return gated if keep_position else gated.drop(*FILE_POSITION)
 
 
 def valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +240,9 @@ def top_rejected_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rejects_per_reason(spark: SparkSession, folder: str, k: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of at most ``k`` rejected lines per reason."""
-    return PR.sample_rejects(G.rejected_from_annotated(annotated(spark, folder)), k=k, seed=seed)
+    # With their place in the file, exact copies are drawn independently.
+    gated = gate_file_rows(inbound(spark, folder), TIES, keep_position=True)
+    return PR.sample_rejects(G.rejected_from_annotated(gated), k=k, seed=seed).drop(*FILE_POSITION)
 
 
 def account_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
