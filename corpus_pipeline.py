@@ -6,7 +6,7 @@ that holds ``documents.parquet`` and, for the first and third stage, ``labels.pa
 ``benchmark.parquet``.
 
 Rows are told apart by id and text, so null and repeated ids do no harm. Stages pack a row's
-own columns into one, so no column name can clash. Empty tables stay empty.
+own columns into one, so their names can't clash with the operators' own. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -59,8 +59,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``training_shard`` (0 to 15), of near equal bytes; repeats share a shard."""
-    rows = _packed(docs)
+    """The documents with ``training_shard`` (0 to 15), of near equal bytes; repeats share a shard.
+
+    A column of that name that the documents have already is replaced.
+    """
+    rows = _packed(docs.drop("training_shard"))
     shards = shard_by_size(rows, id_col="row").groupBy("row").agg(F.min("shard").alias("training_shard"))
     return rows.join(shards, "row").select("doc.*", "training_shard")
 
