@@ -98,20 +98,23 @@ def _signatures(size: int, bands: int, rows: int):
     return sign
 
 
+def _sets(column: pa.Array, size: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    sets: list[np.ndarray] = []
+    for s in slices(column, PLAIN_WORDS):
+        docs, codes = shingles(s, size)
+        sets += np.split(codes, np.searchsorted(docs, np.arange(1, len(s.counts))))
+    return sets
+
+
 def _similar(size: int, threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sets: list[np.ndarray] = []
-                for s in slices(b[name], PLAIN_WORDS):
-                    docs, codes = shingles(s, size)
-                    sets += np.split(codes, np.searchsorted(docs, np.arange(1, len(s.counts))))
-                sides.append(sets)
+            sides = [_sets(b[name], size) for name in ("text_a", "text_b")]
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)])
             total = np.array([len(x) + len(y) for x, y in zip(*sides)])
-            similar = pa.array(common >= threshold * (total - common) - 1e-9, pa.bool_())
-            yield b.select(["a", "b"]).filter(similar)
+            similar = common >= threshold * (total - common) - 1e-9
+            yield pa.RecordBatch.from_arrays([b["a"], b["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
     return compare
 
@@ -140,7 +143,8 @@ def near_copies(
     most company over all bands; sketches of the signatures rule out clearly unlike pairs
     before texts are fetched. Texts of buckets that then still hold several classes are
     compared with all texts of other classes that share one of their rarest shingles, which
-    every similar pair does.
+    every similar pair does, unless what both have in common with the middle of their crowd
+    rules it out.
 
     Null and blank texts are copies of each other. A null id is never a class id unless
     all ids of the class are null. Rows that repeat an id are one document.
@@ -208,15 +212,32 @@ def _roots(texts: DataFrame, signed: DataFrame, shingle: int, threshold: float,
 
     top = members.join(nodes.select("node", "company"), "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("top"))
     placed = members.join(top, "bucket").select("bucket", "node", F.col("top.node").alias("hub"))
-    roots = connected_components(_similar_pairs(_with_hubs(placed, nodes, threshold, registers), wanted, shingle, threshold))
+    compared = _compare(_with_hubs(placed, nodes, threshold, registers), wanted, shingle, threshold)
+    roots = connected_components(compared.where("similar"))
 
     # Texts of buckets that still hold several classes are compared wherever they can be similar.
     now = _follow(members.select("bucket", "node", F.col("node").alias("root")), roots)
     mixed = now.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    left = checkpointed(now.join(mixed, "bucket").select("node", "root").distinct())
-    links = _similar_pairs(_sharing_rare_shingles(left, wanted, shingle, threshold), wanted, shingle, threshold)
-    placed_links = _follow(_follow(links.select(F.col("a").alias("root"), "b"), roots).select(F.col("root").alias("a"), F.col("b").alias("root")), roots)
-    moved = connected_components(placed_links.select("a", F.col("root").alias("b")))
+    pivots = _pivots(placed, nodes)
+    left = checkpointed(now.join(mixed, "bucket").select("node").distinct().join(pivots, "node"))
+    rare = checkpointed(_follow(_rare_shingles(left, wanted, shingle, threshold).withColumn("root", F.col("node")), roots))
+    pairs = _within_crowds(rare, threshold).union(_across_crowds(rare, threshold)).distinct()
+    return _merge(roots, _compare(pairs, wanted, shingle, threshold).where("similar"))
+
+
+def _pivots(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each text the best connected text of its surroundings, its ``pivot``: the top hub of its buckets, or that one's."""
+    hubs = placed.join(nodes.select(F.col("node").alias("hub"), "company"), "hub")
+    own = checkpointed(hubs.groupBy("node").agg(F.max(F.struct("company", "hub")).alias("top")).select("node", F.col("top.hub").alias("pivot")))
+    further = own.select(F.col("node").alias("pivot"), F.col("pivot").alias("further"))
+    return own.join(further, "pivot").select("node", F.col("further").alias("pivot"))
+
+
+def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after linking texts ``a`` and ``b``."""
+    ends = _follow(links.select(F.col("a").alias("root"), "b"), roots)
+    ends = _follow(ends.select(F.col("root").alias("a"), F.col("b").alias("root")), roots)
+    moved = connected_components(ends.select("a", F.col("root").alias("b")))
     return stored(_follow(roots, moved).unionByName(moved.join(roots, "node", "left_anti")), "near-copies")
 
 
@@ -235,57 +256,91 @@ def _with_hubs(placed: DataFrame, nodes: DataFrame, threshold: float, registers:
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
-def _all_shingles(size: int):
+def _split_shingles(size: int):
+    """The shingles of each text, and whether its pivot has them."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            nodes = b["node"].to_numpy()
-            for s in slices(b["text"], PLAIN_WORDS):
-                docs, codes = shingles(s, size)
-                n = np.bincount(docs, minlength=len(s.counts))
-                yield pa.RecordBatch.from_pydict({"node": nodes[s.first + docs], "n": n[docs], "shingle": codes.view(np.int64)})
+            for i in range(len(b)):  # one text at a time, so memory follows the longest
+                (x,), (p,) = (_sets(b[name].slice(i, 1), size) for name in ("text", "pivot_text"))
+                own = np.isin(x, p, assume_unique=True, invert=True)
+                one = np.ones(len(x), np.int64)
+                yield pa.RecordBatch.from_pydict({
+                    "node": one * b["node"][i].as_py(), "pivot": one * b["pivot"][i].as_py(), "n": one * len(x),
+                    "common": one * int((~own).sum()), "shingle": x.view(np.int64), "own": own,
+                })
 
     return find
 
 
-def _sharing_rare_shingles(left: DataFrame, wanted: DataFrame, size: int, threshold: float) -> DataFrame:
-    """All pairs of texts of different classes that can reach the similarity.
+def _rare_shingles(left: DataFrame, wanted: DataFrame, size: int, threshold: float) -> DataFrame:
+    """The shingles of each text by which all pairs that reach the similarity can be found.
 
-    Put the n shingles of each text in order, rarest first. Two texts of similarity t share
-    one among the first n - ceil(t n) + 1 of the larger and the first
-    n - ceil(2 t / (1 + t) n) + 1 of the smaller text. What unlike texts have in common is
-    common with others too, so it comes late in that order and brings them together rarely.
+    Put the n shingles of each text in an order that holds for all texts. Two texts of
+    similarity t share one among the first n - ceil(t n) + 1 of the larger and the first
+    n - ceil(2 t / (1 + t) n) + 1 of the smaller text. There are two orders: rarest first
+    (``long`` and ``short`` say whether a shingle is among the first), and for texts of one
+    pivot (``crowd_long``, ``crowd_short``) those that the pivot lacks before those it has.
     """
-    found = checkpointed(wanted.join(left, "node").select("node", "text").mapInArrow(_all_shingles(size), "node long, n long, shingle long"))
-    held = found.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    texts = wanted.join(left, "node").join(wanted.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    kind = "node long, pivot long, n long, common long, shingle long, own boolean"
+    found = checkpointed(texts.select("node", "pivot", "text", "pivot_text").mapInArrow(_split_shingles(size), kind))
+    in_crowd = found.groupBy("shingle", "pivot").agg(F.count("*").alias("crowd"))
+    held = in_crowd.groupBy("shingle").agg(F.sum("crowd").alias("texts")).where("texts > 1")
     # Shingles of one text come first and join nothing; they only take up places.
-    common = found.join(held, "shingle")
+    common = found.join(in_crowd.join(held, "shingle"), ["shingle", "pivot"])
     in_text = Window.partitionBy("node")
-    place = F.row_number().over(in_text.orderBy("texts", "shingle")) + F.col("n") - F.count("*").over(in_text)
+    before = F.col("n") - F.count("*").over(in_text)
+    orders = {"": in_text.orderBy("texts", "shingle"), "crowd_": in_text.orderBy(F.col("crowd") > 1, F.desc("own"), "crowd", "shingle")}
+    shares = {"long": threshold, "short": 2 * threshold / (1 + threshold)}
+    placed = common.withColumns({f"{o}place": F.row_number().over(w) + before for o, w in orders.items()})
+    early = {f"{o}{k}": F.col(f"{o}place") <= F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1 for o in orders for k, share in shares.items()}
+    return placed.withColumns(early).where("long or crowd_long").drop("texts", "crowd", "place", "crowd_place")
+
 
-    def first(share: float):
-        return F.col("n") - F.ceil(F.col("n") * share - 1e-9) + 1
+def _meet(rare: DataFrame, keys: list[str], order: str, threshold: float, more: Column) -> DataFrame:
+    """Pairs of texts of different classes that share a shingle among the first of an order, and satisfy ``more``.
+
+    Of the texts that share ``keys``, those outside the largest class meet all others; that
+    class isn't compared with itself.
+    """
+    rare = rare.where(f"{order}long")
+    classes = rare.groupBy(*keys, "root").agg(F.count("*").alias("size"))
+    main = classes.groupBy(*keys).agg(F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    rare = checkpointed(rare.join(main.select(*keys, F.col("main.root").alias("main")), keys))
+    fits = (F.col("x.root") != F.col("y.root")) & (F.col("y.n") <= F.col("x.n")) & (F.col("y.n") >= F.col("x.n") * threshold - 1e-9) & more
+    for k in keys:
+        fits &= F.col(f"x.{k}") == F.col(f"y.{k}")
+
+    def pairs(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+        met = larger.alias("x").join(smaller.where(f"{order}short").alias("y"), fits)
+        return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
-    rare = common.select("node", "n", "shingle", place.alias("place"), first(2 * threshold / (1 + threshold)).alias("short"), first(threshold).alias("long"))
-    rare = checkpointed(rare.where("place <= long").join(left, "node"))
-    # Of each shingle's texts, those outside its largest class meet all others; that class isn't compared with itself.
-    classes = rare.groupBy("shingle", "root").agg(F.count("*").alias("size"))
-    main = classes.groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    rare = checkpointed(rare.join(main.select("shingle", F.col("main.root").alias("main")), "shingle"))
     others = rare.where("root <> main")
+    return pairs(others, rare).union(pairs(rare.where("root = main"), others))
+
+
+def _within_crowds(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of one pivot that can be similar.
+
+    Either they share a shingle that the pivot lacks, and meet there; or all they share is the
+    pivot's, so no more than the lesser of them has in common with it. Texts that are too far
+    from the middle of their crowd thus meet their own like only.
+    """
+    most = F.least("x.common", "y.common")
+    enough = most >= threshold * (F.col("x.n") + F.col("y.n") - most) - 1e-9
+    return _meet(rare, ["pivot", "shingle"], "crowd_", threshold, F.col("x.own") | enough)
 
-    def meet(larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        x, y = larger.alias("x"), smaller.where("place <= short").alias("y")
-        fits = (F.col("x.root") != F.col("y.root")) & (F.col("y.n") <= F.col("x.n")) & (F.col("y.n") >= F.col("x.n") * threshold - 1e-9)
-        pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & fits)
-        return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
-    return meet(others, rare).union(meet(rare.where("root = main"), others)).distinct()
+def _across_crowds(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different pivots that can be similar."""
+    return _meet(rare, ["shingle"], "", threshold, F.col("x.pivot") != F.col("y.pivot"))
 
 
-def _similar_pairs(pairs: DataFrame, wanted: DataFrame, shingle: int, threshold: float) -> DataFrame:
-    """Those pairs whose texts are similar."""
+def _compare(pairs: DataFrame, wanted: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Whether the texts of each pair are similar."""
     return checkpointed(
         pairs.join(wanted.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(wanted.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_similar(shingle, threshold), "a long, b long")
+        .mapInArrow(_similar(shingle, threshold), "a long, b long, similar boolean")
     )
