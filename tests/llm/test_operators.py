@@ -74,6 +74,7 @@ def test_passages(spark, odd, block_words):
 def test_repeated_passages(spark, odd, window):
     # Whole texts again under later and earlier ids; that of id 9 is only shared by its copies.
     copies_of = [(30, ODD_ROWS[0][1], "a"), (31, ODD_ROWS[6][1], "a"), (-1, ODD_ROWS[-1][1], "a"), (32, ODD_ROWS[7][1], "a")]
+    copies_of += [(33, "\x00 a\x00b " + passage(0, 70), "a")]  # made up: controls belong to words
     rows = ODD_ROWS + copies_of
     docs = odd.unionByName(spark.createDataFrame(copies_of, "doc_id long, text string, source string"), allowMissingColumns=True)
 
