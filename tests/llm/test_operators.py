@@ -164,6 +164,38 @@ def test_surrogates_keep_kind_form_and_identity(spark, odd):
     assert re.fullmatch(r"ip (?!10\.1\.2\.3)\d+\.\d+\.\d+\.\d+, version 1\.2\.3", got[3]) and got[4] is None and got[5] == ""
 
 
+def test_surrogates_leave_no_part_of_a_person_or_secret(spark, odd):
+    # All personal data here is made up.
+    texts = {
+        "John Smith and Mary Jones": "John Smith Mary Jones",
+        "Julia Keller came. Keller said no, so Julia's friend left": "Julia Keller",
+        "Prof. Dr. Hans O'Neill-Braun, John F. Ng and Anna Maria Li": "Hans Neill Braun John Ng Anna Maria Li",
+        "token=dGhpcyBpcyBub3Q password: 'Tr0ub4dor' api_key = \"zz-Q1\" secret=hunterhunter": "dGhpcyBpcyBub3Q Tr0ub4dor hunterhunter",
+        "pay DE89 3704 0044 0532 0130 00 or DE89370400440532013000": "3704 0532 DE89370400440532013000",
+        f"{'a' * 90}@example.com -x@exämple.com {'0f' * 90}": f"{'a' * 90} exämple {'0f' * 90}",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(rows, "made-up key").collect()}
+    for i, private in enumerate(texts.values()):
+        assert not [w for w in private.split() if re.search(rf"(?<!\w){w}(?!\w)", got[i])], got[i]
+    given, family, again, friend = re.fullmatch(r"(\w+) (\w+) came\. (\w+) said no, so (\w+)'s friend left", got[1]).groups()
+    assert (given, family) == (friend, again)
+    spaced, plain = re.fullmatch(r"pay (DE\d\d(?: \d{4}){4} \d\d) or (DE\d{20})", got[4]).groups()
+    assert spaced.replace(" ", "") == plain
+    calm = spark.createDataFrame([(1, "The secret: patience. On Monday The Times wrote of New York.")], "doc_id int, text string")
+    assert surrogates.replace_personal_data(calm, "k").first().n_entities == 0
+
+
+def test_given_names_need_the_key(spark):
+    for names in surrogates.GIVEN_NAMES.values():
+        first, second = (
+            spark.range(1).select(surrogates._next_names(names, key).alias("m")).first().m for key in ("one key", "another")
+        )
+        assert set(first) == set(first.values()) == set(names) and all(a != b for a, b in first.items())
+        steps = {(names.index(b) - names.index(a)) % len(names) for a, b in first.items()}
+        assert len(steps) > 5 and first != second
+
+
 def test_surrogates_never_clash(spark, odd):
     entities = spark.range(3000).select(F.lit("number").alias("kind"), F.format_string("1%03d", F.col("id") % 900).alias("plain")).distinct()
     got = surrogates.surrogate_table(entities.where("plain < '1400'"), "k").toPandas()

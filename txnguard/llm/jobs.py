@@ -79,8 +79,8 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(_read(spark, folder, "documents"))
 
 
-def replace_private_details(spark: SparkSession, folder: str, key: str = "rotate-this-key") -> DataFrame:
-    """Documents with personal data replaced by surrogates; pass a secret ``key`` in production."""
+def replace_private_details(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Documents with personal data replaced by surrogates, which only holders of the secret ``key`` can redo."""
     return replace_personal_data(_read(spark, folder, "documents"), key)
 
 
