@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -149,6 +150,30 @@ def test_components_follow_long_paths(spark, odd):
     assert got == {i: 0 for i in range(1, 31)} | {101: 100, 102: 100} | {k: v for k, v in got.items() if k == v}
 
 
+def test_licences_of_like_wording_are_told_apart(spark, odd):
+    def wrapped(text, mark):
+        return "\n".join(mark + line for part in text.split("\n") for line in textwrap.wrap(part, 60) or [""])
+
+    def gnu(name, version):
+        return (
+            "Copyright (C) 2001 A. Maker\n\nThis program is free software; you can redistribute it and/or modify it under the terms of "
+            f"the GNU {name} Public License as published by the Free Software Foundation; either version {version} of the License, or "
+            f"(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful."
+        )
+
+    first, second, third = licenses._BSD, licenses._BSD_CONDITIONS, licenses._NO_ENDORSEMENT
+    headers = {
+        "GPL-2.0": gnu("General", "2"), "GPL-3.0": gnu("General", "3"), "LGPL-2.1": gnu("Lesser General", "2.1"),
+        "LGPL-3.0": gnu("Lesser General", "3"), "AGPL-3.0": gnu("Affero General", "3"), "MIT": licenses._MIT, "Apache-2.0": licenses._APACHE,
+        "BSD-2-Clause": f"{first}\n\n{second}", "BSD-3-Clause": f"{first}\n\n{second}\n\n{third}",
+    }
+    rows = [(f"{k}/{i}", wrapped(t, mark) + "\n\nint main() {}") for k, t in headers.items() for i, mark in enumerate(("", " * ", "# "))]
+    rows += [("BSD-2-Clause/one", first + second), ("BSD-3-Clause/one", first + second + third), ("GPL-2.0/tag", "// SPDX-License-Identifier: GPL-2.0")]
+    rows += [("GPL-3.0/COPYING", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nEveryone is permitted to copy"), ("GPL-3.0/x/y.c", "int x;")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_surrogates_keep_kind_form_and_identity(spark, odd):
     # All personal data here is made up.
     texts = ["Mail Ann.B@Mail.example.com or ann.b@mail.example.com", "card 4111 1111 1111 1111, 4111111111111111",
