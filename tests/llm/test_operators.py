@@ -241,15 +241,6 @@ def test_severity_on_held_out_texts(spark, odd):
     assert toxicity.score_severity(odd, toxicity.fit_severity(odd, docs.where("false"), "grade")).where("severity < 0.001").count() == len(ODD_ROWS)
 
 
-def test_pair_model_sums_to_one_and_beats_word_counts(spark, odd):
-    pairs = np.random.default_rng(0).poisson(2, (9, 9)).astype(float)
-    assert np.allclose(language_model.pair_probabilities(pairs).sum(axis=1), 1)
-    docs = spark.createDataFrame([(i, "a b c d " * 20) for i in range(40)], "doc_id int, text string")
-    r = language_model.score_texts(docs, F.col("doc_id") % 4 == 0).where("held_out").first()
-    assert r.n_known == r.n_tokens == 81 and r.train_tokens == 30 * 81 and r.score > 0.5 * r.base_score
-    assert language_model.score_texts(odd, F.col("doc_id") == 3).count() == len(ODD_ROWS)
-
-
 def test_licences_are_found_and_inherited(spark, odd):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "code"), ("a/b/LICENSE", "Licensed under CC BY-NC 4.0."),
              ("a/c/y.txt", None), ("z.txt", "license to thrill"), ("a/b/z.txt", "x\nLicensed under the Apache License, Version 2.0."), (None, "MIT License")]

@@ -3,82 +3,146 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.llm.words import LOWER_WORDS, slices
+from txnguard.llm.stored import checkpointed, stored
+from txnguard.llm.words import LOWER_WORDS, Slice, mix, slices
 
+#: Code of the end of a text, which is also the context of the next text's first word.
+END = np.uint64(1)
+STRENGTH = 1.0
 
-def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that each dish's customers take when they are seated afresh.
 
-    ``pull`` is the weight of opening a new table for the dish. Customers sit down one
-    at a time at first, then in groups of an eighth of those seated.
+def seat(
+    customers: np.ndarray, others: np.ndarray, share: np.ndarray, discount: float, rng: np.random.Generator
+) -> np.ndarray:
+    """Tables that each dish's customers take when they sit down again, one after the other.
+
+    ``others`` are the restaurant's tables of other dishes, ``share`` is the dish's
+    probability in the parent. Between two new tables the chance of the next one falls
+    with every customer, as in draws whose chance is itself beta-distributed; so the number
+    of customers until then is drawn at once, and the work grows with tables, not customers.
     """
     tables = np.minimum(customers, 1).astype(np.float64)
     at = np.flatnonzero(customers > 1)
-    seated = np.ones(len(at), np.int64)
+    seated = np.ones(len(at))
     while len(at):
-        group = np.minimum(customers[at] - seated, np.maximum(1, seated // 8))
-        chance = pull[at] / (pull[at] + np.maximum(seated - discount * tables[at], 1e-9))
-        tables[at] += rng.binomial(group, chance)
-        seated = seated + group
-        more = seated < customers[at]
+        opening = (STRENGTH + discount * (others[at] + tables[at])) * share[at]
+        chance = np.clip(rng.beta(opening, seated - discount * tables[at]), 1e-300, 1 - 1e-16)
+        seated = seated + np.maximum(1, np.ceil(rng.standard_exponential(len(at)) / -np.log1p(-chance)))
+        more = seated <= customers[at]
         at, seated = at[more], seated[more]
+        tables[at] += 1
     return tables
 
 
-def pair_probabilities(
-    pairs: np.ndarray, discount: float = 0.75, strength: float = 1.0, sweeps: int = 12, burn_in: int = 4, seed: int = 5
-) -> np.ndarray:
-    """P(dish | context) from a matrix of pair counts (a row per context).
+def _seated(key: str, customers: str, others: Column, share: Column, discount: float, sweep: int) -> Column:
+    """Column of freshly drawn tables; equal batches of rows get equal draws."""
+
+    @F.pandas_udf("double")
+    def draw(key: pd.Series, customers: pd.Series, others: pd.Series, share: pd.Series) -> pd.Series:
+        seed = int(np.bitwise_xor.reduce(key.to_numpy(np.int64).view(np.uint64)))
+        rng = np.random.default_rng([sweep, seed])
+        return pd.Series(seat(customers.to_numpy(), others.to_numpy(), share.to_numpy(), discount, rng))
+
+    return draw(key, customers, others, share)
+
+
+def _discount(ones: int | None, twos: int | None) -> float:
+    """Usual estimate from how many things were seen once and twice."""
+    return float(np.clip((ones or 0) / max(1, (ones or 0) + 2 * (twos or 0)), 0.05, 0.95))
+
+
+def pair_probabilities(pairs: DataFrame, sweeps: int = 8, burn_in: int = 4) -> DataFrame:
+    """Probability of each word after its context, with the word's own ``count``.
 
-    One restaurant per context; all share the root restaurant as parent, whose customers
-    are their tables. Each Gibbs sweep seats every restaurant anew given the others, and
-    the predictive probabilities after ``burn_in`` sweeps are averaged.
+    ``pairs`` has one row per ``pair`` of ``context`` and ``word`` with its training count
+    ``n`` (0 for pairs to score only), and keeps its other columns.
+
+    Every context has a restaurant; all share the root restaurant as parent, whose
+    customers are their tables. Each Gibbs sweep seats all restaurants anew given the
+    root, then the root given their tables; predictive probabilities after ``burn_in``
+    sweeps are averaged. A pair seen once always has one table, so sweeps move only the
+    pairs seen more often. One more word stands for all that training lacks.
     """
-    rng = np.random.default_rng(seed)
-    size = pairs.shape[1]
-    context, dish = np.nonzero(pairs)
-    customers = pairs[context, dish].astype(np.int64)
-    total = pairs.sum(axis=1)
-    root = np.full(size, 1 / size)
-    tables, root_tables = np.ones(len(customers)), np.ones(size)
-    average = np.zeros(pairs.shape)
+    trained = pairs.where("n > 0")
+    words = checkpointed(
+        trained.groupBy("word").agg(
+            F.sum("n").alias("count"), F.count_if(F.col("n") == 1).alias("singles"), F.count("*").alias("sent")
+        ).withColumns({"root_tables": F.lit(1.0), "shares": F.array().cast("array<double>")})
+    )
+    contexts = checkpointed(
+        trained.groupBy("context").agg(F.sum("n").alias("customers"), F.count_if(F.col("n") == 1).alias("singles"))
+    )
+    discount = _discount(*trained.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    root_discount = _discount(*words.agg(F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first())
+    flat = 1 / (words.count() + 1)
+
+    def with_shares(words: DataFrame) -> tuple[DataFrame, float, float]:
+        sent, tables = (x or 0.0 for x in words.agg(F.sum("sent"), F.sum("root_tables")).first())
+        new = (STRENGTH + root_discount * tables) * flat
+        share = (F.col("sent") - root_discount * F.col("root_tables") + new) / (STRENGTH + sent)
+        return words.withColumn("share", share), new / (STRENGTH + sent), tables
+
+    moving = pairs.where("n > 1").join(contexts.select("context", "singles"), "context").withColumns(
+        {"tables": F.lit(1.0), "kept": F.array().cast("array<double>")}
+    )
+    words, _, root_tables = with_shares(words)
+    unseen = []
     for sweep in range(sweeps):
-        opened = np.bincount(context, tables, len(pairs))
-        tables = seat(customers, (strength + discount * opened)[context] * root[dish], discount, rng)
-        sent = np.bincount(dish, tables, size).astype(np.int64)
-        root_tables = seat(sent, np.full(size, (strength + discount * root_tables.sum()) / size), discount, rng)
-        root = (sent - discount * root_tables + (strength + discount * root_tables.sum()) / size) / (strength + sent.sum())
-        if sweep >= burn_in:
-            opened = np.bincount(context, tables, len(pairs))
-            now = ((strength + discount * opened) / (strength + total))[:, None] * root
-            now[context, dish] += (customers - discount * tables) / (strength + total)[context]
-            average += now / (sweeps - burn_in)
-    return average
-
-
-def _dishes(codes: np.ndarray, counts: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, context and dish of every token, ends included.
-
-    Frequent words are dishes of their own; then come "another word" and the end. A
-    text's first context is the number of the end.
-    """
-    other, end = len(frequent), len(frequent) + 1
-    at = np.minimum(np.searchsorted(frequent, codes), max(other - 1, 0))
-    words = np.where(frequent[at] == codes, at, other) if other else np.zeros(len(codes), np.int64)
-    bounds = np.cumsum(counts)
-    dish = np.insert(words, bounds, end)
-    context = np.concatenate([[end], dish[:-1]]) if len(dish) else dish
-    return np.repeat(np.arange(len(counts)), counts + 1), context, dish
+        keep = sweep >= burn_in
+        opened = moving.groupBy("context").agg((F.sum("tables") + F.first("singles")).alias("opened"))
+        others = F.col("opened") - F.col("tables")
+        moving = moving.join(opened, "context").join(words.select("word", "share"), "word").withColumn(
+            "tables", _seated("pair", "n", others, F.col("share"), discount, sweep)
+        ).drop("opened", "share")
+        moving = checkpointed(moving.withColumn("kept", F.array_append("kept", F.col("tables"))) if keep else moving)
+
+        sent = F.col("singles") + F.coalesce("moved", F.lit(0.0))
+        words = words.drop("sent", "share").join(moving.groupBy("word").agg(F.sum("tables").alias("moved")), "word", "left")
+        words = words.withColumn("sent", sent).drop("moved").withColumn(
+            "root_tables", _seated("word", "sent", root_tables - F.col("root_tables"), F.lit(flat), root_discount, sweep)
+        )
+        words, new_word, root_tables = with_shares(checkpointed(words))
+        if keep:
+            words = words.withColumn("shares", F.array_append("shares", F.col("share")))
+            unseen.append(new_word)
+
+    at = range(len(unseen))
+    opened = moving.groupBy("context").agg(F.array(*(F.sum(F.get("kept", F.lit(i))) for i in at)).alias("opened"))
+    contexts = contexts.join(opened, "context", "left").withColumnRenamed("singles", "context_singles")
+    still = pairs.where("n < 2").withColumn("kept", F.array_repeat(F.col("n").cast("double"), len(unseen)))
+    zero = F.lit(0.0)
+
+    def probability(i: int) -> Column:
+        tables = F.coalesce("context_singles", zero) + F.coalesce(F.get("opened", F.lit(i)), zero)
+        share = F.coalesce(F.get("shares", F.lit(i)), F.lit(unseen[i]))
+        own = F.col("n") - discount * F.get("kept", F.lit(i))
+        return (own + (STRENGTH + discount * tables) * share) / (STRENGTH + F.coalesce("customers", zero))
+
+    return (
+        moving.select(*still.columns).union(still)
+        .join(contexts, "context", "left").join(words.select("word", "count", "shares"), "word", "left")
+        .select(*pairs.columns, F.coalesce("count", F.lit(0)).alias("count"), (reduce(add, map(probability, at)) / len(unseen)).alias("probability"))
+    )
+
+
+def _tokens(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, context, word and pair code of every token, ends included."""
+    words = np.insert(s.codes, s.bounds[1:], END)
+    contexts = np.concatenate([[END], words[:-1]])
+    return np.repeat(np.arange(len(s.counts)), s.counts + 1), contexts, words, mix(mix(contexts) + words)
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 1_000
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", common_pairs: int = 1_000_000
 ) -> DataFrame:
     """Log10 probability of every text, learned from the documents where ``held_out`` is false.
 
@@ -87,12 +151,9 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` (add-one word frequencies), ``score`` (the
     model) and ``perplexity`` per token.
 
-    The model draws the next word's dish from the restaurant of the word before it. The
-    ``frequent_words`` most frequent words are dishes and contexts of their own, so pair
-    counts are bounded; all other words share one dish, and are told apart by a
-    Pitman-Yor restaurant over the whole training vocabulary, which Spark keeps as a table
-    and joins by word. With its flat base each word there fills a single table, so its
-    seating needs no sampling. One more word stands for all unseen ones.
+    Every word is a context and a dish of its own. Scores of up to ``common_pairs`` of the
+    most common word pairs are sent to all tasks; those of the others are joined by pair.
+    The number changes what is shuffled, not the result.
 
     A null or empty text is one end. Repeated rows get equal results.
     """
@@ -101,95 +162,94 @@ def score_texts(
         F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"),
     )
-    training = rows.where(~F.col("held_out")).select("text")
-    counts = training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
-    ends = training.count()
-    totals = counts.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    n_train, vocabulary = (totals[0] or 0) + ends, totals[1] + (ends > 0)
-    discount = float(np.clip(totals[2] / max(1, totals[2] + 2 * totals[3]), 0.05, 0.95))
-
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent_words).toPandas()
-    known = top["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    frequent, times = known[order], top["count"].to_numpy(np.int64)[order]
-    size = len(frequent) + 2
-    cells = training.mapInArrow(_pair_counter(frequent), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size)
-    pairs[cells["cell"].to_numpy(np.int64)] = cells["n"]
-    model = np.log10(pair_probabilities(pairs.reshape(size, size)))
-
-    rare_types, rare_tokens = totals[1] - len(frequent), (totals[0] or 0) - int(times.sum())
-    sent = docs.sparkSession.sparkContext.broadcast((frequent, np.log10(times + 1), model, float(np.log10(ends + 1))))
+    pairs = stored(
+        rows.select("text", "held_out").mapInArrow(_count_pairs, "pair long, context long, word long, seen long, n long")
+        .groupBy("pair").agg(F.first("context").alias("context"), F.first("word").alias("word"), F.sum("seen").alias("seen"), F.sum("n").alias("n")),
+        "word-pairs",
+    )
+    n_train, = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
+    vocabulary = pairs.where("n > 0").select("word").distinct().count()
+    scores = stored(
+        pair_probabilities(pairs).select("pair", "seen", "count", F.log10("probability").alias("score")), "pair-scores"
+    )
+
+    # Pairs are common from the least power of two that no more than common_pairs of them reach.
+    level = F.floor(F.log2("seen")).cast("int")
+    sizes = dict(scores.groupBy(level).count().collect())
+    least = max(sizes, default=0) + 1
+    while least and sum(n for size, n in sizes.items() if size >= least - 1) <= common_pairs:
+        least -= 1
+    common = scores.where(F.col("seen") >= 2**least).select("pair", "count", "score").toArrow()
+    codes = common["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    sent = docs.sparkSession.sparkContext.broadcast(
+        (codes[order], common["count"].to_numpy()[order], common["score"].to_numpy()[order])
+    )
+
     parts = rows.mapInArrow(
-        _frequent_part(sent, ends > 0), f"id {rows.schema['id'].dataType.simpleString()}, row long, held_out boolean, tokens long, known long, base double, score double"
+        _common_part(sent), f"id {rows.schema['id'].dataType.simpleString()}, row long, held_out boolean, tokens long, known long, base double, score double"
     )
-    count = F.coalesce("count", F.lit(0))
-    new_word = (1 + discount * rare_types) / (rare_types + 1)
-    among_rare = (F.greatest(count - discount, F.lit(0.0)) + new_word) / (1 + rare_tokens)
-    rare = (
-        rows.select("row", "text").mapInArrow(_rare_words(sent), "row long, word long, n int, words int")
-        .join(counts, "word", "left").groupBy("row")
+    rest = (
+        rows.select("row", "text").mapInArrow(_other_pairs(sent), "row long, pair long, n int, pairs int")
+        .join(scores.where(F.col("seen") < 2**least), "pair").groupBy("row")
         .agg(
-            F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("n") * F.log10(count + 1)).alias("rare_base"),
-            F.sum(F.col("n") * F.log10(among_rare)).alias("rare_score"),
-            # Repeated rows share a row number; each of them adds its words once.
-            (F.sum("n") / F.first("words")).alias("copies"),
+            F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rest_known"),
+            F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rest_base"),
+            F.sum(F.col("n") * F.col("score")).alias("rest_score"),
+            # Repeated rows share a row number; each of them adds its pairs once.
+            (F.sum("n") / F.first("pairs")).alias("copies"),
         )
     )
     zero = F.lit(0.0)
-    joined = parts.join(rare, "row", "left")
-    score = F.col("score") + F.coalesce(F.col("rare_score") / F.col("copies"), zero)
+    joined = parts.join(rest, "row", "left")
+    score = F.col("score") + F.coalesce(F.col("rest_score") / F.col("copies"), zero)
     return joined.select(
         F.col("id").alias(id_col),
         "held_out",
         F.col("tokens").alias("n_tokens"),
-        (F.col("known") + F.coalesce(F.round(F.col("rare_known") / F.col("copies")).cast("long"), F.lit(0))).alias("n_known"),
+        (F.col("known") + F.coalesce(F.round(F.col("rest_known") / F.col("copies")).cast("long"), F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce(F.col("rare_base") / F.col("copies"), zero) - F.col("tokens") * float(np.log10(n_train + vocabulary + 1))).alias("base_score"),
+        (F.col("base") + F.coalesce(F.col("rest_base") / F.col("copies"), zero) - F.col("tokens") * float(np.log10(n_train + vocabulary + 1))).alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("tokens")).alias("perplexity"),
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each pair in a slice of texts, in all of them and in those to learn from."""
     for b in batches:
-        found = [np.unique(s.codes, return_counts=True) for s in slices(b["text"], LOWER_WORDS)]
-        if found:
-            words, place = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([c for _, c in found]), len(words)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
-
-
-def _pair_counter(frequent: np.ndarray):
-    size = len(frequent) + 2
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(size * size, np.int64)
-        for b in batches:
-            for s in slices(b["text"], LOWER_WORDS):
-                _, context, dish = _dishes(s.codes, s.counts, frequent)
-                cells += np.bincount(context * size + dish, minlength=size * size)
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_pydict({"cell": used, "n": cells[used]})
-
-    return count
-
-
-def _frequent_part(sent, ends_known: bool):
-    """Token counts, and what frequent words, ends and the choice of dishes add to the scores."""
+        learned = ~b["held_out"].to_numpy(zero_copy_only=False)
+        for s in slices(b["text"], LOWER_WORDS):
+            text, contexts, words, pairs = _tokens(s)
+            codes, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "pair": codes.view(np.int64), "context": contexts[first].view(np.int64), "word": words[first].view(np.int64),
+                "seen": np.bincount(place), "n": np.bincount(place, learned[s.first + text]).astype(np.int64),
+            })
+
+
+def _find(common: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each pair among the common ones, and whether it is one of them."""
+    if not len(common):
+        return np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
+    at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
+    return at, common[at] == pairs
+
+
+def _common_part(sent):
+    """Token counts of each text, and what common pairs add to its scores."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, log_times, model, log_ends = sent.value
-        other = len(frequent)
-        base = np.concatenate([log_times, [0.0, log_ends]])
+        common, counts, scores = sent.value
+        log_counts = np.log10(counts + 1)
         for b in batches:
             for s in slices(b["text"], LOWER_WORDS):
                 n = len(s.counts)
-                docs, context, dish = _dishes(s.codes, s.counts, frequent)
-                known = (dish < other) | ((dish == other + 1) & ends_known)
+                text, _, _, pairs = _tokens(s)
+                at, found = _find(common, pairs)
+                text, at = text[found], at[found]
                 columns = [
-                    s.counts + 1, np.bincount(docs, known, n).astype(np.int64),
-                    np.bincount(docs, base[dish], n), np.bincount(docs, model[context, dish], n),
+                    s.counts + 1, np.bincount(text, counts[at] > 0, n).astype(np.int64),
+                    np.bincount(text, log_counts[at], n).astype(float), np.bincount(text, scores[at], n).astype(float),
                 ]
                 kept = [b[name].slice(s.first, n) for name in ("id", "row", "held_out")]
                 yield pa.RecordBatch.from_arrays(
@@ -199,22 +259,23 @@ def _frequent_part(sent, ends_known: bool):
     return score
 
 
-def _rare_words(sent):
+def _other_pairs(sent):
+    """The other pairs of each text, with how often it holds each and how many it holds in all."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = sent.value[0]
+        common = sent.value[0]
         for b in batches:
             rows = b["row"].to_numpy()
             for s in slices(b["text"], LOWER_WORDS):
-                at = np.minimum(np.searchsorted(frequent, s.codes), max(len(frequent) - 1, 0))
-                rare = np.flatnonzero(frequent[at] != s.codes) if len(frequent) else np.arange(len(s.codes))
-                docs, codes = s.docs[rare], s.codes[rare]
-                order = np.lexsort((codes, docs))
-                docs, codes = docs[order], codes[order]
-                first = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (codes[1:] != codes[:-1]))[: len(docs)])
+                text, _, _, pairs = _tokens(s)
+                other = ~_find(common, pairs)[1]
+                text, pairs = text[other], pairs[other]
+                order = np.lexsort((pairs, text))
+                text, pairs = text[order], pairs[order]
+                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pairs[1:] != pairs[:-1]))[: len(text)])
                 yield pa.RecordBatch.from_pydict({
-                    "row": rows[s.first + docs[first]], "word": codes[first].view(np.int64),
-                    "n": np.diff(np.append(first, len(docs))).astype(np.int32),
-                    "words": np.bincount(docs, minlength=len(s.counts))[docs[first]].astype(np.int32),
+                    "row": rows[s.first + text[first]], "pair": pairs[first].view(np.int64),
+                    "n": np.diff(np.append(first, len(text))).astype(np.int32),
+                    "pairs": np.bincount(text, minlength=len(s.counts))[text[first]].astype(np.int32),
                 })
 
     return find
