@@ -30,15 +30,22 @@ def test_seating_agrees_with_one_customer_at_a_time():
 
 
 def test_probabilities_after_a_context_add_up_to_one(spark, odd):
-    counts = np.random.default_rng(0).poisson(1.5, (7, 9))
-    rows = [(100 * c + w, c, w, int(counts[c, w]) if c < 7 and w < 9 else 0) for c in range(8) for w in range(10)]
-    pairs = spark.createDataFrame(rows, "pair long, context long, word long, n long")  # context 7 and word 9 are new
-    got = language_model.pair_probabilities(pairs).groupBy("context").agg(F.sum("probability").alias("p")).toPandas()
-    assert len(got) == 8 and np.allclose(got["p"], 1)
+    pairs = np.random.default_rng(0).poisson(1.5, (9, 9))
+    pairs = pairs + pairs.T  # every word is followed as often as it occurs
+    repeated = spark.createDataFrame([(c, w, int(pairs[c, w])) for c in range(9) for w in range(9) if pairs[c, w] > 1], "context long, word long, n long")
+    counts = spark.createDataFrame([(w, int(pairs[w].sum())) for w in range(9)], "word long, count long")
+    model = language_model.seat_restaurants(repeated, counts)
+    words = {r.word: r for r in model.words.collect()}
+    tables = {(r.context, r.word): r.kept for r in model.pairs.collect()}
+    for i, unseen in enumerate(model.unseen):
+        assert sum(r.share[i] for r in words.values()) + unseen == pytest.approx(1)
+        for c in range(9):
+            opened = sum(tables[c, w][i] if pairs[c, w] > 1 else pairs[c, w] for w in range(9))
+            assert opened == words[c].opened[i] and all(1 <= tables[p][i] <= pairs[p] for p in tables)
 
 
-@pytest.mark.parametrize("common_pairs", [0, 100, 1_000_000])
-def test_counts_and_base_scores(odd, common_pairs):
+@pytest.mark.parametrize("common", [0, 100, 1_000_000])
+def test_counts_and_base_scores(odd, common):
     held = {3, 7, 8}
     texts = [(i, re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + ["<end>"]) for i, t, _ in ODD_ROWS]
     seen = Counter(w for i, words in texts if i not in held for w in words)
@@ -47,7 +54,7 @@ def test_counts_and_base_scores(odd, common_pairs):
         (i or 0, i in held, len(words), sum(w in seen for w in words), sum(seen.values()), round(sum(math.log10((seen[w] + 1) / size) for w in words), 6))
         for i, words in texts
     )
-    got = language_model.score_texts(odd, F.col("doc_id").isin(held), common_pairs=common_pairs).toPandas()
+    got = language_model.score_texts(odd, F.col("doc_id").isin(held), common_words=common, common_pairs=common).toPandas()
     assert want == sorted(
         (0 if math.isnan(r.doc_id) else int(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6))
         for r in got.itertuples()
@@ -61,7 +68,7 @@ def test_order_of_rare_words_counts(spark, odd):
     docs += [(900, "ra rb rc rd re"), (901, "re rd rc rb ra"), (902, "w5 w5 w6 w6 w7")]
     frame = spark.createDataFrame(docs, "doc_id int, text string")
     scores = [
-        {r.doc_id: (r.score, r.base_score) for r in language_model.score_texts(frame, F.col("doc_id") >= 900, common_pairs=n).collect()}
+        {r.doc_id: (r.score, r.base_score) for r in language_model.score_texts(frame, F.col("doc_id") >= 900, common_words=n, common_pairs=n).collect()}
         for n in (10, 1_000_000)
     ]
     assert scores[0][900][0] > scores[0][901][0] + 5 and scores[0][900][0] > scores[0][900][1]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnguard.llm.stored import checkpointed, stored
-from txnguard.llm.words import LOWER_WORDS, Slice, mix, slices
+from txnguard.llm.stored import Latest, stored
+from txnguard.llm.words import LOWER_WORDS, Slice, slices
 
 #: Code of the end of a text, which is also the context of the next text's first word.
 END = np.uint64(1)
@@ -43,7 +45,7 @@ def seat(
     return tables
 
 
-def _seated(key: str, customers: str, others: Column, share: Column, discount: float, sweep: int) -> Column:
+def _seated(key: Column, customers: Column, others: Column, share: Column, discount: float, sweep: int) -> Column:
     """Column of freshly drawn tables; equal batches of rows get equal draws."""
 
     @F.pandas_udf("double")
@@ -52,7 +54,7 @@ def _seated(key: str, customers: str, others: Column, share: Column, discount: f
         rng = np.random.default_rng([sweep, seed])
         return pd.Series(seat(customers.to_numpy(), others.to_numpy(), share.to_numpy(), discount, rng))
 
-    return draw(key, customers, others, share)
+    return draw(key, customers.cast("double"), others.cast("double"), share)
 
 
 def _discount(ones: int | None, twos: int | None) -> float:
@@ -60,89 +62,120 @@ def _discount(ones: int | None, twos: int | None) -> float:
     return float(np.clip((ones or 0) / max(1, (ones or 0) + 2 * (twos or 0)), 0.05, 0.95))
 
 
-def pair_probabilities(pairs: DataFrame, sweeps: int = 8, burn_in: int = 4) -> DataFrame:
-    """Probability of each word after its context, with the word's own ``count``.
+@dataclass
+class Restaurants:
+    """Seating of every kept sweep, which gives the probability of any word after any other.
+
+    ``words``: word, count, ``opened`` (tables of its restaurant as a context) and ``share``
+    (its probability in the root), both an array with an entry per kept sweep. ``pairs``:
+    context, word, n and ``kept`` (tables). ``unseen``: share of a word that training lacks.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
+    discount: float
+    unseen: list[float]
 
-    ``pairs`` has one row per ``pair`` of ``context`` and ``word`` with its training count
-    ``n`` (0 for pairs to score only), and keeps its other columns.
 
-    Every context has a restaurant; all share the root restaurant as parent, whose
-    customers are their tables. Each Gibbs sweep seats all restaurants anew given the
-    root, then the root given their tables; predictive probabilities after ``burn_in``
-    sweeps are averaged. A pair seen once always has one table, so sweeps move only the
-    pairs seen more often. One more word stands for all that training lacks.
+def seat_restaurants(repeated: DataFrame, counts: DataFrame, sweeps: int = 8, burn_in: int = 4) -> Restaurants:
+    """Gibbs sweeps over a restaurant per context, whose tables are customers of one shared root.
+
+    ``counts`` has the training ``count`` of every word, ``repeated`` the count ``n`` of
+    every pair (``context``, ``word``) seen more than once. Each sweep seats all
+    restaurants anew given the root, then the root given their tables. A pair seen once
+    always has one table, so those pairs only count as what ``repeated`` leaves of ``counts``.
     """
-    trained = pairs.where("n > 0")
-    words = checkpointed(
-        trained.groupBy("word").agg(
-            F.sum("n").alias("count"), F.count_if(F.col("n") == 1).alias("singles"), F.count("*").alias("sent")
-        ).withColumns({"root_tables": F.lit(1.0), "shares": F.array().cast("array<double>")})
-    )
-    contexts = checkpointed(
-        trained.groupBy("context").agg(F.sum("n").alias("customers"), F.count_if(F.col("n") == 1).alias("singles"))
-    )
-    discount = _discount(*trained.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    by_word = repeated.groupBy("word").agg(F.sum("n").alias("again"), F.count("*").alias("moved"))
+    by_context = repeated.groupBy(F.col("context").alias("word")).agg(F.sum("n").alias("followed"))
+    zero = F.lit(0)
+    latest_words, latest_pairs = Latest("root-restaurant"), Latest("context-restaurants")
+    words = latest_words.replace(counts.join(by_word, "word", "left").join(by_context, "word", "left").select(
+        "word", "count", (F.col("count") - F.coalesce("again", zero)).alias("singles"),
+        (F.col("count") - F.coalesce("followed", zero)).alias("context_singles"),
+        (F.col("count") - F.coalesce("again", zero) + F.coalesce("moved", zero)).cast("double").alias("sent"),
+        F.lit(1.0).alias("root_tables"), F.array().cast("array<double>").alias("share"),
+    ))
+    once, size = words.agg(F.sum("singles"), F.count("*")).first()
+    discount = _discount(once, repeated.where("n = 2").count())
     root_discount = _discount(*words.agg(F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first())
-    flat = 1 / (words.count() + 1)
+    flat = 1 / (size + 1)
 
-    def with_shares(words: DataFrame) -> tuple[DataFrame, float, float]:
+    def root(words: DataFrame) -> tuple[Column, float, float]:
+        """Share of a word now, that of an unseen word, and the root's tables."""
         sent, tables = (x or 0.0 for x in words.agg(F.sum("sent"), F.sum("root_tables")).first())
         new = (STRENGTH + root_discount * tables) * flat
-        share = (F.col("sent") - root_discount * F.col("root_tables") + new) / (STRENGTH + sent)
-        return words.withColumn("share", share), new / (STRENGTH + sent), tables
+        return (F.col("sent") - root_discount * F.col("root_tables") + new) / (STRENGTH + sent), new / (STRENGTH + sent), tables
 
-    moving = pairs.where("n > 1").join(contexts.select("context", "singles"), "context").withColumns(
-        {"tables": F.lit(1.0), "kept": F.array().cast("array<double>")}
-    )
-    words, _, root_tables = with_shares(words)
+    pairs = repeated.select("context", "word", "n", F.lit(1.0).alias("tables"), F.array().cast("array<double>").alias("kept"))
+    share, _, root_tables = root(words)
     unseen = []
     for sweep in range(sweeps):
         keep = sweep >= burn_in
-        opened = moving.groupBy("context").agg((F.sum("tables") + F.first("singles")).alias("opened"))
-        others = F.col("opened") - F.col("tables")
-        moving = moving.join(opened, "context").join(words.select("word", "share"), "word").withColumn(
-            "tables", _seated("pair", "n", others, F.col("share"), discount, sweep)
-        ).drop("opened", "share")
-        moving = checkpointed(moving.withColumn("kept", F.array_append("kept", F.col("tables"))) if keep else moving)
-
-        sent = F.col("singles") + F.coalesce("moved", F.lit(0.0))
-        words = words.drop("sent", "share").join(moving.groupBy("word").agg(F.sum("tables").alias("moved")), "word", "left")
-        words = words.withColumn("sent", sent).drop("moved").withColumn(
-            "root_tables", _seated("word", "sent", root_tables - F.col("root_tables"), F.lit(flat), root_discount, sweep)
+        opened = pairs.groupBy("context").agg(F.sum("tables").alias("opened")).join(
+            words.select(F.col("word").alias("context"), "context_singles"), "context"
+        )
+        others = F.col("opened") + F.col("context_singles") - F.col("tables")
+        seated = _seated(pair_code(F.col("context"), F.col("word")), F.col("n"), others, F.col("now"), discount, sweep)
+        drawn = pairs.join(opened, "context").join(words.select("word", share.alias("now")), "word").select(
+            "context", "word", "n", seated.alias("tables"), "kept"
         )
-        words, new_word, root_tables = with_shares(checkpointed(words))
+        pairs = latest_pairs.replace(drawn.withColumn("kept", F.array_append("kept", F.col("tables"))) if keep else drawn)
+
+        moved = pairs.groupBy("word").agg(F.sum("tables").alias("moved"))
+        words = words.drop("sent").join(moved, "word", "left").withColumn(
+            "sent", F.col("singles") + F.coalesce("moved", F.lit(0.0))
+        ).drop("moved")
+        seated = _seated(F.col("word"), F.col("sent"), root_tables - F.col("root_tables"), F.lit(flat), root_discount, sweep)
+        words = latest_words.replace(words.withColumn("root_tables", seated))
+        share, new_word, root_tables = root(words)
         if keep:
-            words = words.withColumn("shares", F.array_append("shares", F.col("share")))
+            words = words.withColumn("share", F.array_append("share", share))
             unseen.append(new_word)
 
     at = range(len(unseen))
-    opened = moving.groupBy("context").agg(F.array(*(F.sum(F.get("kept", F.lit(i))) for i in at)).alias("opened"))
-    contexts = contexts.join(opened, "context", "left").withColumnRenamed("singles", "context_singles")
-    still = pairs.where("n < 2").withColumn("kept", F.array_repeat(F.col("n").cast("double"), len(unseen)))
+    opened = pairs.groupBy(F.col("context").alias("word")).agg(*(F.sum(F.get("kept", F.lit(i))).alias(f"t{i}") for i in at))
+    words = words.join(opened, "word", "left").select(
+        "word", "count", F.array(*(F.col("context_singles") + F.coalesce(f"t{i}", F.lit(0.0)) for i in at)).alias("opened"), "share"
+    )
+    return Restaurants(stored(words, "word-shares"), pairs, discount, unseen)
+
+
+def pair_code(context, word):
+    """One 64-bit code for two, from columns or arrays."""
+    if isinstance(context, Column):
+        return context.bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
+    return context ^ ((word << np.uint64(1)) | (word >> np.uint64(63)))
+
+
+def probability(own: list[Column], model: Restaurants) -> Column:
+    """Predictive probability averaged over sweeps, from rows with the context's ``followers`` and
+    ``opened`` and the word's ``share``; ``own`` is what the pair's own customers weigh in each sweep."""
     zero = F.lit(0.0)
+    return reduce(add, (
+        (mine + (STRENGTH + model.discount * F.coalesce(F.get("opened", F.lit(i)), zero)) * F.coalesce(F.get("share", F.lit(i)), F.lit(new)))
+        / (STRENGTH + F.coalesce("followers", zero))
+        for i, (mine, new) in enumerate(zip(own, model.unseen))
+    )) / len(model.unseen)
 
-    def probability(i: int) -> Column:
-        tables = F.coalesce("context_singles", zero) + F.coalesce(F.get("opened", F.lit(i)), zero)
-        share = F.coalesce(F.get("shares", F.lit(i)), F.lit(unseen[i]))
-        own = F.col("n") - discount * F.get("kept", F.lit(i))
-        return (own + (STRENGTH + discount * tables) * share) / (STRENGTH + F.coalesce("customers", zero))
 
-    return (
-        moving.select(*still.columns).union(still)
-        .join(contexts, "context", "left").join(words.select("word", "count", "shares"), "word", "left")
-        .select(*pairs.columns, F.coalesce("count", F.lit(0)).alias("count"), (reduce(add, map(probability, at)) / len(unseen)).alias("probability"))
-    )
+def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add what the model knows of each pair's context and word."""
+    contexts = words.select(F.col("word").alias("context"), F.col("count").alias("followers"), "opened")
+    return pairs.join(contexts, "context", "left").join(words.select("word", "count", "share"), "word", "left")
 
 
-def _tokens(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, context, word and pair code of every token, ends included."""
-    words = np.insert(s.codes, s.bounds[1:], END)
-    contexts = np.concatenate([[END], words[:-1]])
-    return np.repeat(np.arange(len(s.counts)), s.counts + 1), contexts, words, mix(mix(contexts) + words)
+def _common_from(df: DataFrame, count: str, limit: int) -> int:
+    """Least power of two that no more than ``limit`` rows reach with their count."""
+    sizes = dict(df.groupBy(F.floor(F.log2(count)).cast("int")).count().collect())
+    level = max(sizes, default=0) + 1
+    while level and sum(n for size, n in sizes.items() if size >= level - 1) <= limit:
+        level -= 1
+    return 2**level
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", common_pairs: int = 1_000_000
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+    common_words: int = 200_000, common_pairs: int = 1_000_000,
 ) -> DataFrame:
     """Log10 probability of every text, learned from the documents where ``held_out`` is false.
 
@@ -151,9 +184,10 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` (add-one word frequencies), ``score`` (the
     model) and ``perplexity`` per token.
 
-    Every word is a context and a dish of its own. Scores of up to ``common_pairs`` of the
-    most common word pairs are sent to all tasks; those of the others are joined by pair.
-    The number changes what is shuffled, not the result.
+    Every word is a context and a dish of its own. A text first counts each pair of words
+    as if only the text itself held it; pairs that training holds more often then add
+    their gain. Up to ``common_words`` and ``common_pairs`` of the most frequent are sent to all
+    tasks and the others joined, so the two numbers change what is shuffled, not the result.
 
     A null or empty text is one end. Repeated rows get equal results.
     """
@@ -162,95 +196,148 @@ def score_texts(
         F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"),
     )
+    counts = stored(
+        rows.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "word long, n long")
+        .groupBy("word").agg(F.sum("n").alias("count")), "word-counts",
+    )
     pairs = stored(
-        rows.select("text", "held_out").mapInArrow(_count_pairs, "pair long, context long, word long, seen long, n long")
-        .groupBy("pair").agg(F.first("context").alias("context"), F.first("word").alias("word"), F.sum("seen").alias("seen"), F.sum("n").alias("n")),
-        "word-pairs",
+        rows.select("text", "held_out").mapInArrow(_count_pairs, "context long, word long, n int, held int")
+        .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+        .where("n > 1 or (n = 1 and held > 0)").drop("held"), "word-pairs",
     )
-    n_train, = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
-    vocabulary = pairs.where("n > 0").select("word").distinct().count()
-    scores = stored(
-        pair_probabilities(pairs).select("pair", "seen", "count", F.log10("probability").alias("score")), "pair-scores"
-    )
-
-    # Pairs are common from the least power of two that no more than common_pairs of them reach.
-    level = F.floor(F.log2("seen")).cast("int")
-    sizes = dict(scores.groupBy(level).count().collect())
-    least = max(sizes, default=0) + 1
-    while least and sum(n for size, n in sizes.items() if size >= least - 1) <= common_pairs:
-        least -= 1
-    common = scores.where(F.col("seen") >= 2**least).select("pair", "count", "score").toArrow()
-    codes = common["pair"].to_numpy().view(np.uint64)
-    order = np.argsort(codes)
-    sent = docs.sparkSession.sparkContext.broadcast(
-        (codes[order], common["count"].to_numpy()[order], common["score"].to_numpy()[order])
+    n_train, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    model = seat_restaurants(pairs.where("n > 1"), counts)
+    sweeps, discount = range(len(model.unseen)), model.discount
+
+    once = pairs.where("n = 1").withColumn("kept", F.array(*(F.lit(1.0) for _ in sweeps)))
+    full = probability([F.col("n") - discount * F.get("kept", F.lit(i)) for i in sweeps], model)
+    alone = {held: probability([F.lit(0.0 if held else 1 - discount) for _ in sweeps], model) for held in (False, True)}
+    gains = stored(
+        _with_words(model.pairs.select(*once.columns).union(once), model.words).select(
+            pair_code(F.col("context"), F.col("word")).alias("pair"), "n",
+            F.log10(full / alone[False]).alias("gain"), F.log10(full / alone[True]).alias("held_gain"),
+        ), "pair-gains",
     )
 
+    least_word, least_pair = _common_from(counts, "count", common_words), _common_from(gains, "n", common_pairs)
+    sent = docs.sparkSession.sparkContext.broadcast((
+        _sorted_arrays(model.words.where(F.col("count") >= least_word).select("word", "count", "opened", "share")),
+        _sorted_arrays(gains.where(F.col("n") >= least_pair).select("pair", "gain", "held_gain")),
+        discount,
+    ))
+    id_type = rows.schema["id"].dataType.simpleString()
     parts = rows.mapInArrow(
-        _common_part(sent), f"id {rows.schema['id'].dataType.simpleString()}, row long, held_out boolean, tokens long, known long, base double, score double"
+        _common_part(sent), f"id {id_type}, row long, held_out boolean, tokens long, known long, base double, score double"
+    ).withColumn("copies", F.lit(1))
+    other_pairs = (
+        rows.select("row", "held_out", "text").mapInArrow(_other_pairs(sent), "row long, held_out boolean, pair long, times int")
+        .join(gains.where(F.col("n") < least_pair), "pair")
+        .select("row", (F.col("times") * F.when(F.col("held_out"), F.col("held_gain")).otherwise(F.col("gain"))).alias("score"))
+    )
+    count = F.coalesce("count", F.lit(0))
+    rare = count < least_word
+    other_words = _with_words(
+        rows.select("row", "held_out", "text").mapInArrow(_other_words(sent), "row long, held_out boolean, context long, word long"), model.words
+    ).select(
+        "row", (rare & (count > 0)).cast("long").alias("known"), F.when(rare, F.log10(count + 1)).otherwise(0.0).alias("base"),
+        F.log10(F.when(F.col("held_out"), alone[True]).otherwise(alone[False])).alias("score"),
     )
-    rest = (
-        rows.select("row", "text").mapInArrow(_other_pairs(sent), "row long, pair long, n int, pairs int")
-        .join(scores.where(F.col("seen") < 2**least), "pair").groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rest_known"),
-            F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rest_base"),
-            F.sum(F.col("n") * F.col("score")).alias("rest_score"),
-            # Repeated rows share a row number; each of them adds its pairs once.
-            (F.sum("n") / F.first("pairs")).alias("copies"),
+    # Repeated rows share a row number: they are added up together, then told apart again.
+    totals = (
+        parts.unionByName(other_pairs, allowMissingColumns=True).unionByName(other_words, allowMissingColumns=True).groupBy("row").agg(
+            F.first("id", ignorenulls=True).alias("id"), F.first("held_out", ignorenulls=True).alias("held_out"),
+            F.sum("copies").alias("copies"), *(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")),
         )
     )
-    zero = F.lit(0.0)
-    joined = parts.join(rest, "row", "left")
-    score = F.col("score") + F.coalesce(F.col("rest_score") / F.col("copies"), zero)
-    return joined.select(
+    each = {c: F.col(c) / F.col("copies") for c in ("tokens", "known", "base", "score")}
+    return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         F.col("id").alias(id_col),
         "held_out",
-        F.col("tokens").alias("n_tokens"),
-        (F.col("known") + F.coalesce(F.round(F.col("rest_known") / F.col("copies")).cast("long"), F.lit(0))).alias("n_known"),
+        each["tokens"].cast("long").alias("n_tokens"),
+        each["known"].cast("long").alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce(F.col("rest_base") / F.col("copies"), zero) - F.col("tokens") * float(np.log10(n_train + vocabulary + 1))).alias("base_score"),
-        score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("tokens")).alias("perplexity"),
+        (each["base"] - each["tokens"] * float(np.log10(n_train + vocabulary + 1))).alias("base_score"),
+        each["score"].alias("score"),
+        F.pow(F.lit(10.0), -each["score"] / each["tokens"]).alias("perplexity"),
     )
 
 
+def _sorted_arrays(df: DataFrame) -> list[np.ndarray]:
+    """Columns of a small table in order of its first, a code; lists become rows of a matrix."""
+    table = df.toArrow().combine_chunks()
+    codes = table[0].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    columns = [
+        pc.list_flatten(c).to_numpy().reshape(len(codes), -1) if pa.types.is_list(c.type) and len(codes) else c.to_numpy()
+        for c in table.columns[1:]
+    ]
+    return [codes[order], *(c[order] for c in columns)]
+
+
+def _tokens(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, context and word of every token, ends included."""
+    words = np.insert(s.codes, s.bounds[1:], END)
+    return np.repeat(np.arange(len(s.counts)), s.counts + 1), np.concatenate([[END], words[:-1]]), words
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for s in slices(b["text"], LOWER_WORDS):
+            words, n = np.unique(_tokens(s)[2], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": n})
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each pair in a slice of texts, in all of them and in those to learn from."""
+    """Occurrences of each pair in a slice of texts, in those to learn from and in the others."""
     for b in batches:
-        learned = ~b["held_out"].to_numpy(zero_copy_only=False)
+        held_out = b["held_out"].to_numpy(zero_copy_only=False)
         for s in slices(b["text"], LOWER_WORDS):
-            text, contexts, words, pairs = _tokens(s)
-            codes, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+            text, contexts, words = _tokens(s)
+            _, first, place = np.unique(pair_code(contexts, words), return_index=True, return_inverse=True)
+            seen, held = np.bincount(place), np.bincount(place, held_out[s.first + text])
+            order = np.argsort(contexts[first])  # runs of equal contexts take less room in the shuffle
+            first = first[order]
             yield pa.RecordBatch.from_pydict({
-                "pair": codes.view(np.int64), "context": contexts[first].view(np.int64), "word": words[first].view(np.int64),
-                "seen": np.bincount(place), "n": np.bincount(place, learned[s.first + text]).astype(np.int64),
+                "context": contexts[first].view(np.int64), "word": words[first].view(np.int64),
+                "n": (seen - held)[order].astype(np.int32), "held": held[order].astype(np.int32),
             })
 
 
-def _find(common: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each pair among the common ones, and whether it is one of them."""
+def _find(common: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each code among the common ones, and whether it is one of them."""
     if not len(common):
-        return np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-    at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
-    return at, common[at] == pairs
+        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+    at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+    return at, common[at] == codes
 
 
 def _common_part(sent):
-    """Token counts of each text, and what common pairs add to its scores."""
+    """Token counts of each text, and what common words and pairs add to its scores."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts, scores = sent.value
+        (common, counts, opened, share), (pairs, gain, held_gain), discount = sent.value
         log_counts = np.log10(counts + 1)
         for b in batches:
+            held_out = b["held_out"].to_numpy(zero_copy_only=False)
             for s in slices(b["text"], LOWER_WORDS):
                 n = len(s.counts)
-                text, _, _, pairs = _tokens(s)
-                at, found = _find(common, pairs)
-                text, at = text[found], at[found]
-                columns = [
-                    s.counts + 1, np.bincount(text, counts[at] > 0, n).astype(np.int64),
-                    np.bincount(text, log_counts[at], n).astype(float), np.bincount(text, scores[at], n).astype(float),
-                ]
+                text, contexts, words = _tokens(s)
+                held = held_out[s.first + text]
+                word, known = _find(common, words)
+                context = np.concatenate([[0], word[:-1]])
+                context[:1], first_known = _find(common, contexts[:1])
+                both = np.flatnonzero(known & np.concatenate([first_known, known[:-1]]))
+                total = np.zeros(n)
+                if len(both):
+                    u, w = context[both], word[both]
+                    own = np.where(held[both], 0.0, 1 - discount)
+                    new = sum((STRENGTH + discount * opened[u, i]) * share[w, i] for i in range(share.shape[1])) / share.shape[1]
+                    total += np.bincount(text[both], np.log10((own + new) / (STRENGTH + counts[u])), n)
+                at, found = _find(pairs, pair_code(contexts, words))
+                if found.any():
+                    at = at[found]
+                    total += np.bincount(text[found], np.where(held[found], held_gain[at], gain[at]), n)
+                base = np.bincount(text[known], log_counts[word[known]], n).astype(float)
+                columns = [s.counts + 1, np.bincount(text[known], minlength=n), base, total]
                 kept = [b[name].slice(s.first, n) for name in ("id", "row", "held_out")]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, *map(pa.array, columns)], ["id", "row", "held_out", "tokens", "known", "base", "score"]
@@ -260,22 +347,39 @@ def _common_part(sent):
 
 
 def _other_pairs(sent):
-    """The other pairs of each text, with how often it holds each and how many it holds in all."""
+    """Pairs of each text that are not among the common ones, with how often it holds each."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = sent.value[0]
+        common = sent.value[1][0]
         for b in batches:
-            rows = b["row"].to_numpy()
+            rows, held_out = b["row"].to_numpy(), b["held_out"].to_numpy(zero_copy_only=False)
             for s in slices(b["text"], LOWER_WORDS):
-                text, _, _, pairs = _tokens(s)
+                text, contexts, words = _tokens(s)
+                pairs = pair_code(contexts, words)
                 other = ~_find(common, pairs)[1]
                 text, pairs = text[other], pairs[other]
                 order = np.lexsort((pairs, text))
                 text, pairs = text[order], pairs[order]
                 first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pairs[1:] != pairs[:-1]))[: len(text)])
                 yield pa.RecordBatch.from_pydict({
-                    "row": rows[s.first + text[first]], "pair": pairs[first].view(np.int64),
-                    "n": np.diff(np.append(first, len(text))).astype(np.int32),
-                    "pairs": np.bincount(text, minlength=len(s.counts))[text[first]].astype(np.int32),
+                    "row": rows[s.first + text[first]], "held_out": held_out[s.first + text[first]],
+                    "pair": pairs[first].view(np.int64), "times": np.diff(np.append(first, len(text))).astype(np.int32),
+                })
+
+    return find
+
+
+def _other_words(sent):
+    """Tokens of each text whose word or context is not among the common words."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = sent.value[0][0]
+        for b in batches:
+            rows, held_out = b["row"].to_numpy(), b["held_out"].to_numpy(zero_copy_only=False)
+            for s in slices(b["text"], LOWER_WORDS):
+                text, contexts, words = _tokens(s)
+                other = ~(_find(common, words)[1] & _find(common, contexts)[1])
+                yield pa.RecordBatch.from_pydict({
+                    "row": rows[s.first + text[other]], "held_out": held_out[s.first + text[other]],
+                    "context": contexts[other].view(np.int64), "word": words[other].view(np.int64),
                 })
 
     return find

@@ -36,13 +36,33 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return df.select("*").checkpoint()  # the setting counts when a query is made
 
 
+def stored_in(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder in shared storage; return it as read back, and the folder."""
+    folder = new_job_dir(df.sparkSession, name)
+    with _short_lived_shuffles(df.sparkSession):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Like a checkpoint it cuts lineage; and its size is that of its files, where a
     checkpoint keeps the estimate of its plan, which grows without bound in a loop of joins.
     """
-    folder = new_job_dir(df.sparkSession, name)
-    with _short_lived_shuffles(df.sparkSession):
-        df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return stored_in(df, name)[0]
+
+
+class Latest:
+    """The newest state of a table that a loop replaces; files of the state before are removed."""
+
+    def __init__(self, name: str):
+        self.name, self.folder = name, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        before = self.folder
+        new, self.folder = stored_in(df, self.name)
+        if before:  # made by this object, and read only to make the new state
+            path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        return new
