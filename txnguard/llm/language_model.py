@@ -68,13 +68,15 @@ class Restaurants:
 
     ``words``: word, count, ``opened`` (tables of its restaurant as a context) and ``share``
     (its probability in the root), both an array with an entry per kept sweep. ``pairs``:
-    context, word, n and ``kept`` (tables). ``unseen``: share of a word that training lacks.
+    context, word, n and ``kept`` (tables), readable until ``pair_files`` are removed. ``unseen``: share of a word that
+    training lacks.
     """
 
     words: DataFrame
     pairs: DataFrame
     discount: float
     unseen: list[float]
+    pair_files: Latest
 
 
 def seat_restaurants(repeated: DataFrame, counts: DataFrame, sweeps: int = 8, burn_in: int = 4) -> Restaurants:
@@ -137,7 +139,9 @@ def seat_restaurants(repeated: DataFrame, counts: DataFrame, sweeps: int = 8, bu
     words = words.join(opened, "word", "left").select(
         "word", "count", F.array(*(F.col("context_singles") + F.coalesce(f"t{i}", F.lit(0.0)) for i in at)).alias("opened"), "share"
     )
-    return Restaurants(stored(words, "word-shares"), pairs, discount, unseen)
+    words = stored(words, "word-shares")
+    latest_words.remove()
+    return Restaurants(words, pairs, discount, unseen, latest_pairs)
 
 
 def pair_code(context, word):
@@ -200,10 +204,11 @@ def score_texts(
         rows.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "word long, n long")
         .groupBy("word").agg(F.sum("n").alias("count")), "word-counts",
     )
-    pairs = stored(
+    pair_counts = Latest("word-pairs")
+    pairs = pair_counts.replace(
         rows.select("text", "held_out").mapInArrow(_count_pairs, "context long, word long, n int, held int")
         .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
-        .where("n > 1 or (n = 1 and held > 0)").drop("held"), "word-pairs",
+        .where("n > 1 or (n = 1 and held > 0)").drop("held")
     )
     n_train, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     model = seat_restaurants(pairs.where("n > 1"), counts)
@@ -218,6 +223,8 @@ def score_texts(
             F.log10(full / alone[False]).alias("gain"), F.log10(full / alone[True]).alias("held_gain"),
         ), "pair-gains",
     )
+    pair_counts.remove()
+    model.pair_files.remove()
 
     least_word, least_pair = _common_from(counts, "count", common_words), _common_from(gains, "n", common_pairs)
     sent = docs.sparkSession.sparkContext.broadcast((
@@ -242,9 +249,12 @@ def score_texts(
         "row", (rare & (count > 0)).cast("long").alias("known"), F.when(rare, F.log10(count + 1)).otherwise(0.0).alias("base"),
         F.log10(F.when(F.col("held_out"), alone[True]).otherwise(alone[False])).alias("score"),
     )
+    # Each sum is stored on its own, so that the shuffles behind one are gone before the next.
+    pair_sums = stored(other_pairs.groupBy("row").agg(F.sum("score").alias("score")), "pair-sums")
+    word_sums = stored(other_words.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "score"))), "word-sums")
     # Repeated rows share a row number: they are added up together, then told apart again.
     totals = (
-        parts.unionByName(other_pairs, allowMissingColumns=True).unionByName(other_words, allowMissingColumns=True).groupBy("row").agg(
+        parts.unionByName(pair_sums, allowMissingColumns=True).unionByName(word_sums, allowMissingColumns=True).groupBy("row").agg(
             F.first("id", ignorenulls=True).alias("id"), F.first("held_out", ignorenulls=True).alias("held_out"),
             F.sum("copies").alias("copies"), *(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")),
         )

@@ -57,12 +57,17 @@ class Latest:
     """The newest state of a table that a loop replaces; files of the state before are removed."""
 
     def __init__(self, name: str):
-        self.name, self.folder = name, None
+        self.name, self.spark, self.folder = name, None, None
 
     def replace(self, df: DataFrame) -> DataFrame:
-        before = self.folder
-        new, self.folder = stored_in(df, self.name)
-        if before:  # made by this object, and read only to make the new state
-            path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(before)
-            path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        new, folder = stored_in(df, self.name)
+        self.remove()
+        self.spark, self.folder = df.sparkSession, folder
         return new
+
+    def remove(self) -> None:
+        """Remove the files, which this object wrote, once nothing reads them any more."""
+        if self.folder:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.folder = None
