@@ -85,3 +85,26 @@ def test_stream_agrees_with_the_batch_gate(spark, sf001, scratch):
     assert max(accepted.values()) == 1
     first_faulty = {r.event_id for r in got if r.reason_code not in (None, repeat)}
     assert {r.event_id for r in got if r.reason_code == repeat} <= accepted.keys() | first_faulty
+
+
+def test_a_repeat_renews_the_memory_of_its_id(spark, scratch):
+    t = Topic(spark, scratch, "10 days")
+    t.send((IDS[0], 0, {}))
+    t.send((IDS[0], 8, {}), (IDS[1], 8, {}))
+    t.gate()
+    t.send((IDS[2], 14, {}))
+    t.gate()
+    t.send((IDS[0], 14, {}))
+    assert t.gate()[4:] == [S.DUPLICATE_EVENT_ID]
+
+
+def test_single_ids_do_not_go_through_python(spark, scratch, capsys):
+    t = Topic(spark, scratch, "10 days")
+    t.send(*((i, 0, {}) for i in IDS))
+    stream = message_stream(spark, f"{scratch}/topic/*", table=None)
+    query = J.gate_with_memory_stream(stream, f"{scratch}/accepted", f"{scratch}/rejected", f"{scratch}/checkpoint")
+    J.run_to_end(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Deduplicate" in plan
+    assert "Pandas" not in plan and "Python" not in plan

@@ -1,67 +1,63 @@
-"""Event ids that a stream has seen, kept as keyed state until they fall behind in event time."""
+"""Keys that a stream has seen, remembered until they fall behind in event time.
 
-from __future__ import annotations
+The keys lie in the state that Spark keeps to drop duplicates, so no Python runs for single
+keys, and each micro-batch is joined with what was remembered before it.
+"""
 
-from collections.abc import Callable, Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-#: Rows without a key are dealt to so many groups, so that they don't meet in one task.
-SPREAD = 4_096
-_GROUP, _AT = "_group", "_at"
 
+from txnguard.operators.duplicates import flag_later_rows
 
-def _flag(flag: str) -> Callable:
-    def flag_later(key: tuple[str], batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        remember = key[0].startswith("=")
-        seen, latest = state.exists, state.get[0] if state.exists else None
-        for rows in batches:
-            if remember and len(rows):
-                rows[flag] = True
-                if not seen:
-                    rows.loc[rows.index[0], flag] = False
-                    seen = True
-                newest = int(rows[_AT].max())
-                latest = newest if latest is None else max(latest, newest)
-            else:
-                rows[flag] = False
-            yield rows.drop(columns=[_GROUP, _AT, "_time"])
-        if remember and latest is not None:
-            if latest > state.getCurrentWatermarkMs():
-                state.update((latest,))
-                state.setTimeoutTimestamp(latest)
-            elif state.exists:  # all its times lie behind the delay
-                state.remove()
+#: Columns that ``remember_keys`` adds.
+KEY, STORED = "_key", "_stored"
+_GROUP, _EXPIRES = "_group", "_expires"
+#: Further ahead than any watermark gets: about 3,000 years.
+AHEAD_MS = 10**14
 
-    return flag_later
 
+def remember_keys(stream: DataFrame, key: F.Column, time: F.Column, delay: str) -> DataFrame:
+    """The rows of ``stream`` with their key as text in ``_key``; keys and times go to the stream's state.
 
-def flag_later_arrivals(stream: DataFrame, key: F.Column, time: F.Column, delay: str, flag: str = "is_later") -> DataFrame:
+    A key is forgotten once the ``time`` of all its rows lies more than ``delay`` behind the
+    greatest seen. ``time`` must not be NULL. Rows with ``_stored`` true are not of the stream
+    and hold nothing else: they come from the state's part of the plan, which runs with the rest.
+    """
+    rows = stream.withColumns({KEY: key.cast("string"), STORED: F.lit(False)})
+    marked = rows.select(KEY, time.alias("_time")).withWatermark("_time", delay).where(F.col(KEY).isNotNull())
+    # Spark drops late rows, and keeps a row's key for the delay beyond its time. A time far ahead is never
+    # late; with a delay of as much below zero, the key goes when the watermark passes the real time.
+    ahead = F.timestamp_micros(F.unix_micros("_time") + F.lit(AHEAD_MS * 1_000))
+    expires = ahead.alias(_EXPIRES, metadata=dict.fromkeys(marked.schema["_time"].metadata, -AHEAD_MS))
+    seen = marked.select(F.concat(F.lit("="), KEY).alias(_GROUP), expires)
+    stored = seen.dropDuplicatesWithinWatermark([_GROUP, _EXPIRES]).select(F.lit(True).alias(STORED))
+    return rows.unionByName(stored, allowMissingColumns=True)
+
+
+def remembered_before(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """Keys (``_key``) that the stream with this checkpoint remembered when micro-batch ``batch_id`` began."""
+    if batch_id == 0:
+        return spark.createDataFrame([], f"{KEY} string")
+    state = spark.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint)
+    return state.select(F.substring(F.col(f"key.{_GROUP}"), 2, 2**31 - 1).alias(KEY))
+
+
+def flag_later_arrivals(batch: DataFrame, remembered: DataFrame, flag: str = "is_later") -> DataFrame:
     """Add boolean ``flag``: whether a row with the same non-NULL key has arrived before.
 
-    Keys are remembered across micro-batches and restarts. A key is forgotten once the
-    ``time`` of all its rows lies more than ``delay`` behind the greatest seen. Rows are
-    never dropped, however late. ``time`` must not be NULL.
-
-    Rows of one key in a micro-batch go through one task in Arrow batches, so its memory does
-    not grow with them; limit the rows of a micro-batch at the source.
+    ``batch`` is a micro-batch of ``remember_keys``, read from Parquet files. No task gets all
+    rows of a frequent key.
     """
-    marked = stream.withColumn("_time", time).withWatermark("_time", delay)
-    # Spark drops rows whose watermarked column is late. A NULL never is, and the watermark is taken before.
-    never_late = F.lit(None).cast("timestamp").alias("_time", metadata=marked.schema["_time"].metadata)
-    spread = F.concat(F.lit("-"), F.pmod(F.xxhash64(*stream.columns), F.lit(SPREAD)).cast("string"))
-    grouped = marked.select(
-        *stream.columns,
-        F.coalesce(F.concat(F.lit("="), key.cast("string")), spread).alias(_GROUP),
-        F.unix_millis("_time").alias(_AT),
-        never_late,
+    place = {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    rows = batch.withColumns(place).where(~F.col(STORED))
+    marked = flag_later_rows(rows, F.col(KEY), [F.col("_file"), F.col("_row")], unique_order=True, flag="_repeat")
+    # Only the first row of a key is looked up; the others get keys that match nothing, and are spread.
+    first = F.when(F.col(KEY).isNotNull() & ~F.col("_repeat"), F.concat(F.lit("="), KEY))
+    spread = F.concat(F.lit("-"), F.xxhash64("_file", "_row").cast("string"))
+    known = remembered.select(F.concat(F.lit("="), KEY).alias("_known")).distinct()
+    found = marked.withColumn("_first", F.coalesce(first, spread)).join(known, F.col("_first") == F.col("_known"), "left")
+    return found.withColumn(flag, F.col("_repeat") | F.col("_known").isNotNull()).drop(
+        KEY, STORED, "_file", "_row", "_repeat", "_first", "_known"
     )
-    out = T.StructType([*(T.StructField(f.name, f.dataType) for f in stream.schema), T.StructField(flag, T.BooleanType())])
-    kept = T.StructType([T.StructField("latest", T.LongType())])
-    return grouped.groupBy(_GROUP).applyInPandasWithState(_flag(flag), out, kept, "append", "EventTimeTimeout")
