@@ -257,3 +257,24 @@ def test_empty_tables(spark, empty):
         language_model.score_texts(empty, F.lit(False)), licenses.scan_licenses(empty.withColumn("path", F.lit("x"))),
     ):
         assert result.count() == 0
+
+
+def test_fitting_severity_brings_only_telling_words_to_the_driver(spark, monkeypatch):
+    """Made-up texts of many words each, one of which tells toxic texts from others."""
+    docs = spark.range(400).selectExpr(
+        "id as doc_id", "id % 4 = 0 as toxic",
+        "concat_ws(' ', if(id % 4 = 0, 'vile', 'kind'), array_join(transform(sequence(1, 500), i -> concat('w', id * 1000 + i)), ' ')) as text",
+    )
+    received = []
+    to_arrow = type(docs).toArrow
+
+    def counted(df):
+        table = to_arrow(df)
+        received.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", counted)
+    model = toxicity.fit_severity(docs, docs.selectExpr("doc_id", "int(toxic) as toxic"), "toxic")
+    assert sum(received) < 50_000
+    scores = {r.doc_id: r.severity for r in toxicity.score_severity(docs, model).collect()}
+    assert min(scores[i] for i in range(0, 400, 4)) > max(scores[i] for i in range(400) if i % 4)
