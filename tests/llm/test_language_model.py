@@ -29,6 +29,30 @@ def test_seating_agrees_with_one_customer_at_a_time():
     assert np.abs(np.bincount(got.astype(int), minlength=20)[:20] / 20_000 - want).max() < 0.02
 
 
+def test_a_busy_dish_agrees_with_one_customer_at_a_time():
+    rng = np.random.default_rng(5)
+    n, others, share, discount = 400, 300.0, 0.2, 0.6
+
+    def one_by_one():
+        tables = 1
+        for seated in range(1, n):
+            opening = (language_model.STRENGTH + discount * (others + tables)) * share
+            tables += rng.random() < opening / (opening + seated - discount * tables)
+        return tables
+
+    want = np.array([one_by_one() for _ in range(4000)])
+    full = np.full(4000, 1.0)
+    got = language_model.seat((n * full).astype(int), others * full, share * full, discount, rng, rounds=3)
+    assert abs(got.mean() - want.mean()) < 1 and abs(got.std() / want.std() - 1) < 0.1
+
+
+def test_pairs_travel_as_arrays_through_the_sweeps(spark, odd):
+    repeated = spark.range(5000).selectExpr("id as context", "(id * 7 + 1) % 5000 as word", "2L as n")
+    counts = spark.range(5000).selectExpr("id as word", "3L as count")
+    model = language_model.seat_restaurants(repeated, counts, sweeps=2, burn_in=1)
+    assert model.pairs.count() == 5000 and model.seated.count() < 50
+
+
 def test_probabilities_after_a_context_add_up_to_one(spark, odd):
     pairs = np.random.default_rng(0).poisson(1.5, (9, 9))
     pairs = pairs + pairs.T  # every word is followed as often as it occurs
